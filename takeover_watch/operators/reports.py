@@ -275,3 +275,34 @@ def heavy_hitter_accounts(bronze: DataFrame, k: int = 100) -> DataFrame:
     top = counts.orderBy(F.col("estimate").desc(), F.col("uid").asc()).limit(k)
     w = Window.orderBy(F.col("estimate").desc(), F.col("uid").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "uid", "estimate")
+
+
+def approx_user_day_features(silver: DataFrame, t: RiskThresholds = DEFAULT_THRESHOLDS,
+                             lg_config_k: int = 14) -> DataFrame:
+    """Per account-day: exact attempts and successes, HLL estimates of the distinct counts.
+
+    Each distinct count is an HLL sketch (exact while small, about 0.8 % relative
+    standard error at k=14), so an attacked account costs a fixed-size buffer
+    instead of the exact distinct aggregation's extra shuffle. The flag is
+    computed from the estimates.
+    """
+    c = F.col
+
+    def est(x):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_config_k)), F.lit(0))
+
+    # A coordinate pair as one unambiguous text value; NULL unless both sides are present.
+    pair = F.when(c("LATITUDE").isNotNull() & c("LONGITUDE").isNotNull(),
+                  F.to_json(F.array(c("LATITUDE"), c("LONGITUDE"))))
+    f = silver.groupBy("UID", "DAT_REF").agg(
+        F.count(F.lit(1)).cast("int").alias("ATTEMPT_ACCESS"),
+        F.count_if(_eq("ERROR_INF", SUCCESS_LABEL)).cast("int").alias("SUCCESS_ACCESS"),
+        est(c("IMEI")).cast("int").alias("DEVICES"),
+        est(c("PASSWORD")).cast("int").alias("PASSWORDS"),
+        est(F.when(c("TRANSACTION"), c("IMEI"))).cast("int").alias("TRANSACTIONS_DEVICES"),
+        est(pair).cast("int").alias("LOCATIONS"))
+    flag = ((c("ATTEMPT_ACCESS") > t.attempts) | (c("TRANSACTIONS_DEVICES") > t.transaction_devices)
+            | (c("PASSWORDS") > t.passwords) | (c("LOCATIONS") > t.locations))
+    return f.select("UID", "DAT_REF", "ATTEMPT_ACCESS", "SUCCESS_ACCESS", "DEVICES", "PASSWORDS",
+                    "TRANSACTIONS_DEVICES", "LOCATIONS",
+                    F.when(flag, 1).otherwise(0).cast("int").alias("RISK_FLAG"))

@@ -12,7 +12,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    folder = tempfile.mkdtemp(prefix="takeover-watch-tests-")
     builder = (SparkSession.builder.master("local[4]")
+               .config("spark.checkpoint.dir", folder)
                .appName("takeover-watch-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
@@ -20,9 +22,6 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="takeover-watch-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
