@@ -1,10 +1,10 @@
 """Readers for the stored tables, lookups and broker captures."""
 
-from takeover_watch.sources.tables import read_table, table_path
+from takeover_watch.sources.tables import read_table, stream_table, table_path
 from takeover_watch.sources.lookups import read_phone_lookup, read_city_lookup, bounded_lookup
 from takeover_watch.sources.broker import message_stream, binary_payload_stream
 
 __all__ = [
-    "read_table", "table_path", "read_phone_lookup", "read_city_lookup", "bounded_lookup",
+    "read_table", "stream_table", "table_path", "read_phone_lookup", "read_city_lookup", "bounded_lookup",
     "message_stream", "binary_payload_stream",
 ]

@@ -1,0 +1,115 @@
+"""Takeover alerts raised as soon as an account-day meets the risk rule.
+
+A group is flagged at the earliest event time t at which its rows up to t
+break a rule (more than 50 rows, or more than 4 transaction devices, 4
+passwords or 100 locations). Until a group alerts, all its rows so far form a
+prefix that breaks no rule, so there are at most 50 of them: the state per
+group is that short list, and after the alert only a marker that the group has
+alerted. State is therefore bounded per group whatever the account's volume,
+it is checkpointed with the stream, and a group alerts at most once even
+across restarts. The watermark (three days after the day) removes a group's
+state once no more rows of that day can arrive.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from takeover_watch.config import DEFAULT_THRESHOLDS, RULE_NAMES, RiskThresholds
+
+ALERT_SCHEMA = "UID string, DAT_REF string, alert_at timestamp, attempts_at_alert int, rules array<string>"
+STATE_SCHEMA = "alerted boolean, rows string"
+INPUT_COLUMNS = ("UID", "DAT_REF", "DT_EVENT", "IMEI", "TRANSACTION", "PASSWORD", "LATITUDE", "LONGITUDE")
+GRACE_MS = 3 * 86_400_000
+
+
+def first_alert(rows: pd.DataFrame, t: RiskThresholds) -> tuple[int, int, list[str]] | None:
+    """(second, rows up to it, rules) of the earliest second at which the rows break a rule, or None."""
+    if rows.empty:
+        return None
+    rows = rows.sort_values("sec", kind="stable")
+    per_sec = rows.groupby("sec").size()
+    attempts = per_sec.cumsum()
+
+    def distinct_by_second(values: pd.Series) -> pd.Series:
+        first_seen = rows.loc[values.notna()].assign(v=values[values.notna()]).groupby("v")["sec"].min()
+        return first_seen.value_counts().reindex(per_sec.index, fill_value=0).sort_index().cumsum()
+
+    tx = rows["IMEI"].where(rows["TRANSACTION"].map(lambda v: v is True or v == 1).astype(bool))
+    pair = rows["LATITUDE"].where(rows["LONGITUDE"].notna())
+    pair = pair.where(pair.isna(), rows["LATITUDE"].astype(str) + "\u0000" + rows["LONGITUDE"].astype(str))
+    fired = pd.DataFrame({
+        "attempts": attempts > t.attempts,
+        "transaction_devices": distinct_by_second(tx) > t.transaction_devices,
+        "passwords": distinct_by_second(rows["PASSWORD"]) > t.passwords,
+        "locations": distinct_by_second(pair) > t.locations,
+    })
+    any_rule = fired.any(axis=1)
+    if not any_rule.any():
+        return None
+    sec = any_rule[any_rule].index[0]
+    return int(sec), int(attempts.loc[sec]), [r for r in RULE_NAMES if bool(fired.loc[sec, r])]
+
+
+def _day_end_ms(day: str) -> int | None:
+    try:
+        d = dt.datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
+    except (TypeError, ValueError):
+        return None
+    return int((d + dt.timedelta(days=1)).timestamp() * 1000)
+
+
+def alert_function(t: RiskThresholds = DEFAULT_THRESHOLDS):
+    cols = ["sec", "IMEI", "TRANSACTION", "PASSWORD", "LATITUDE", "LONGITUDE"]
+
+    def on_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        uid, day = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        alerted, saved = (state.get if state.exists else (False, "[]"))
+        if alerted:
+            for _ in batches:
+                pass
+            return
+        parts = [pd.DataFrame(json.loads(saved), columns=cols)]
+        for pdf in batches:
+            sec = (pd.to_datetime(pdf["DT_EVENT"], utc=True).astype("int64") // 10**9)
+            parts.append(pdf.assign(sec=sec)[cols])
+        rows = pd.concat(parts, ignore_index=True)
+        hit = first_alert(rows, t)
+        end = _day_end_ms(day)
+        if end is not None:
+            state.setTimeoutTimestamp(end + GRACE_MS)
+        if hit is None:
+            state.update((False, rows.to_json(orient="values")))
+            return
+        sec, attempts, rules = hit
+        state.update((True, "[]"))
+        yield pd.DataFrame({"UID": [uid], "DAT_REF": [day],
+                            "alert_at": [pd.Timestamp(sec, unit="s", tz="UTC")],
+                            "attempts_at_alert": [attempts], "rules": [rules]})
+
+    return on_group
+
+
+def risk_alerts(silver: DataFrame, watermark: str = "3 days",
+                t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Alert rows of a silver stream: one per account-day, when it first breaks a rule."""
+    rows = silver.where(F.col("UID").isNotNull()).select(*INPUT_COLUMNS)
+    return (rows.withWatermark("DT_EVENT", watermark)
+            .groupBy("UID", "DAT_REF")
+            .applyInPandasWithState(alert_function(t), ALERT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def alerts_writer(silver: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    return (risk_alerts(silver).writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", path))
