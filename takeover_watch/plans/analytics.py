@@ -239,3 +239,23 @@ SELECT dat_ref, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(variants) AS BIGINT)
        CAST(sum(null_ts) AS BIGINT) AS null_timestamp
 FROM v GROUP BY dat_ref
 """
+
+
+def takeover_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of every account-day; the model, its features and held-out AUC are saved in a run folder."""
+    import json
+
+    from takeover_watch.operators import scoring as S
+    from takeover_watch.workspace import new_run_folder
+
+    scores, model, auc = S.takeover_scores(_silver(spark, base), read_table(spark, base, "takeover_cases"))
+    run = new_run_folder(spark, "takeover-model")
+    model.write().save(f"{run}/model")
+    summary = {"features": list(S.FEATURES), "held_out_auc": auc, "split_day": "2024-11-11"}
+    spark.createDataFrame([(json.dumps(summary),)], "value string").write.text(f"{run}/summary")
+    return scores
+
+
+def login_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    from takeover_watch.operators import scoring as S
+    return S.anomaly_scores(_silver(spark, base))
