@@ -9,9 +9,10 @@ The raw payload is never kept: it holds passwords.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from takeover_watch.functions.epoch import epoch_millis, event_day
@@ -55,7 +56,24 @@ def to_bronze(events: DataFrame, secret: str, keep: Sequence[str] = ()) -> DataF
     return events.select(*keep, *cols, day)
 
 
+REDACTION_KEY = "spark.sql.redaction.string.regex"
+
+
+def hide_in_plans(spark: SparkSession, secret: str) -> None:
+    """Add ``secret`` to the session's redaction pattern, so plan text and logs show it redacted.
+
+    The secret travels inside the plan as a literal of the hashing expression.
+    """
+    pattern = re.escape(secret)
+    current = spark.conf.get(REDACTION_KEY, None)
+    if not current:
+        spark.conf.set(REDACTION_KEY, pattern)
+    elif pattern not in current.split("|"):
+        spark.conf.set(REDACTION_KEY, f"{current}|{pattern}")
+
+
 def bronze_from_messages(messages: DataFrame, secret: str, payload_col: str = "body",
                          keep: Sequence[str] = ()) -> DataFrame:
     """The whole bronze step for batch or streaming messages."""
+    hide_in_plans(messages.sparkSession, secret)
     return to_bronze(raw_events(messages, payload_col, keep), secret, keep)

@@ -24,6 +24,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from takeover_watch.workspace import ensure_checkpoint_dir
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -44,7 +46,10 @@ def nearest_rank_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     c = F.col
-    rows = df.where(c(value).isNotNull()).select(*keys, c(value).alias("_x"))
+    ensure_checkpoint_dir(df.sparkSession)
+    # The passes below all start from these few columns; checkpointing them
+    # computes the (possibly costly) input once and cuts the lineage.
+    rows = df.where(c(value).isNotNull()).select(*keys, c(value).alias("_x")).checkpoint()
     counts = rows.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_n"))
     eps = 2.0 / accuracy
     probes = []

@@ -306,3 +306,23 @@ def approx_user_day_features(silver: DataFrame, t: RiskThresholds = DEFAULT_THRE
     return f.select("UID", "DAT_REF", "ATTEMPT_ACCESS", "SUCCESS_ACCESS", "DEVICES", "PASSWORDS",
                     "TRANSACTIONS_DEVICES", "LOCATIONS",
                     F.when(flag, 1).otherwise(0).cast("int").alias("RISK_FLAG"))
+
+
+def device_profile_mismatch(silver: DataFrame, phones: DataFrame, max_lookup_rows: int = 10_000) -> DataFrame:
+    """Per day, brand and OS: logins and accounts whose (brand, OS) pair is not a known phone model.
+
+    A phone brand reporting an operating system it never ships with points to
+    spoofed or emulated device data. Pairs compare exactly with the phone
+    lookup (case and spaces matter); rows missing either value are skipped.
+    The lookup is size-checked before it is broadcast.
+    """
+    c = F.col
+    n = phones.limit(max_lookup_rows + 1).count()
+    if n > max_lookup_rows:
+        raise ValueError(f"phone lookup has more than {max_lookup_rows} rows")
+    known = F.broadcast(phones.select(c("brand").alias("PHONE_BRAND"), c("os_version").alias("OPERAT_SYSTEM"))
+                        .where(c("PHONE_BRAND").isNotNull() & c("OPERAT_SYSTEM").isNotNull()).distinct())
+    rows = silver.where(c("PHONE_BRAND").isNotNull() & c("OPERAT_SYSTEM").isNotNull())
+    unknown = rows.join(known, ["PHONE_BRAND", "OPERAT_SYSTEM"], "left_anti")
+    return unknown.groupBy("DAT_REF", "PHONE_BRAND", "OPERAT_SYSTEM").agg(
+        F.count(F.lit(1)).alias("logins"), F.count_distinct("UID").alias("accounts"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from takeover_watch.config import SUCCESS_LABEL, UNKNOWN_USER_LABEL, WRONG_PASSWORD_LABEL
 from takeover_watch.operators.cases import labelled_pairs
+from takeover_watch.workspace import ensure_checkpoint_dir
 
 # Raw activity counts per account-day; the model sees log(1 + count) of each.
 ACTIVITY_COUNTS = ("attempts", "successes", "wrong_passwords", "unknown_users", "devices", "networks",
@@ -113,7 +114,9 @@ def anomaly_scores(silver: DataFrame, floor: float = 0.5, accuracy: int = 10_000
     """
     c = F.col
     feats = ["attempts", "wrong_passwords", "devices", "passwords", "locations", "networks"]
-    f = with_log_features(activity(silver))
+    ensure_checkpoint_dir(silver.sparkSession)
+    # Three passes read the account-day features; compute them once.
+    f = with_log_features(activity(silver)).checkpoint()
     med = f.groupBy("DAT_REF").agg(*[F.percentile_approx(f"log_{x}", 0.5, accuracy).alias(f"m_{x}")
                                       for x in feats])
     dev = f.join(med, "DAT_REF")

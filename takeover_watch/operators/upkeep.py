@@ -119,7 +119,13 @@ def compact_days(spark: SparkSession, table: str, day_column: str = "DAT_REF",
 
     if differences(source, staged) != 0:
         raise RuntimeError(f"staged copy of {table} differs in row counts; kept at {staging}")
-    replace_days(spark, table, staged)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(advisory)
+    spark.conf.set(advisory, str(target_file_bytes))
+    try:
+        replace_days(spark, table, staged)
+    finally:
+        spark.conf.set(advisory, previous)
     if differences(read_layer(spark, table), staged) != 0:
         raise RuntimeError(f"compacted {table} differs from its staged copy; kept at {staging}")
     _delete(spark, staging)

@@ -106,7 +106,8 @@ def replace_day(spark: SparkSession, table: str, df: DataFrame, day: str,
     """
     cols = [c for c in _columns(spark, table) if c != day_column]
     view = new_name("day_rows")
-    df.select(*cols).createOrReplaceTempView(view)
+    # Rebalance lets adaptive execution cut the day into files of the advisory size.
+    df.select(*cols).hint("rebalance").createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = '{day}') "
                   f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
@@ -114,12 +115,17 @@ def replace_day(spark: SparkSession, table: str, df: DataFrame, day: str,
         spark.catalog.dropTempView(view)
 
 
-def replace_days(spark: SparkSession, table: str, df: DataFrame) -> None:
+def replace_days(spark: SparkSession, table: str, df: DataFrame, day_column: str = "DAT_REF",
+                 rebalance: bool = True) -> None:
     """Replace every day partition present in ``df``; days absent from ``df`` are spared."""
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*_columns(spark, table)).write.insertInto(table, overwrite=True)
+        # Rebalance by day: files of the advisory size, a big day split over several tasks.
+        rows = df.select(*_columns(spark, table))
+        if rebalance:
+            rows = rows.hint("rebalance", day_column)
+        rows.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -238,3 +238,15 @@ SELECT *, CASE WHEN flagged_positives + flagged_negatives > 0
           CASE WHEN positives > 0 THEN flagged_positives / positives END AS recall
 FROM d
 """
+
+DEVICE_PROFILE_MISMATCH_SQL = """
+SELECT s.DAT_REF, s.PHONE_BRAND, s.OPERAT_SYSTEM, count(*) AS logins, count(DISTINCT s.UID) AS accounts
+FROM login_access_silver s
+WHERE s.PHONE_BRAND IS NOT NULL AND s.OPERAT_SYSTEM IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM phone_models p WHERE p.brand = s.PHONE_BRAND AND p.os_version = s.OPERAT_SYSTEM)
+GROUP BY s.DAT_REF, s.PHONE_BRAND, s.OPERAT_SYSTEM
+"""
+
+
+def device_profile_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    return R.device_profile_mismatch(_silver(spark, base), read_table(spark, base, "phone_models"))

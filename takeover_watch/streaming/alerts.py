@@ -30,32 +30,35 @@ INPUT_COLUMNS = ("UID", "DAT_REF", "DT_EVENT", "IMEI", "TRANSACTION", "PASSWORD"
 GRACE_MS = 3 * 86_400_000
 
 
-def first_alert(rows: pd.DataFrame, t: RiskThresholds) -> tuple[int, int, list[str]] | None:
-    """(second, rows up to it, rules) of the earliest second at which the rows break a rule, or None."""
-    if rows.empty:
-        return None
-    rows = rows.sort_values("sec", kind="stable")
-    per_sec = rows.groupby("sec").size()
-    attempts = per_sec.cumsum()
-
-    def distinct_by_second(values: pd.Series) -> pd.Series:
-        first_seen = rows.loc[values.notna()].assign(v=values[values.notna()]).groupby("v")["sec"].min()
-        return first_seen.value_counts().reindex(per_sec.index, fill_value=0).sort_index().cumsum()
-
-    tx = rows["IMEI"].where(rows["TRANSACTION"].map(lambda v: v is True or v == 1).astype(bool))
-    pair = rows["LATITUDE"].where(rows["LONGITUDE"].notna())
-    pair = pair.where(pair.isna(), rows["LATITUDE"].astype(str) + "\u0000" + rows["LONGITUDE"].astype(str))
-    fired = pd.DataFrame({
-        "attempts": attempts > t.attempts,
-        "transaction_devices": distinct_by_second(tx) > t.transaction_devices,
-        "passwords": distinct_by_second(rows["PASSWORD"]) > t.passwords,
-        "locations": distinct_by_second(pair) > t.locations,
-    })
-    any_rule = fired.any(axis=1)
-    if not any_rule.any():
+def first_alert(rows: list[tuple], t: RiskThresholds) -> tuple[int, int, list[str]] | None:
+    """(second, rows up to it, rules) of the earliest second at which the rows break a rule, or None.
+
+    ``rows`` are tuples (second, imei, transaction, password, latitude, longitude).
+    """
+    fewest = min(t.attempts, t.transaction_devices, t.passwords, t.locations) + 1
+    if len(rows) < fewest:
         return None
-    sec = any_rule[any_rule].index[0]
-    return int(sec), int(attempts.loc[sec]), [r for r in RULE_NAMES if bool(fired.loc[sec, r])]
+    attempts = 0
+    tx, passwords, places = set(), set(), set()
+    ordered = sorted(rows, key=lambda r: r[0])
+    i = 0
+    while i < len(ordered):
+        sec = ordered[i][0]
+        while i < len(ordered) and ordered[i][0] == sec:
+            _, imei, transaction, password, lat, lon = ordered[i]
+            attempts += 1
+            if transaction is True and imei is not None:
+                tx.add(imei)
+            if password is not None:
+                passwords.add(password)
+            if lat is not None and lon is not None:
+                places.add((lat, lon))
+            i += 1
+        fired = {"attempts": attempts > t.attempts, "transaction_devices": len(tx) > t.transaction_devices,
+                 "passwords": len(passwords) > t.passwords, "locations": len(places) > t.locations}
+        if any(fired.values()):
+            return int(sec), attempts, [r for r in RULE_NAMES if fired[r]]
+    return None
 
 
 def _day_end_ms(day: str) -> int | None:
@@ -66,9 +69,14 @@ def _day_end_ms(day: str) -> int | None:
     return int((d + dt.timedelta(days=1)).timestamp() * 1000)
 
 
-def alert_function(t: RiskThresholds = DEFAULT_THRESHOLDS):
-    cols = ["sec", "IMEI", "TRANSACTION", "PASSWORD", "LATITUDE", "LONGITUDE"]
+def _clean(v):
+    """Python value of a pandas cell, missing values as None."""
+    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
 
+def alert_function(t: RiskThresholds = DEFAULT_THRESHOLDS):
     def on_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         uid, day = key
         if state.hasTimedOut:
@@ -79,17 +87,17 @@ def alert_function(t: RiskThresholds = DEFAULT_THRESHOLDS):
             for _ in batches:
                 pass
             return
-        parts = [pd.DataFrame(json.loads(saved), columns=cols)]
+        rows = [tuple(r) for r in json.loads(saved)]
         for pdf in batches:
-            sec = (pd.to_datetime(pdf["DT_EVENT"], utc=True).astype("int64") // 10**9)
-            parts.append(pdf.assign(sec=sec)[cols])
-        rows = pd.concat(parts, ignore_index=True)
+            secs = pd.to_datetime(pdf["DT_EVENT"], utc=True).astype("int64") // 10**9
+            rows.extend((int(s), *(_clean(v) for v in vals)) for s, *vals in zip(
+                secs, pdf["IMEI"], pdf["TRANSACTION"], pdf["PASSWORD"], pdf["LATITUDE"], pdf["LONGITUDE"]))
         hit = first_alert(rows, t)
         end = _day_end_ms(day)
         if end is not None:
             state.setTimeoutTimestamp(end + GRACE_MS)
         if hit is None:
-            state.update((False, rows.to_json(orient="values")))
+            state.update((False, json.dumps(rows)))
             return
         sec, attempts, rules = hit
         state.update((True, "[]"))

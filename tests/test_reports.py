@@ -19,6 +19,7 @@ CASES = [
     ("shared_ips", P.SHARED_IPS_SQL),
     ("takeover_case_latest", P.TAKEOVER_CASE_LATEST_SQL),
     ("rule_precision_vs_cases", P.RULE_PRECISION_VS_CASES_SQL),
+    ("device_profile_mismatch", P.DEVICE_PROFILE_MISMATCH_SQL),
 ]
 
 
