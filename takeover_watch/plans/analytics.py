@@ -259,3 +259,17 @@ def takeover_classifier(spark: SparkSession, base: str) -> DataFrame:
 def login_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     from takeover_watch.operators import scoring as S
     return S.anomaly_scores(_silver(spark, base))
+
+
+def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages that yield no bronze row, written to an owner-only quarantine folder and returned.
+
+    The folder lives outside the layer namespaces, so no layer job reads it;
+    its bodies may hold passwords, hence the permissions.
+    """
+    from takeover_watch.workspace import new_run_folder, restrict_to_owner
+
+    folder = f"{new_run_folder(spark, 'quarantine')}/messages"
+    A.quarantine_bad_messages(read_table(spark, base, "login_messages")).write.parquet(folder)
+    restrict_to_owner(spark, folder)
+    return spark.read.parquet(folder)

@@ -49,3 +49,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def new_name(prefix: str) -> str:
     """A fresh catalog name (database or view) for one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def restrict_to_owner(spark: SparkSession, path: str) -> None:
+    """Make a folder this job wrote readable by its owner only (rwx------ on folders, rw------- on files)."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop
+    root = hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder_mode = hadoop.fs.permission.FsPermission.createImmutable(0o700)
+    file_mode = hadoop.fs.permission.FsPermission.createImmutable(0o600)
+    fs.setPermission(root, folder_mode)
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        fs.setPermission(files.next().getPath(), file_mode)

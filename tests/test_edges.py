@@ -290,3 +290,21 @@ def test_location_clusters_laws(spark, medium):
             assert np.abs(mine.mean(axis=0) - [r.lat, r.lon]).max() < 1e-6
     dc = ((pts[:, None, :] - city[None, :, :]) ** 2).sum(axis=2).min(axis=1)
     assert d.min(axis=1).sum() <= dc.sum() + 1e-9
+
+
+def test_quarantine_folder_is_private_and_complete(spark, odd):
+    import os
+    import stat
+
+    from takeover_watch.plans import analytics
+    got = analytics.quarantine_bad_messages(spark, odd)
+    msgs = read_table(spark, odd, "login_messages")
+    audit = A.payload_parse_audit(msgs)
+    bad_keys = audit.where(F.col("status") != "ok")
+    want = msgs.join(bad_keys.select("topic", "partition_id", "msg_offset"),
+                     ["topic", "partition_id", "msg_offset"], "left_semi").count()
+    assert got.count() == want > 0
+    path = got.inputFiles()[0].replace("file://", "").replace("file:", "")
+    folder = os.path.dirname(path)
+    assert stat.S_IMODE(os.stat(folder).st_mode) == 0o700
+    assert stat.S_IMODE(os.stat(path).st_mode) == 0o600
