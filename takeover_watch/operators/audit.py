@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from takeover_watch.functions.epoch import epoch_millis, event_day, utc_day, utc_hour_start
+from takeover_watch.functions.epoch import PLAIN_DECIMAL, epoch_millis, event_day, utc_day, utc_hour_start
 from takeover_watch.operators.bronze import decode_payload, parse_events
 from takeover_watch.operators.quantiles import nearest_rank_percentiles
 from takeover_watch.schemas import BRONZE_COLUMNS, EVENT_FIELDS
+from takeover_watch.workspace import ensure_checkpoint_dir
 
 MESSAGE_KEY = ("topic", "partition_id", "msg_offset")
 
@@ -110,17 +111,29 @@ def late_arrivals_report(messages: DataFrame) -> DataFrame:
 
 
 def ingest_latency_profile(messages: DataFrame, late_seconds: int = 86_400) -> DataFrame:
-    """Per UTC arrival hour: events, exact nearest-rank p50/p95 latency, maximum, events over a day late."""
+    """Per UTC arrival hour: events, exact nearest-rank p50/p95 latency, maximum, events over a day late.
+
+    Every event with plain decimal timestamp text counts, even one too large
+    to be a date: its integer part is read as a 38-digit decimal, so the
+    latency (seconds, possibly negative) is computed exactly before it is
+    turned into a double.
+    """
     c = F.col
-    ev = (dated_events(messages)
-          .select(utc_hour_start(c("enqueued_at")).alias("arrival_hour"),
-                  ((F.unix_micros(c("enqueued_at")) - c("ms") * 1000) / 1_000_000.0).alias("latency")))
+    parsed = messages.select("enqueued_at", F.explode(parse_events(decode_payload(c("body")))).alias("e"))
+    ms = F.regexp_extract(c("e.timestamp"), PLAIN_DECIMAL, 1).try_cast("decimal(38,0)")
+    micros = F.unix_micros(c("enqueued_at")).cast("decimal(38,0)")
+    latency = ((micros - ms * 1000) / F.lit(1_000_000)).cast("double")
+    ev = (parsed.where(c("e.timestamp").rlike(PLAIN_DECIMAL))
+          .select(utc_hour_start(c("enqueued_at")).alias("arrival_hour"), latency.alias("latency"))
+          .where(c("latency").isNotNull()))
+    ensure_checkpoint_dir(messages.sparkSession)
+    ev = ev.checkpoint()  # parse the payloads once for the totals and the percentile passes
     totals = ev.groupBy("arrival_hour").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("latency").alias("max_latency_seconds"),
         F.count_if(c("latency") > late_seconds).alias("late_events"))
     pct = nearest_rank_percentiles(ev, ["arrival_hour"], "latency", [0.5, 0.95],
-                                   ["p50_seconds", "p95_seconds"])
+                                   ["p50_seconds", "p95_seconds"], materialize=False)
     return totals.join(pct, "arrival_hour").select(
         "arrival_hour", "events", "p50_seconds", "p95_seconds", "max_latency_seconds", "late_events")
 

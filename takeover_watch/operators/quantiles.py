@@ -39,17 +39,21 @@ def _rank_target(n, q: float):
 
 def nearest_rank_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                              quantiles: Sequence[float], names: Sequence[str],
-                             accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                             accuracy: int = SKETCH_ACCURACY, materialize: bool = True) -> DataFrame:
     """One row per group: ``keys`` and one column per quantile, named by ``names``.
 
     NULL values are ignored; a group with no non-NULL value gets no row.
+    ``materialize=False`` skips checkpointing the input (for an input that is
+    already a checkpoint or cheap to recompute).
     """
     keys = list(keys)
     c = F.col
     ensure_checkpoint_dir(df.sparkSession)
     # The passes below all start from these few columns; checkpointing them
     # computes the (possibly costly) input once and cuts the lineage.
-    rows = df.where(c(value).isNotNull()).select(*keys, c(value).alias("_x")).checkpoint()
+    rows = df.where(c(value).isNotNull()).select(*keys, c(value).alias("_x"))
+    if materialize:
+        rows = rows.checkpoint()
     counts = rows.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_n"))
     eps = 2.0 / accuracy
     probes = []

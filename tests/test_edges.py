@@ -189,33 +189,42 @@ def test_schema_drift_counts_extra_and_missing_keys(spark):
 
 
 def test_late_arrivals_and_latency_brute_force(spark, odd):
+    import re
     msgs = read_table(spark, odd, "login_messages")
-    ev = raw_events(msgs, keep=["enqueued_at"]).select("enqueued_at", "timestamp").toPandas()
-    ms = ev["timestamp"].str.extract(r"^\s*([+-]?\d+)(\.\d*)?\s*$")[0]
-    ev = ev.assign(ms=pd.to_numeric(ms, errors="coerce")).dropna(subset=["ms"])
-    ev = ev[(ev.ms >= -62135596800000) & (ev.ms <= 253402300799999)]
-    arrival = pd.to_datetime(ev.enqueued_at, utc=True)
-    ev = ev.assign(arr_us=arrival.astype("int64") // 1000, day=[
-        (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(m))).strftime("%Y-%m-%d") for m in ev.ms])
-    ev["late"] = arrival.dt.strftime("%Y-%m-%d") > ev["day"]
+    events = raw_events(msgs, keep=["enqueued_at"]).select("enqueued_at", "timestamp").collect()
+    plain = re.compile(r"^\s*([+-]?\d+)(\.\d*)?\s*$")
+    dated, latencies = {}, {}
+    for r in events:
+        m = plain.match(r.timestamp or "")
+        if not m:
+            continue
+        ms = int(m.group(1))
+        arrival = r.enqueued_at.replace(tzinfo=UTC)
+        arr_us = (arrival - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
+        hour = arr_us // 3_600_000_000
+        latencies.setdefault(hour, []).append((arr_us - ms * 1000) / 1e6)
+        if -62135596800000 <= ms <= 253402300799999:
+            day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).strftime("%Y-%m-%d")
+            late = arrival.strftime("%Y-%m-%d") > day
+            dated.setdefault(day, []).append((late, (arr_us - ms * 1000) / 3.6e9, arrival))
     got = {r.event_day: r for r in A.late_arrivals_report(msgs).collect()}
-    assert set(got) == set(ev["day"])
-    for day, g in ev.groupby("day"):
+    assert set(got) == set(dated)
+    for day, evs in dated.items():
         r = got[day]
-        assert r.events == len(g) and r.late_events == int(g.late.sum()) and r.rerun == bool(g.late.any())
-        if g.late.any():
-            want = ((g.arr_us - g.ms * 1000)[g.late] / 3.6e9).max()
-            assert abs(r.max_delay_hours - want) < 1e-6
-    ev["lat_s"] = (ev.arr_us - ev.ms * 1000) / 1e6
-    ev["hour"] = ev.arr_us // 3_600_000_000
+        late = [d for is_late, d, _ in evs if is_late]
+        assert (r.events, r.late_events, r.rerun) == (len(evs), len(late), bool(late))
+        assert (r.max_delay_hours is None) if not late else abs(r.max_delay_hours - max(late)) < 1e-6
+        assert r.last_arrival.replace(tzinfo=UTC) == max(a for _, _, a in evs)
     prof = {int(r.arrival_hour.replace(tzinfo=UTC).timestamp()) // 3600: r
             for r in A.ingest_latency_profile(msgs).collect()}
-    for hour, g in ev.groupby("hour"):
-        xs = sorted(g.lat_s)
-        r = prof[int(hour)]
+    assert set(prof) == set(latencies)
+    for hour, xs in latencies.items():
+        xs = sorted(xs)
+        r = prof[hour]
         assert r.events == len(xs) and r.late_events == sum(x > 86400 for x in xs)
+        assert math.isclose(r.max_latency_seconds, xs[-1], rel_tol=1e-9, abs_tol=1e-6)
         for q, v in ((0.5, r.p50_seconds), (0.95, r.p95_seconds)):
-            assert abs(v - xs[max(1, math.ceil(q * len(xs))) - 1]) < 1e-6
+            assert math.isclose(v, xs[max(1, math.ceil(q * len(xs))) - 1], rel_tol=1e-9, abs_tol=1e-6)
 
 
 def test_data_quality_profile_brute_force(spark, odd):
