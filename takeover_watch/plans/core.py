@@ -25,7 +25,8 @@ def ingest_bronze_batch(spark: SparkSession, messages: DataFrame, names: L.Layer
                         secret: str, payload_col: str = "body") -> None:
     """Append the bronze rows of a stored batch of messages to the bronze table."""
     L.create_bronze(spark, names)
-    L.append_rows(spark, names.bronze, bronze_from_messages(messages, secret, payload_col))
+    rows = bronze_from_messages(messages, secret, payload_col).hint("rebalance", "dat_ref")
+    L.append_rows(spark, names.bronze, rows)
 
 
 def silver_day_job(spark: SparkSession, names: L.LayerNames, day: str, append: bool = False) -> None:

@@ -72,9 +72,14 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType,
 
 
 def create_bronze(spark: SparkSession, names: LayerNames) -> None:
-    """Bronze is an external table over the stream sink's folder; the stream owns that folder."""
+    """Bronze is an external table over the stream sink's folder, partitioned by event day.
+
+    The day partitions let each daily silver run read only its own day. The
+    stream owns the folder; batch readers of stream output read it by path,
+    which honours the sink's commit log.
+    """
     create_layer(spark, names.bronze_db, names.location(names.bronze_db))
-    create_table(spark, names.bronze, BRONZE_SCHEMA, location=names.bronze_path)
+    create_table(spark, names.bronze, BRONZE_SCHEMA, partition_by="dat_ref", location=names.bronze_path)
 
 
 def create_silver(spark: SparkSession, names: LayerNames) -> None:

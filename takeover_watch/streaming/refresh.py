@@ -52,7 +52,7 @@ def refresh_batch(names: L.LayerNames, bronze_path: str, secret: str,
     def run(messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
         rows = bronze_from_messages(messages, secret, payload_col)
-        rows.write.mode("overwrite").parquet(f"{bronze_path}/batch_id={batch_id}")
+        rows.write.mode("overwrite").partitionBy("dat_ref").parquet(f"{bronze_path}/batch_id={batch_id}")
         written = spark.read.schema(BRONZE_SCHEMA).parquet(f"{bronze_path}/batch_id={batch_id}")
         touched = written.where(F.col("dat_ref").isNotNull()).select("dat_ref").distinct()
         refresh_days(spark, names, read_batched_bronze(spark, bronze_path), touched)
