@@ -24,21 +24,34 @@ def _is(col: str, value: str):
     return F.coalesce(F.col(col) == F.lit(value), F.lit(False))
 
 
-def new_device_logins(silver: DataFrame) -> DataFrame:
-    """Per account and day: devices, devices never seen on an earlier day, and their logins."""
+def first_seen_values(rows: DataFrame, value: str, names: tuple[str, str, str, str]) -> DataFrame:
+    """Per account and day: distinct ``value``s, those never seen for the account on an earlier
+    day, the day's rows with such a new value, and the successful ones among them.
+
+    Rows need UID, DAT_REF, ERROR_INF and ``value``, all non-NULL but ERROR_INF.
+    Everything is grouped by (account, value) or (account, day), never ordered.
+    """
     c = F.col
-    rows = silver.where(c("UID").isNotNull() & c("IMEI").isNotNull())
-    per_device_day = rows.groupBy("UID", "IMEI", "DAT_REF").agg(
+    per_value_day = rows.groupBy("UID", value, "DAT_REF").agg(
         F.count(F.lit(1)).alias("logins"),
         F.count_if(_is("ERROR_INF", SUCCESS_LABEL)).alias("successes"))
-    first_day = per_device_day.groupBy("UID", "IMEI").agg(F.min("DAT_REF").alias("first_day"))
-    marked = (per_device_day.join(first_day, ["UID", "IMEI"])
+    first_day = per_value_day.groupBy("UID", value).agg(F.min("DAT_REF").alias("first_day"))
+    marked = (per_value_day.join(first_day, ["UID", value])
               .withColumn("is_new", c("DAT_REF") == c("first_day")))
+    distinct, new, new_logins, new_successes = names
     return marked.groupBy("UID", "DAT_REF").agg(
-        F.count(F.lit(1)).cast("int").alias("devices"),
-        F.count_if("is_new").cast("int").alias("new_devices"),
-        F.sum(F.when(c("is_new"), c("logins")).otherwise(0)).cast("long").alias("new_device_logins"),
-        F.sum(F.when(c("is_new"), c("successes")).otherwise(0)).cast("long").alias("new_device_successes"))
+        F.count(F.lit(1)).cast("int").alias(distinct),
+        F.count_if("is_new").cast("int").alias(new),
+        F.sum(F.when(c("is_new"), c("logins")).otherwise(0)).cast("long").alias(new_logins),
+        F.sum(F.when(c("is_new"), c("successes")).otherwise(0)).cast("long").alias(new_successes))
+
+
+def new_device_logins(silver: DataFrame) -> DataFrame:
+    """Per account and day: devices, devices never seen on an earlier day, and their logins."""
+    c = F.col
+    rows = silver.where(c("UID").isNotNull() & c("IMEI").isNotNull())
+    return first_seen_values(rows, "IMEI", ("devices", "new_devices", "new_device_logins",
+                                            "new_device_successes"))
 
 
 def _seconds(ts: str):

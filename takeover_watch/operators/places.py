@@ -52,19 +52,34 @@ def nearest(centres: Column, lat: Column, lon: Column, distance, tie_field: str)
     return F.aggregate(F.slice(centres, 2, F.size(centres)), start, pick)
 
 
+def nearest_city(silver: DataFrame, cities: DataFrame, *keep: str) -> DataFrame:
+    """Located silver rows with ``city_name`` (nearest centre, ties to the smaller name) and ``distance_km``."""
+    c = F.col
+    rows = collect_bounded(cities.select("city_name", "lat", "lon", "std_dev"), "city lookup")
+    best = nearest(_centre_array([tuple(r) for r in rows]), c("lat"), c("lon"), haversine_km, "name")
+    return (located_logins(silver, *keep).select(*keep, best.alias("b"))
+            .select(*keep, c("b.name").alias("city_name"), c("b.d").alias("distance_km"),
+                    c("b.sd").alias("std_dev")))
+
+
+def unfamiliar_city_logins(silver: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per account and day: cities logged in from, cities never seen for the account on an earlier
+    day, and the day's logins (and successful ones) from such new cities."""
+    from takeover_watch.operators.behaviour import first_seen_values
+    rows = nearest_city(silver.where(F.col("UID").isNotNull()), cities, "UID", "DAT_REF", "ERROR_INF")
+    return first_seen_values(rows, "city_name", ("cities", "new_cities", "new_city_logins",
+                                                 "new_city_successes"))
+
+
 def login_city_counts(silver: DataFrame, cities: DataFrame) -> DataFrame:
     """Per day and nearest city: logins, users, mean distance to the centre, logins beyond 3 spreads."""
     c = F.col
-    rows = collect_bounded(cities.select("city_name", "lat", "lon", "std_dev"), "city lookup")
-    centres = _centre_array([tuple(r) for r in rows])
-    pts = located_logins(silver, "DAT_REF", "UID")
-    best = nearest(centres, c("lat"), c("lon"), haversine_km, "name")
-    assigned = pts.select("DAT_REF", "UID", best.alias("b"))
-    return assigned.groupBy("DAT_REF", c("b.name").alias("city_name")).agg(
+    assigned = nearest_city(silver, cities, "DAT_REF", "UID")
+    return assigned.groupBy("DAT_REF", "city_name").agg(
         F.count(F.lit(1)).alias("logins"),
         F.count_distinct("UID").alias("users"),
-        F.avg("b.d").alias("mean_distance_km"),
-        F.count_if(c("b.d") > 3 * c("b.sd") * KM_PER_DEGREE).alias("outside_3sd"))
+        F.avg("distance_km").alias("mean_distance_km"),
+        F.count_if(c("distance_km") > 3 * c("std_dev") * KM_PER_DEGREE).alias("outside_3sd"))
 
 
 def _plane_distance(lat1, lon1, lat2, lon2):

@@ -51,6 +51,10 @@ def login_city_counts(spark: SparkSession, base: str) -> DataFrame:
     return PL.login_city_counts(_silver(spark, base), read_table(spark, base, "city_clusters"))
 
 
+def unfamiliar_city_logins(spark: SparkSession, base: str) -> DataFrame:
+    return PL.unfamiliar_city_logins(_silver(spark, base), read_table(spark, base, "city_clusters"))
+
+
 def location_clusters(spark: SparkSession, base: str) -> DataFrame:
     return PL.location_clusters(_silver(spark, base), read_table(spark, base, "city_clusters"))
 
@@ -215,6 +219,23 @@ SELECT DAT_REF, city_name, count(*) AS logins, count(DISTINCT UID) AS users, avg
 FROM b GROUP BY DAT_REF, city_name
 """
 
+UNFAMILIAR_CITY_LOGINS_SQL = """
+WITH l AS (SELECT row_number() OVER () AS rid, * FROM (""" + _LOCATED + """)
+           WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND UID IS NOT NULL),
+d AS (SELECT l.rid, l.UID, l.DAT_REF, l.ERROR_INF, c.city_name,
+             """ + _haversine("l.lat", "l.lon", "c.lat", "c.lon") + """ AS dist
+      FROM l CROSS JOIN city_clusters c),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY dist, city_name) AS rn FROM d)
+      WHERE rn = 1),
+fd AS (SELECT UID, city_name, min(DAT_REF) AS first_day FROM r GROUP BY UID, city_name)
+SELECT r.UID, r.DAT_REF, CAST(count(DISTINCT r.city_name) AS INTEGER) AS cities,
+       CAST(count(DISTINCT r.city_name) FILTER (WHERE r.DAT_REF = fd.first_day) AS INTEGER) AS new_cities,
+       count(*) FILTER (WHERE r.DAT_REF = fd.first_day) AS new_city_logins,
+       count(*) FILTER (WHERE r.DAT_REF = fd.first_day AND r.ERROR_INF = 'Oper. com Sucesso') AS new_city_successes
+FROM r JOIN fd ON r.UID = fd.UID AND r.city_name = fd.city_name
+GROUP BY r.UID, r.DAT_REF
+"""
+
 DEVICE_ACCOUNT_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT UID, IMEI FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL),
 adj AS (SELECT DISTINCT a.UID AS u, b.UID AS v FROM e a JOIN e b ON a.IMEI = b.IMEI),

@@ -10,6 +10,7 @@ CASES = [
     ("impossible_travel", P.IMPOSSIBLE_TRAVEL_SQL),
     ("user_rolling_7day_features", P.USER_ROLLING_7DAY_FEATURES_SQL),
     ("login_city_counts", P.LOGIN_CITY_COUNTS_SQL),
+    ("unfamiliar_city_logins", P.UNFAMILIAR_CITY_LOGINS_SQL),
     ("device_account_components", P.DEVICE_ACCOUNT_COMPONENTS_SQL),
     ("message_throughput", P.MESSAGE_THROUGHPUT_SQL),
     ("broker_peak_load", P.BROKER_PEAK_LOAD_SQL),

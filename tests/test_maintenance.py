@@ -76,3 +76,12 @@ def test_synthetic_logins_distributions(spark, small):
                  F.avg(F.col("longitude").cast("double")), F.stddev(F.col("longitude").cast("double"))).first()
     assert abs(st[0] - 10.0) < 0.01 and abs(st[2] - 20.0) < 0.01
     assert abs(st[1] - 0.3) <= 0.015 and abs(st[3] - 0.3) <= 0.015
+
+
+def test_cluster_conf_sizes_the_shuffle():
+    from takeover_watch.session import cluster_conf
+    big = cluster_conf(4000, 100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 **4 // (256 * 1024 ** 2)
+    small = cluster_conf(64, 10 * 1024 ** 2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 192
+    assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.session.timeZone"] == "UTC"
