@@ -81,7 +81,7 @@ def test_synthetic_logins_distributions(spark, small):
 def test_cluster_conf_sizes_the_shuffle():
     from takeover_watch.session import cluster_conf
     big = cluster_conf(4000, 100 * 1024 ** 4)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 **4 // (256 * 1024 ** 2)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     small = cluster_conf(64, 10 * 1024 ** 2)
     assert int(small["spark.sql.shuffle.partitions"]) == 192
     assert big["spark.sql.adaptive.enabled"] == "true" and big["spark.sql.session.timeZone"] == "UTC"
