@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from takeover_watch.config import SUCCESS_LABEL, WRONG_PASSWORD_LABEL
 from takeover_watch.functions.epoch import floor_div
 from takeover_watch.functions.geo import haversine_km, parse_coordinate
-from takeover_watch.operators.sequences import previous_in_order, trailing_sum
+from takeover_watch.operators.sequences import previous_in_order, running_max_before, trailing_sum
 
 SECONDS_PER_DAY = 86_400
 
@@ -194,3 +194,44 @@ def user_rolling_7day_features(silver: DataFrame, days: int = 7) -> DataFrame:
         F.coalesce(c("passwords_7d"), F.lit(0)).cast("long").alias("passwords_7d"),
         F.coalesce(c("networks_7d"), F.lit(0)).cast("long").alias("networks_7d"),
         "active_days_7d")
+
+
+# App version text the downgrade check understands: three dot-separated numbers.
+VERSION_TEXT = r"^[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}$"
+
+
+def version_key(text):
+    """array<int> of a ``major.minor.patch`` version, NULL for other text; arrays order like versions."""
+    return F.when(text.rlike(VERSION_TEXT),
+                  F.transform(F.split(text, r"\."), lambda p: p.cast("int")))
+
+
+def _version_text(v):
+    return F.array_join(F.transform(v, lambda p: p.cast("string")), ".")
+
+
+def version_downgrade_logins(silver: DataFrame) -> DataFrame:
+    """Per account and day: logins with an app version older than one the account used before.
+
+    A login is downgraded when its version is lower than the highest version
+    the account used in any earlier second (versions compare part by part as
+    numbers). ``version_before`` is that highest version at the day's first
+    downgrade and ``version_after`` the lowest version logged in with then.
+    The running maximum is chunked by day, so no window holds an account's
+    whole history.
+    """
+    c = F.col
+    rows = (silver.where(c("UID").isNotNull())
+            .select("UID", "DAT_REF", _seconds("DT_EVENT").alias("sec"), version_key(c("APP_VERSION")).alias("v"))
+            .where(c("v").isNotNull()))
+    per_second = (rows.groupBy("UID", "sec").agg(F.max("v").alias("vmax"))
+                  .withColumn("day", floor_div(c("sec"), SECONDS_PER_DAY)))
+    best = running_max_before(per_second, ["UID"], "sec", "vmax", "day", "before").select("UID", "sec", "before")
+    down = rows.join(best, ["UID", "sec"]).where(c("v") < c("before"))
+    first = F.min(F.struct(c("sec"), c("v"), c("before")))
+    return (down.groupBy("UID", "DAT_REF")
+            .agg(F.count(F.lit(1)).alias("downgraded_logins"), first.alias("f"))
+            .select("UID", "DAT_REF", "downgraded_logins",
+                    F.timestamp_seconds(c("f.sec")).alias("first_downgrade_at"),
+                    _version_text(c("f.before")).alias("version_before"),
+                    _version_text(c("f.v")).alias("version_after")))

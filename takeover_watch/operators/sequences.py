@@ -90,3 +90,22 @@ def previous_in_order(points: DataFrame, keys: Sequence[str], order_col: str,
         *[c(x) for x in with_chunk.columns if x != "_chunk"],
         *[F.when(first_in_chunk, c("_prev_last")[x]).otherwise(c(prefix + x)).alias(prefix + x)
           for x in cols])
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
+                       chunk_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the largest ``value_col`` over the key's earlier rows (NULL for the first).
+
+    Same chunking as ``running_total``: a window inside each chunk, plus the
+    maximum of all earlier chunks from one summary row per chunk.
+    """
+    keys = list(keys)
+    c = F.col
+    within = Window.partitionBy(*keys, chunk_col).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", F.max(value_col).over(within))
+    chunk_max = df.groupBy(*keys, chunk_col).agg(F.max(value_col).alias("_chunk_max"))
+    before = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_max.select(*keys, chunk_col, F.max("_chunk_max").over(before).alias("_earlier"))
+    joined = local.join(offsets, [*keys, chunk_col], "left")
+    return joined.withColumn(out_col, F.greatest(c("_local"), c("_earlier"))).drop("_local", "_earlier")

@@ -35,6 +35,10 @@ def success_after_failures(spark: SparkSession, base: str) -> DataFrame:
     return B.success_after_failures(_silver(spark, base))
 
 
+def version_downgrade_logins(spark: SparkSession, base: str) -> DataFrame:
+    return B.version_downgrade_logins(_silver(spark, base))
+
+
 def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
     return B.impossible_travel(_silver(spark, base))
 
@@ -236,6 +240,21 @@ FROM r JOIN fd ON r.UID = fd.UID AND r.city_name = fd.city_name
 GROUP BY r.UID, r.DAT_REF
 """
 
+VERSION_DOWNGRADE_LOGINS_SQL = r"""
+WITH r AS (SELECT UID, DAT_REF, epoch(DT_EVENT) AS s,
+                  list_transform(string_split(APP_VERSION, '.'), lambda x: CAST(x AS INTEGER)) AS v
+           FROM login_access_silver
+           WHERE UID IS NOT NULL AND regexp_full_match(APP_VERSION, '[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}')),
+p AS (SELECT UID, s, max(v) AS vmax FROM r GROUP BY UID, s),
+b AS (SELECT UID, s, max(vmax) OVER (PARTITION BY UID ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS before FROM p),
+d AS (SELECT r.*, b.before FROM r JOIN b ON r.UID = b.UID AND r.s = b.s WHERE r.v < b.before)
+SELECT UID, DAT_REF, count(*) AS downgraded_logins, to_timestamp(min(s)) AS first_downgrade_at,
+       array_to_string(first(before ORDER BY s, v), '.') AS version_before,
+       array_to_string(first(v ORDER BY s, v), '.') AS version_after
+FROM d GROUP BY UID, DAT_REF
+"""
+
 DEVICE_ACCOUNT_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT UID, IMEI FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL),
 adj AS (SELECT DISTINCT a.UID AS u, b.UID AS v FROM e a JOIN e b ON a.IMEI = b.IMEI),

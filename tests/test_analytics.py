@@ -8,6 +8,7 @@ CASES = [
     ("failed_login_bursts", P.FAILED_LOGIN_BURSTS_SQL),
     ("success_after_failures", P.SUCCESS_AFTER_FAILURES_SQL),
     ("impossible_travel", P.IMPOSSIBLE_TRAVEL_SQL),
+    ("version_downgrade_logins", P.VERSION_DOWNGRADE_LOGINS_SQL),
     ("user_rolling_7day_features", P.USER_ROLLING_7DAY_FEATURES_SQL),
     ("login_city_counts", P.LOGIN_CITY_COUNTS_SQL),
     ("unfamiliar_city_logins", P.UNFAMILIAR_CITY_LOGINS_SQL),
