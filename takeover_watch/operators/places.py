@@ -8,9 +8,10 @@ with one higher-order expression and no join at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from takeover_watch.functions.geo import KM_PER_DEGREE, haversine_km, parse_coordinate
+from takeover_watch.operators.behaviour import first_seen_values
 from takeover_watch.sources.lookups import MAX_LOOKUP_ROWS
 
 
@@ -30,42 +31,40 @@ def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -
     return rows
 
 
-def _centre_array(centres: list[tuple]) -> Column:
-    """Literal array<struct<id, name, lat, lon, sd>>."""
-    return F.array(*[
-        F.struct(F.lit(i).alias("id"), F.lit(name).cast("string").alias("name"),
-                 F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
-                 F.lit(float(sd)).alias("sd"))
-        for i, (name, lat, lon, sd) in enumerate(centres)])
+def with_nearest(df: DataFrame, centres: list[dict], distance, out: str) -> DataFrame:
+    """Adds struct ``out``: the centre nearest to (``lat``, ``lon``), with its distance as field ``d``.
 
-
-def nearest(centres: Column, lat: Column, lon: Column, distance, tie_field: str) -> Column:
-    """The centre struct nearest to (lat, lon) with ``distance``, plus field ``d``; ties to the smaller ``tie_field``."""
-    first = centres[0]
-    start = first.withField("d", distance(lat, lon, first["lat"], first["lon"]))
-
-    def pick(best, x):
-        cand = x.withField("d", distance(lat, lon, x["lat"], x["lon"]))
-        better = (cand["d"] < best["d"]) | ((cand["d"] == best["d"]) & (cand[tie_field] < best[tie_field]))
-        return F.when(better, cand).otherwise(best)
-
-    return F.aggregate(F.slice(centres, 2, F.size(centres)), start, pick)
+    ``centres`` is a short list of dicts with ``lat`` and ``lon`` (and any other
+    fields to carry); it becomes one literal array in the plan. The distances
+    to all centres are computed once per row into an array, in a projection of
+    their own so the optimizer does not repeat them; the first centre at the
+    smallest distance wins, so a tie goes to the centre listed first.
+    """
+    c = F.col
+    table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in x.items()]) for x in centres])
+    with_dists = df.withColumn("_dists", F.transform(
+        table, lambda x: distance(c("lat"), c("lon"), x["lat"], x["lon"])))
+    closest = F.array_min(c("_dists"))
+    at = F.array_position(c("_dists"), closest).cast("int")
+    return with_dists.withColumn(out, F.element_at(table, at).withField("d", closest)).drop("_dists")
 
 
 def nearest_city(silver: DataFrame, cities: DataFrame, *keep: str) -> DataFrame:
     """Located silver rows with ``city_name`` (nearest centre, ties to the smaller name) and ``distance_km``."""
     c = F.col
-    rows = collect_bounded(cities.select("city_name", "lat", "lon", "std_dev"), "city lookup")
-    best = nearest(_centre_array([tuple(r) for r in rows]), c("lat"), c("lon"), haversine_km, "name")
-    return (located_logins(silver, *keep).select(*keep, best.alias("b"))
-            .select(*keep, c("b.name").alias("city_name"), c("b.d").alias("distance_km"),
-                    c("b.sd").alias("std_dev")))
+    # Sorted by name, so that among equally near cities the smallest name comes first.
+    rows = collect_bounded(cities.select("city_name", "lat", "lon", "std_dev").orderBy("city_name"),
+                           "city lookup")
+    centres = [{"name": r["city_name"], "lat": float(r["lat"]), "lon": float(r["lon"]),
+                "sd": float(r["std_dev"])} for r in rows]
+    located = with_nearest(located_logins(silver, *keep), centres, haversine_km, "b")
+    return located.select(*keep, c("b.name").alias("city_name"), c("b.d").alias("distance_km"),
+                          c("b.sd").alias("std_dev"))
 
 
 def unfamiliar_city_logins(silver: DataFrame, cities: DataFrame) -> DataFrame:
     """Per account and day: cities logged in from, cities never seen for the account on an earlier
     day, and the day's logins (and successful ones) from such new cities."""
-    from takeover_watch.operators.behaviour import first_seen_values
     rows = nearest_city(silver.where(F.col("UID").isNotNull()), cities, "UID", "DAT_REF", "ERROR_INF")
     return first_seen_values(rows, "city_name", ("cities", "new_cities", "new_city_logins",
                                                  "new_city_successes"))
@@ -99,14 +98,16 @@ def location_clusters(silver: DataFrame, cities: DataFrame, max_iterations: int
     c = F.col
     rows = collect_bounded(cities.select("city_name", "lat", "lon").orderBy("city_name"), "city lookup")
     centres = [(float(r["lat"]), float(r["lon"])) for r in rows]
+    # Every iteration is CPU-bound per point; spread the points over all task slots
+    # (adaptive execution would otherwise pack a small point set into one task).
+    slots = silver.sparkSession.sparkContext.defaultParallelism
     points = (located_logins(silver).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
-              .persist())
+              .repartition(slots).persist())
 
     def assign(cs: list[tuple[float, float]]) -> DataFrame:
-        arr = F.array(*[F.struct(F.lit(i).alias("id"), F.lit(a).alias("lat"), F.lit(b).alias("lon"))
-                        for i, (a, b) in enumerate(cs)])
-        best = nearest(arr, c("lat"), c("lon"), _plane_distance, "id")
-        return points.select("lat", "lon", "w", best["id"].alias("cluster_id"))
+        table = [{"id": i, "lat": a, "lon": b} for i, (a, b) in enumerate(cs)]
+        return (with_nearest(points, table, _plane_distance, "b")
+                .select("lat", "lon", "w", c("b.id").alias("cluster_id")))
 
     def means(cs):
         stats = (assign(cs).groupBy("cluster_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -67,7 +68,6 @@ def digits(seed: int, field: str, n: int) -> Column:
 
 def hot_accounts(seed: int) -> tuple[str, str]:
     """The run's two hot 11-digit accounts, fixed by the seed."""
-    import random
     rng = random.Random(seed)
     return tuple(str(rng.randrange(10 ** 10, 10 ** 11)) for _ in range(2))
 

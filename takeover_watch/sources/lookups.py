@@ -8,10 +8,10 @@ being shipped to every executor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from takeover_watch.schemas import CITY_LOOKUP_SCHEMA, PHONE_LOOKUP_SCHEMA
 from pyspark.sql import types as T
 
+from takeover_watch.schemas import PHONE_LOOKUP_SCHEMA
+
 # Largest lookup the jobs agree to broadcast.
 MAX_LOOKUP_ROWS = 10_000
 
