@@ -60,19 +60,24 @@ def purge_days_before(spark: SparkSession, table: str, as_of: str, retention_day
     table deletes its files.
     """
     first_kept = dt.date.fromisoformat(as_of) - dt.timedelta(days=retention_days - 1)
-    dropped = []
-    for day in partition_days(spark, table):
-        try:
-            d = dt.date.fromisoformat(day) if len(day) == 10 else None
-        except ValueError:
-            d = None
-        if d is not None and d < first_kept:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{day_column}` = '{day}')")
-            dropped.append(day)
+    dropped = [day for day in partition_days(spark, table) if _is_date_before(day, first_kept)]
+    if dropped:
+        specs = ", ".join(f"PARTITION (`{day_column}` = '{day}')" for day in dropped)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(table)
     return dropped
 
 
+def _is_date_before(day: str, limit: dt.date) -> bool:
+    """True when ``day`` is a valid yyyy-MM-dd date before ``limit``; other text never is."""
+    if len(day) != 10:
+        return False
+    try:
+        return dt.date.fromisoformat(day) < limit
+    except ValueError:
+        return False
+
+
 def day_sizes(spark: SparkSession, table: str, day_column: str = "DAT_REF") -> DataFrame:
     """Bytes and data files per day partition, from the file listing (contents are not read)."""
     files = data_files(spark, table_location(spark, table))
