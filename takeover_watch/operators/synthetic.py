@@ -60,10 +60,15 @@ def weighted(seed: int, field: str, choices) -> Column:
     return out.otherwise(F.lit(choices[-1][0]))
 
 
+def bits(seed: int, field: str) -> Column:
+    """63 uniform random bits (a non-negative long) from (id, seed, field)."""
+    return F.xxhash64(F.col("id"), F.lit(seed), F.lit(field)).bitwiseAND(F.lit((1 << 63) - 1))
+
+
 def digits(seed: int, field: str, n: int) -> Column:
-    """A random n-digit number as text (first digit not zero)."""
-    first = (pick(seed, f"{field}/0", 9) + 1).cast("string")
-    return F.concat(first, *[pick(seed, f"{field}/{i}", 10).cast("string") for i in range(1, n)])
+    """A random n-digit number as text (first digit not zero), from one draw (n <= 18)."""
+    low, span = 10 ** (n - 1), 9 * 10 ** (n - 1)
+    return (F.lit(low) + F.pmod(bits(seed, field), F.lit(span))).cast("string")
 
 
 def hot_accounts(seed: int) -> tuple[str, str]:
@@ -84,11 +89,20 @@ def synthetic_logins(spark: SparkSession, n: int, seed: int, phones: list[tuple[
     hot_a, hot_b = hot_accounts(seed)
     uid = (F.when(hot < HOT_SHARE / 2, F.lit(hot_a))
            .when(hot < HOT_SHARE, F.lit(hot_b)).otherwise(digits(seed, "uid", 11)))
-    mac = F.concat_ws(":", *[F.upper(F.lpad(F.hex(pick(seed, f"mac/{i}", 256)), 2, "0")) for i in range(6)])
-    ip = F.concat_ws(".", *[pick(seed, f"ip/{i}", 256).cast("string") for i in range(4)])
+    # Six bytes of one draw as upper-case hex pairs joined by ':'.
+    mac_hex = F.lpad(F.upper(F.hex(F.pmod(bits(seed, "mac"), F.lit(1 << 48)))), 12, "0")
+    mac = F.concat_ws(":", *[F.substring(mac_hex, 2 * i + 1, 2) for i in range(6)])
+    # Four bytes of one draw as a dotted IPv4 address.
+    ip_bits = bits(seed, "ip")
+    ip = F.concat_ws(".", *[F.shiftright(ip_bits, 8 * i).bitwiseAND(F.lit(255)).cast("string")
+                            for i in range(4)])
+    # Six base-62 digits of one draw index the password alphabet.
+    k = len(PASSWORD_ALPHABET)
+    pw_bits = bits(seed, "password")
     alphabet = F.lit(PASSWORD_ALPHABET)
-    password = F.concat(*[F.substring(alphabet, pick(seed, f"pw/{i}", len(PASSWORD_ALPHABET)) + 1, 1)
-                          for i in range(6)])
+    password = F.concat(*[
+        F.substring(alphabet, F.pmod(F.call_function("div", pw_bits, F.lit(k ** i)), F.lit(k)).cast("int") + 1, 1)
+        for i in range(6)])
     start_ms = int(START.timestamp() * 1000)
     span_ms = int(END.timestamp() * 1000) - start_ms
     ms = F.lit(start_ms) + F.floor(uniform(seed, "time") * (span_ms + 1)).cast("long")

@@ -136,7 +136,7 @@ def replace_days(spark: SparkSession, table: str, df: DataFrame, day_column: str
 
 
 def append_rows(spark: SparkSession, table: str, df: DataFrame) -> None:
-    """Append rows; a rerun appends again (the reference behaviour, kept as an option)."""
+    """Append rows; a rerun appends again, so rows repeat (kept as an option next to replacing days)."""
     df.select(*_columns(spark, table)).write.insertInto(table, overwrite=False)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, SUCCESS_LABEL, RiskThresholds
+from takeover_watch.functions.epoch import floor_div
 from takeover_watch.operators.gold import risk_flag, rule_columns
 from takeover_watch.plans.layers import read_layer, replace_days
 from takeover_watch.schemas import GOLD_COLUMNS
@@ -48,7 +49,10 @@ def user_day_facts(silver: DataFrame, row_token: Column) -> DataFrame:
         F.struct(F.lit("t").alias("kind"), F.when(c("TRANSACTION"), c("IMEI")).alias("value")),
         F.struct(F.lit("v").alias("kind"), c("APP_VERSION").alias("value")),
         F.struct(F.lit("l").alias("kind"), pair.alias("value")))
-    return (silver.select("UID", "DAT_REF", F.to_timestamp(c("DAT_REF"), "yyyy-MM-dd").alias("day_ts"),
+    # Start of the row's day for the watermark; the event's own day if DAT_REF is not a date.
+    event_day_start = F.timestamp_seconds(floor_div(F.unix_seconds(c("DT_EVENT")), 86_400) * 86_400)
+    day_ts = F.coalesce(F.try_to_timestamp(c("DAT_REF"), F.lit("yyyy-MM-dd")), event_day_start)
+    return (silver.select("UID", "DAT_REF", day_ts.alias("day_ts"),
                           F.explode(facts).alias("f"))
             .select("UID", "DAT_REF", "day_ts", "f.kind", "f.value")
             .where(c("value").isNotNull()))

@@ -175,6 +175,7 @@ def test_payload_statuses(spark):
 
 
 def test_schema_drift_counts_extra_and_missing_keys(spark):
+    # Payloads made up for the test: one complete event, one with drifted keys.
     full = '{"imei":"1","mac":"m","network":"TIM","client_ip":"1.1.1.1","latitude":"1","longitude":"2",' \
            '"uid":"u","password":"p","transaction":"true","api":"a","endpoint":"e","os":"o",' \
            '"phone_brand":"b","app_version":"1.0.0","error":"0","timestamp":"1"}'

@@ -53,3 +53,18 @@ def test_risk_alerts_match_sql(spark, medium):
 
 def test_risk_alerts_match_sql_on_odd_rows(spark, odd):
     assert_same(streams.streaming_risk_alerts(spark, odd), duck(odd), streams.STREAMING_RISK_ALERTS_SQL)
+
+
+def test_dedup_stream_on_odd_rows(spark, odd):
+    messages = read_table(spark, odd, "login_messages")
+    key = ["topic", "partition_id", "msg_offset"]
+    want = bronze_from_messages(messages.dropDuplicates(key), EXAMPLE_SECRET, keep=key)
+    assert spark_rows(streams.stream_dedup_bronze(spark, odd)) == spark_rows(want)
+
+
+def test_message_counts_on_odd_rows(spark, odd):
+    assert_same(streams.streaming_message_counts(spark, odd), duck(odd), streams.STREAMING_MESSAGE_COUNTS_SQL)
+
+
+def test_live_features_on_odd_rows(spark, odd):
+    assert_same(streams.streaming_user_day_features(spark, odd), duck(odd), core.GOLD_USER_RISK_ALL_DAYS_SQL)
