@@ -93,7 +93,9 @@ def takeover_scores(silver: DataFrame, cases: DataFrame, split_day: str = "2024-
     features. Account-days without silver rows have all counts 0.
     """
     c = F.col
-    act = activity(silver)
+    ensure_checkpoint_dir(silver.sparkSession)
+    # Training, evaluation and scoring all read the account-day activity; compute it once.
+    act = activity(silver).checkpoint()
     labels = case_labels(cases)
     labelled = with_log_features(labels.join(act, ["UID", "DAT_REF"], "left"))
     model = fit_takeover_model(labelled.where(c("DAT_REF") < split_day))
