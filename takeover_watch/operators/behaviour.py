@@ -235,3 +235,21 @@ def version_downgrade_logins(silver: DataFrame) -> DataFrame:
                     F.timestamp_seconds(c("f.sec")).alias("first_downgrade_at"),
                     _version_text(c("f.before")).alias("version_before"),
                     _version_text(c("f.v")).alias("version_after")))
+
+
+def password_spray_sources(silver: DataFrame, min_accounts: int = 3) -> DataFrame:
+    """Client addresses trying one password on several accounts within one UTC hour (credential spraying).
+
+    Equal raw passwords hash equally, so one hash across many accounts from
+    one address is the spraying pattern. One row per (day, hour, IP, password
+    hash) with at least ``min_accounts`` distinct accounts: accounts, attempts
+    and wrong-password attempts.
+    """
+    c = F.col
+    rows = silver.where(c("IP").isNotNull() & c("PASSWORD").isNotNull() & c("UID").isNotNull())
+    hour = F.timestamp_seconds(floor_div(_seconds("DT_EVENT"), 3600) * 3600)
+    return (rows.groupBy("DAT_REF", hour.alias("hour_start"), "IP", "PASSWORD").agg(
+                F.count_distinct("UID").alias("accounts"),
+                F.count(F.lit(1)).alias("attempts"),
+                F.count_if(_is("ERROR_INF", WRONG_PASSWORD_LABEL)).alias("wrong_passwords"))
+            .where(c("accounts") >= min_accounts))

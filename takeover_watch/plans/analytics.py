@@ -43,6 +43,10 @@ def version_downgrade_logins(spark: SparkSession, base: str) -> DataFrame:
     return B.version_downgrade_logins(_silver(spark, base))
 
 
+def password_spray_sources(spark: SparkSession, base: str) -> DataFrame:
+    return B.password_spray_sources(_silver(spark, base))
+
+
 def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
     return B.impossible_travel(_silver(spark, base))
 
@@ -259,6 +263,15 @@ SELECT UID, DAT_REF, count(*) AS downgraded_logins, to_timestamp(min(s)) AS firs
 FROM d GROUP BY UID, DAT_REF
 """
 
+PASSWORD_SPRAY_SOURCES_SQL = """
+SELECT DAT_REF, to_timestamp((epoch(DT_EVENT)::BIGINT // 3600) * 3600) AS hour_start, IP, PASSWORD,
+       count(DISTINCT UID) AS accounts, count(*) AS attempts,
+       count(*) FILTER (WHERE ERROR_INF = 'Senha incorreta') AS wrong_passwords
+FROM login_access_silver
+WHERE IP IS NOT NULL AND PASSWORD IS NOT NULL AND UID IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT UID) >= 3
+"""
+
 DEVICE_ACCOUNT_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT UID, IMEI FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL),
 adj AS (SELECT DISTINCT a.UID AS u, b.UID AS v FROM e a JOIN e b ON a.IMEI = b.IMEI),

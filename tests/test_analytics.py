@@ -9,6 +9,7 @@ CASES = [
     ("success_after_failures", P.SUCCESS_AFTER_FAILURES_SQL),
     ("impossible_travel", P.IMPOSSIBLE_TRAVEL_SQL),
     ("version_downgrade_logins", P.VERSION_DOWNGRADE_LOGINS_SQL),
+    ("password_spray_sources", P.PASSWORD_SPRAY_SOURCES_SQL),
     ("user_rolling_7day_features", P.USER_ROLLING_7DAY_FEATURES_SQL),
     ("login_city_counts", P.LOGIN_CITY_COUNTS_SQL),
     ("unfamiliar_city_logins", P.UNFAMILIAR_CITY_LOGINS_SQL),

@@ -317,3 +317,29 @@ def test_quarantine_folder_is_private_and_complete(spark, odd):
     folder = os.path.dirname(path)
     assert stat.S_IMODE(os.stat(folder).st_mode) == 0o700
     assert stat.S_IMODE(os.stat(path).st_mode) == 0o600
+
+
+def test_password_spray_sources_brute_force(spark):
+    # Invented logins: one address trying one password hash on many accounts, plus noise.
+    rng = random.Random(2)
+    rows = []
+    for i in range(300):
+        ip = rng.choice(["10.0.0.1", "10.0.0.2", None])
+        pw = rng.choice(["h1", "h2", None])
+        uid = rng.choice([f"u{j}" for j in range(8)] + [None])
+        t = DAY0 + dt.timedelta(seconds=rng.randint(0, 3 * 3600))
+        rows.append((uid, t.strftime("%Y-%m-%d"), t, ip, pw, rng.choice([WRONG, OK])))
+    df = spark.createDataFrame(rows, "UID string, DAT_REF string, DT_EVENT timestamp, IP string, "
+                                     "PASSWORD string, ERROR_INF string")
+    groups = {}
+    for uid, day, t, ip, pw, err in rows:
+        if uid is None or ip is None or pw is None:
+            continue
+        hour = t.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        g = groups.setdefault((day, hour, ip, pw), [set(), 0, 0])
+        g[0].add(uid)
+        g[1] += 1
+        g[2] += err == WRONG
+    want = [(d, h, ip, pw, len(u), n, f) for (d, h, ip, pw), (u, n, f) in groups.items() if len(u) >= 3]
+    assert want
+    assert spark_rows(B.password_spray_sources(df)) == rows_of(want)
