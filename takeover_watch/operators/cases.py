@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from takeover_watch.config import DEFAULT_THRESHOLDS, RiskThresholds
-from takeover_watch.operators.features import account_day_features, with_flag
+from takeover_watch.config import DEFAULT_THRESHOLDS, RULE_NAMES, RiskThresholds
+from takeover_watch.operators.features import account_day_features, feature_rules, with_flag
 
 
 def latest_case_versions(cases: DataFrame) -> DataFrame:
@@ -49,3 +49,36 @@ def rule_precision_vs_cases(silver: DataFrame, cases: DataFrame,
         "dat_ref", "labelled", "positives", "flagged_positives", "flagged_negatives",
         F.when(flagged_total > 0, c("flagged_positives") / flagged_total).alias("precision"),
         F.when(c("positives") > 0, c("flagged_positives") / c("positives")).alias("recall"))
+
+
+
+def rule_precision_by_rule(silver: DataFrame, cases: DataFrame,
+                           t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per day of the labelled pairs and per rule: how each of the four rules alone scores against cases.
+
+    Same labelled pairs as ``rule_precision_vs_cases``; a pair without silver
+    rows fires no rule. Each pair is expanded to its four rules (a fixed
+    generator, not a join), so every (day, rule) row is one grouping.
+    """
+    c = F.col
+    pairs = labelled_pairs(cases)
+    keys = pairs.select(c("uid").alias("UID"), c("dat_ref").alias("DAT_REF"))
+    relevant = silver.join(keys, ["UID", "DAT_REF"], "left_semi")
+    f = account_day_features(relevant)
+    fired = f.select(c("UID").alias("uid"), c("DAT_REF").alias("dat_ref"),
+                     F.array(*feature_rules(t)).alias("fired"))
+    names = F.array(*[F.lit(n) for n in RULE_NAMES])
+    per_rule = (pairs.join(fired, ["uid", "dat_ref"], "left")
+                .select("dat_ref", "positive",
+                        F.posexplode(names).alias("rule_order", "rule"), "fired")
+                .withColumn("hit", F.coalesce(c("fired")[c("rule_order")], F.lit(False))))
+    per_day = per_rule.groupBy("dat_ref", "rule_order", "rule").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count_if("positive").alias("positives"),
+        F.count_if(c("positive") & c("hit")).alias("flagged_positives"),
+        F.count_if(~c("positive") & c("hit")).alias("flagged_negatives"))
+    flagged_total = c("flagged_positives") + c("flagged_negatives")
+    return per_day.select(
+        "dat_ref", "rule", "labelled", "positives", "flagged_positives", "flagged_negatives",
+        F.when(flagged_total > 0, c("flagged_positives") / flagged_total).alias("precision"),
+        F.when(c("positives") > 0, c("flagged_positives") / c("positives")).alias("recall"))

@@ -250,3 +250,34 @@ GROUP BY s.DAT_REF, s.PHONE_BRAND, s.OPERAT_SYSTEM
 
 def device_profile_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return R.device_profile_mismatch(_silver(spark, base), read_table(spark, base, "phone_models"))
+
+
+RULE_PRECISION_BY_RULE_SQL = """
+WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY reported_at DESC,
+                                                       confirmed DESC, channel ASC, note ASC NULLS FIRST) AS rn
+                          FROM takeover_cases) WHERE rn = 1),
+pairs AS (SELECT uid, dat_ref, max(confirmed) = 1 AS positive FROM v GROUP BY uid, dat_ref),
+f AS (SELECT UID, DAT_REF, count(*) AS a, count(DISTINCT PASSWORD) AS p,
+             count(DISTINCT IMEI) FILTER (WHERE TRANSACTION) AS t,
+             count(DISTINCT (LATITUDE, LONGITUDE)) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS l
+      FROM login_access_silver GROUP BY UID, DAT_REF),
+s AS (SELECT pairs.*, coalesce(a > 50, false) AS r1, coalesce(t > 4, false) AS r2,
+             coalesce(p > 4, false) AS r3, coalesce(l > 100, false) AS r4
+      FROM pairs LEFT JOIN f ON f.UID = pairs.uid AND f.DAT_REF = pairs.dat_ref),
+r AS (SELECT dat_ref, positive, 'attempts' AS rule, r1 AS hit FROM s
+      UNION ALL SELECT dat_ref, positive, 'transaction_devices', r2 FROM s
+      UNION ALL SELECT dat_ref, positive, 'passwords', r3 FROM s
+      UNION ALL SELECT dat_ref, positive, 'locations', r4 FROM s),
+d AS (SELECT dat_ref, rule, count(*) AS labelled, count(*) FILTER (WHERE positive) AS positives,
+             count(*) FILTER (WHERE positive AND hit) AS flagged_positives,
+             count(*) FILTER (WHERE NOT positive AND hit) AS flagged_negatives
+      FROM r GROUP BY dat_ref, rule)
+SELECT *, CASE WHEN flagged_positives + flagged_negatives > 0
+               THEN flagged_positives / (flagged_positives + flagged_negatives) END AS precision,
+          CASE WHEN positives > 0 THEN flagged_positives / positives END AS recall
+FROM d
+"""
+
+
+def rule_precision_by_rule(spark: SparkSession, base: str) -> DataFrame:
+    return C.rule_precision_by_rule(_silver(spark, base), read_table(spark, base, "takeover_cases"))
