@@ -55,6 +55,27 @@ def test_risk_alerts_match_sql_on_odd_rows(spark, odd):
     assert_same(streams.streaming_risk_alerts(spark, odd), duck(odd), streams.STREAMING_RISK_ALERTS_SQL)
 
 
+def test_per_key_state_alerts_match_sql(spark, medium):
+    assert_same(streams.streaming_risk_alerts_per_key(spark, medium), duck(medium),
+                streams.STREAMING_RISK_ALERTS_SQL)
+
+
+def test_table_state_alerts_across_batches(spark, medium, tmp_path):
+    """Silver arriving in three time-ordered files, in three micro-batches, alerts as one batch would."""
+    from takeover_watch.streaming import alert_tables
+    silver = read_table(spark, medium, "login_access_silver")
+    source = str(tmp_path / "silver")
+    for lo, hi in (("2024-11-01", "2024-11-05"), ("2024-11-05", "2024-11-10"), ("2024-11-10", "2024-12-01")):
+        silver.where((F.col("DAT_REF") >= lo) & (F.col("DAT_REF") < hi)).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(silver.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    run = str(tmp_path / "run")
+    writer = alert_tables.alert_table_writer(stream, f"{run}/state", f"{run}/alerts", f"{run}/checkpoint")
+    for _ in range(2):  # the second run finds nothing new and adds nothing
+        writer.trigger(availableNow=True).start().awaitTermination()
+    got = alert_tables.read_alerts(spark, f"{run}/alerts")
+    assert_same(got, duck(medium), streams.STREAMING_RISK_ALERTS_SQL)
+
+
 def test_dedup_stream_on_odd_rows(spark, odd):
     messages = read_table(spark, odd, "login_messages")
     key = ["topic", "partition_id", "msg_offset"]
