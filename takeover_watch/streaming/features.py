@@ -1,14 +1,14 @@
 """Per-account daily risk features kept current while silver rows stream in.
 
 Streaming aggregations cannot count distinct values directly, so every silver
-row is turned into facts (kind, value): one per row for attempts (keyed by a
-unique row token) and successes, and one per device, carrier, password,
-transaction device, app version and coordinate pair. A watermarked
-deduplication keeps the first occurrence of each (account, day, kind, value),
-and an update-mode aggregation counts the facts per account and day. Both
-states are keyed by the day and dropped once the watermark passes the day, so
-state holds only the last few days, and the dedup state spreads a busy account
-over many tasks by value.
+row is turned into facts (kind, value): an attempt (and a success) fact that
+is simply counted, and one fact per device, carrier, password, transaction
+device, app version and coordinate pair that first passes a watermarked
+deduplication keeping the first occurrence of each (account, day, kind,
+value). One update-mode aggregation counts both kinds of facts per account and
+day. Both states are keyed by the day and dropped once the watermark passes
+it; the aggregation state holds one row per account-day, and the dedup state
+one entry per distinct value, spread over many tasks by value.
 
 Each micro-batch's updated rows are upserted into the day-partitioned gold
 table: only the touched days are rewritten, and a retried batch writes the
@@ -30,40 +30,53 @@ from takeover_watch.schemas import GOLD_COLUMNS
 from takeover_watch.workspace import ensure_checkpoint_dir
 
 
-def file_row_token() -> Column:
-    """A unique, replay-stable id of a row read from files: file path and row index."""
-    return F.concat_ws(":", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
+def _with_day_start(silver: DataFrame) -> DataFrame:
+    """Adds ``day_ts``, the start of the row's day: DAT_REF's, or the event's own if DAT_REF is not a date."""
+    c = F.col
+    event_day_start = F.timestamp_seconds(floor_div(F.unix_seconds(c("DT_EVENT")), 86_400) * 86_400)
+    day_ts = F.coalesce(F.try_to_timestamp(c("DAT_REF"), F.lit("yyyy-MM-dd")), event_day_start)
+    return silver.withColumn("day_ts", day_ts)
 
 
-def user_day_facts(silver: DataFrame, row_token: Column) -> DataFrame:
+def distinct_facts(silver: DataFrame) -> DataFrame:
+    """One (account, day, kind, value) row per non-NULL value a distinct count needs."""
     c = F.col
     pair = F.when(c("LATITUDE").isNotNull() & c("LONGITUDE").isNotNull(),
                   F.to_json(F.array(c("LATITUDE"), c("LONGITUDE"))))
-    success = F.coalesce(c("ERROR_INF") == F.lit(SUCCESS_LABEL), F.lit(False))
     facts = F.array(
-        F.struct(F.lit("a").alias("kind"), row_token.alias("value")),
-        F.struct(F.lit("s").alias("kind"), F.when(success, row_token).alias("value")),
         F.struct(F.lit("d").alias("kind"), c("IMEI").alias("value")),
         F.struct(F.lit("n").alias("kind"), c("NETWORK").alias("value")),
         F.struct(F.lit("p").alias("kind"), c("PASSWORD").alias("value")),
         F.struct(F.lit("t").alias("kind"), F.when(c("TRANSACTION"), c("IMEI")).alias("value")),
         F.struct(F.lit("v").alias("kind"), c("APP_VERSION").alias("value")),
         F.struct(F.lit("l").alias("kind"), pair.alias("value")))
-    # Start of the row's day for the watermark; the event's own day if DAT_REF is not a date.
-    event_day_start = F.timestamp_seconds(floor_div(F.unix_seconds(c("DT_EVENT")), 86_400) * 86_400)
-    day_ts = F.coalesce(F.try_to_timestamp(c("DAT_REF"), F.lit("yyyy-MM-dd")), event_day_start)
-    return (silver.select("UID", "DAT_REF", day_ts.alias("day_ts"),
-                          F.explode(facts).alias("f"))
+    return (silver.select("UID", "DAT_REF", "day_ts", F.explode(facts).alias("f"))
             .select("UID", "DAT_REF", "day_ts", "f.kind", "f.value")
             .where(c("value").isNotNull()))
 
 
-def streaming_user_day_features(silver: DataFrame, row_token: Column, watermark: str = "3 days",
+def row_facts(silver: DataFrame) -> DataFrame:
+    """One 'a' fact per row and one 's' fact per successful row; these are counted, never deduplicated."""
+    c = F.col
+    success = F.coalesce(c("ERROR_INF") == F.lit(SUCCESS_LABEL), F.lit(False))
+    kinds = F.when(success, F.array(F.lit("a"), F.lit("s"))).otherwise(F.array(F.lit("a")))
+    return silver.select("UID", "DAT_REF", "day_ts", F.explode(kinds).alias("kind"),
+                         F.lit(None).cast("string").alias("value"))
+
+
+def streaming_user_day_features(silver: DataFrame, watermark: str = "3 days",
                                 t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Update-mode gold rows of a silver stream (each emitted row is the group's current value)."""
+    """Update-mode gold rows of a silver stream (each emitted row is the group's current value).
+
+    Row counts flow straight into the aggregation; values for distinct counts
+    pass a watermarked deduplication first. Both states are keyed by the
+    day, so they are dropped once the watermark passes it, and neither holds
+    one entry per row.
+    """
     c = F.col
-    facts = (user_day_facts(silver, row_token).withWatermark("day_ts", watermark)
-             .dropDuplicatesWithinWatermark(["UID", "DAT_REF", "day_ts", "kind", "value"]))
+    dated = _with_day_start(silver).withWatermark("day_ts", watermark)
+    firsts = distinct_facts(dated).dropDuplicatesWithinWatermark(["UID", "DAT_REF", "day_ts", "kind", "value"])
+    facts = row_facts(dated).unionByName(firsts)
 
     def n(kind: str) -> Column:
         return F.count_if(c("kind") == kind).cast("int")
@@ -94,9 +107,8 @@ def upsert_by_user_day(spark: SparkSession, table: str) -> Callable[[DataFrame,
     return upsert
 
 
-def features_writer(silver: DataFrame, row_token: Column, gold_table: str,
-                    checkpoint: str) -> DataStreamWriter:
+def features_writer(silver: DataFrame, gold_table: str, checkpoint: str) -> DataStreamWriter:
     spark = silver.sparkSession
-    return (streaming_user_day_features(silver, row_token).writeStream.outputMode("update")
+    return (streaming_user_day_features(silver).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(upsert_by_user_day(spark, gold_table)))
