@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from takeover_watch.plans.layers import data_files, read_layer, replace_days, table_location
+from takeover_watch.plans.layers import data_files, read_layer, replace_days, table_detail, table_location
 from takeover_watch.workspace import ensure_checkpoint_dir, shared_root
 
 # Target size of a compacted data file.
@@ -142,3 +142,14 @@ def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def compact_table(spark: SparkSession, table: str, day_column: str = "DAT_REF",
+                  target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a day-partitioned table and report its detail before and after (two rows, ``stage`` first)."""
+    before = table_detail(spark, table, day_column).first()
+    compact_days(spark, table, day_column, target_file_bytes)
+    after = table_detail(spark, table, day_column).first()
+    rows = [("before", *before), ("after", *after)]
+    return spark.createDataFrame(rows, "stage string, table_name string, num_files long, size_in_bytes long, "
+                                       "num_rows long, partitions long")
