@@ -19,13 +19,13 @@ from takeover_watch.workspace import ensure_checkpoint_dir
 MAX_ROUNDS = 64
 
 
-def device_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per account in a ring of 2+ accounts: its ring's smallest account, size and devices."""
+def account_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(UID, label) for every account of the account-link graph given as distinct (UID, IMEI) edges.
+
+    ``IMEI`` holds the link value (a device, or any other shared value); the
+    label is the smallest account reachable through shared link values.
+    """
     c = F.col
-    spark = silver.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = (silver.where(c("UID").isNotNull() & c("IMEI").isNotNull())
-             .select("UID", "IMEI").distinct().checkpoint())
     labels = edges.select("UID").distinct().withColumn("label", c("UID")).checkpoint()
     for _ in range(max_rounds):
         device_label = (edges.join(labels, "UID")
@@ -46,7 +46,17 @@ def device_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -
         if changed == 0:
             break
     else:
-        raise RuntimeError(f"device rings did not converge in {max_rounds} rounds")
+        raise RuntimeError(f"account rings did not converge in {max_rounds} rounds")
+    return labels
+
+
+def device_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """One row per account in a ring of 2+ accounts: its ring's smallest account, size and devices."""
+    c = F.col
+    ensure_checkpoint_dir(silver.sparkSession)
+    edges = (silver.where(c("UID").isNotNull() & c("IMEI").isNotNull())
+             .select("UID", "IMEI").distinct().checkpoint())
+    labels = account_components(edges, max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
     devices = (edges.join(labels, "UID").groupBy("label")
                .agg(F.count_distinct("IMEI").alias("devices")))
@@ -55,3 +65,29 @@ def device_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -
             .select("UID", c("label").alias("component"),
                     c("accounts").cast("long").alias("accounts"),
                     c("devices").cast("long").alias("devices")))
+
+
+def address_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Rings of accounts linked through shared devices or shared client addresses.
+
+    One row per account in a ring of 2+ accounts: the ring's smallest account,
+    its size, and the distinct devices and addresses among its accounts' rows.
+    Devices and addresses are distinct link nodes (tagged), so a device id and
+    an address with equal text never link.
+    """
+    c = F.col
+    ensure_checkpoint_dir(silver.sparkSession)
+    rows = silver.where(c("UID").isNotNull())
+    edges = (rows.where(c("IMEI").isNotNull()).select("UID", F.concat(F.lit("d:"), c("IMEI")).alias("IMEI"))
+             .unionByName(rows.where(c("IP").isNotNull())
+                          .select("UID", F.concat(F.lit("a:"), c("IP")).alias("IMEI")))
+             .distinct().checkpoint())
+    labels = account_components(edges, max_rounds)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
+    links = (edges.join(labels, "UID").groupBy("label")
+             .agg(F.count_distinct(F.when(c("IMEI").startswith("d:"), c("IMEI"))).alias("devices"),
+                  F.count_distinct(F.when(c("IMEI").startswith("a:"), c("IMEI"))).alias("addresses")))
+    rings = sizes.where(c("accounts") >= 2).join(links, "label")
+    return (labels.join(rings, "label")
+            .select("UID", c("label").alias("component"), c("accounts").cast("long").alias("accounts"),
+                    c("devices").cast("long").alias("devices"), c("addresses").cast("long").alias("addresses")))

@@ -75,6 +75,10 @@ def device_account_components(spark: SparkSession, base: str) -> DataFrame:
     return RG.device_account_components(_silver(spark, base))
 
 
+def address_account_components(spark: SparkSession, base: str) -> DataFrame:
+    return RG.address_account_components(_silver(spark, base))
+
+
 def message_throughput(spark: SparkSession, base: str) -> DataFrame:
     return T.message_throughput(read_table(spark, base, "broker_metrics"))
 
@@ -284,6 +288,23 @@ SELECT comp.UID, comp.component, sz.accounts, dv.devices
 FROM comp JOIN sz USING (component) JOIN dv USING (component) WHERE sz.accounts >= 2
 """
 
+ADDRESS_ACCOUNT_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT UID, 'd:' || IMEI AS node FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL
+  UNION
+  SELECT DISTINCT UID, 'a:' || IP FROM login_access_silver WHERE UID IS NOT NULL AND IP IS NOT NULL),
+adj AS (SELECT DISTINCT a.UID AS u, b.UID AS v FROM e a JOIN e b ON a.node = b.node),
+reach(u, v) AS (SELECT u, v FROM adj UNION SELECT reach.u, adj.v FROM reach JOIN adj ON reach.v = adj.u),
+comp AS (SELECT u AS UID, min(v) AS component FROM reach GROUP BY u),
+sz AS (SELECT component, count(*) AS accounts FROM comp GROUP BY component),
+ln AS (SELECT comp.component,
+              count(DISTINCT e.node) FILTER (WHERE e.node LIKE 'd:%') AS devices,
+              count(DISTINCT e.node) FILTER (WHERE e.node LIKE 'a:%') AS addresses
+       FROM comp JOIN e ON e.UID = comp.UID GROUP BY comp.component)
+SELECT comp.UID, comp.component, sz.accounts, ln.devices, ln.addresses
+FROM comp JOIN sz USING (component) JOIN ln USING (component) WHERE sz.accounts >= 2
+"""
+
 BRONZE_DUPLICATE_REPORT_SQL = """
 WITH d AS (SELECT *, count(*) AS n FROM login_access_bronze GROUP BY ALL),
 v AS (SELECT imei, mac, network, client_ip, latitude, longitude, uid, password, "transaction", api, endpoint,
