@@ -8,10 +8,12 @@ with one higher-order expression and no join at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from takeover_watch.config import DEFAULT_THRESHOLDS, RiskThresholds
 from takeover_watch.functions.geo import KM_PER_DEGREE, haversine_km, parse_coordinate
 from takeover_watch.operators.behaviour import first_seen_values
+from takeover_watch.operators.features import account_day_features, with_flag
 from takeover_watch.sources.lookups import MAX_LOOKUP_ROWS
 
 
@@ -133,3 +135,34 @@ def location_clusters(silver: DataFrame, cities: DataFrame, max_iterations: int
     return spark.createDataFrame(
         [(i, a, b, int(sizes.get(i, 0))) for i, (a, b) in enumerate(centres)],
         "cluster_id int, lat double, lon double, points long")
+
+
+def flagged_day_timeline(silver: DataFrame, cities: DataFrame,
+                         t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """For each flagged account-day: every change of device, address or city, in time order.
+
+    At each second the account used one value per attribute (the smallest,
+    when several rows share the second); a change is a second whose value
+    differs from the previous second's with a value. Only flagged days (the
+    risk rule on that day's rows) are expanded, and each window covers one
+    account-day, at most 86,400 seconds.
+    """
+    c = F.col
+    rows = silver.where(c("UID").isNotNull())
+    flagged = (with_flag(account_day_features(rows), t)
+               .where(c("flagged")).select("UID", "DAT_REF"))
+    day_rows = rows.join(flagged, ["UID", "DAT_REF"], "left_semi")
+    located = nearest_city(day_rows, cities, "UID", "DAT_REF", "DT_EVENT").select(
+        "UID", "DAT_REF", "DT_EVENT", c("city_name").alias("value"), F.lit("city").alias("attribute"))
+    values = (day_rows.select("UID", "DAT_REF", "DT_EVENT", c("IMEI").alias("value"),
+                              F.lit("device").alias("attribute"))
+              .unionByName(day_rows.select("UID", "DAT_REF", "DT_EVENT", c("IP").alias("value"),
+                                           F.lit("address").alias("attribute")))
+              .unionByName(located)
+              .where(c("value").isNotNull()))
+    per_second = values.groupBy("UID", "DAT_REF", "attribute", "DT_EVENT").agg(F.min("value").alias("value"))
+    w = Window.partitionBy("UID", "DAT_REF", "attribute").orderBy("DT_EVENT")
+    return (per_second.withColumn("previous", F.lag("value").over(w))
+            .where(c("previous").isNotNull() & (c("previous") != c("value")))
+            .select("UID", "DAT_REF", c("DT_EVENT").alias("changed_at"), "attribute", "previous",
+                    c("value").alias("current")))

@@ -67,6 +67,10 @@ def unfamiliar_city_logins(spark: SparkSession, base: str) -> DataFrame:
     return PL.unfamiliar_city_logins(_silver(spark, base), read_table(spark, base, "city_clusters"))
 
 
+def flagged_day_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return PL.flagged_day_timeline(_silver(spark, base), read_table(spark, base, "city_clusters"))
+
+
 def location_clusters(spark: SparkSession, base: str) -> DataFrame:
     return PL.location_clusters(_silver(spark, base), read_table(spark, base, "city_clusters"))
 
@@ -288,6 +292,30 @@ SELECT comp.UID, comp.component, sz.accounts, dv.devices
 FROM comp JOIN sz USING (component) JOIN dv USING (component) WHERE sz.accounts >= 2
 """
 
+FLAGGED_DAY_TIMELINE_SQL = """
+WITH f AS (SELECT UID, DAT_REF, count(*) AS a, count(DISTINCT PASSWORD) AS p,
+                  count(DISTINCT IMEI) FILTER (WHERE TRANSACTION) AS t,
+                  count(DISTINCT (LATITUDE, LONGITUDE)) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS l
+           FROM login_access_silver WHERE UID IS NOT NULL GROUP BY UID, DAT_REF),
+fl AS (SELECT UID, DAT_REF FROM f WHERE a > 50 OR t > 4 OR p > 4 OR l > 100),
+r AS (SELECT s.* FROM login_access_silver s JOIN fl ON s.UID = fl.UID AND s.DAT_REF = fl.DAT_REF),
+lr AS (SELECT row_number() OVER () AS rid, * FROM (""" + _LOCATED.replace("FROM login_access_silver", "FROM r") + """)
+       WHERE abs(lat) <= 90 AND abs(lon) <= 180),
+ld AS (SELECT lr.rid, lr.UID, lr.DAT_REF, lr.DT_EVENT, c.city_name,
+              """ + _haversine("lr.lat", "lr.lon", "c.lat", "c.lon") + """ AS dist
+       FROM lr CROSS JOIN city_clusters c),
+lc AS (SELECT UID, DAT_REF, DT_EVENT, city_name AS value, 'city' AS attribute
+       FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY dist, city_name) AS rn FROM ld) WHERE rn = 1),
+v AS (SELECT UID, DAT_REF, DT_EVENT, IMEI AS value, 'device' AS attribute FROM r
+      UNION ALL SELECT UID, DAT_REF, DT_EVENT, IP, 'address' FROM r
+      UNION ALL SELECT * FROM lc),
+ps AS (SELECT UID, DAT_REF, attribute, DT_EVENT, min(value) AS value FROM v WHERE value IS NOT NULL
+       GROUP BY UID, DAT_REF, attribute, DT_EVENT),
+q AS (SELECT *, lag(value) OVER (PARTITION BY UID, DAT_REF, attribute ORDER BY DT_EVENT) AS previous FROM ps)
+SELECT UID, DAT_REF, DT_EVENT AS changed_at, attribute, previous, value AS current
+FROM q WHERE previous IS NOT NULL AND previous <> value
+"""
+
 ADDRESS_ACCOUNT_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (
   SELECT DISTINCT UID, 'd:' || IMEI AS node FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL

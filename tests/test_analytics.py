@@ -15,6 +15,7 @@ CASES = [
     ("unfamiliar_city_logins", P.UNFAMILIAR_CITY_LOGINS_SQL),
     ("device_account_components", P.DEVICE_ACCOUNT_COMPONENTS_SQL),
     ("address_account_components", P.ADDRESS_ACCOUNT_COMPONENTS_SQL),
+    ("flagged_day_timeline", P.FLAGGED_DAY_TIMELINE_SQL),
     ("message_throughput", P.MESSAGE_THROUGHPUT_SQL),
     ("broker_peak_load", P.BROKER_PEAK_LOAD_SQL),
     ("consumer_backlog", P.CONSUMER_BACKLOG_SQL),
