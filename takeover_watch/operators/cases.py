@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, RULE_NAMES, RiskThresholds
 from takeover_watch.operators.features import account_day_features, feature_rules, with_flag
+from takeover_watch.operators.alerting import alert_inputs, first_alerts
 
 
 def latest_case_versions(cases: DataFrame) -> DataFrame:
@@ -82,3 +83,22 @@ def rule_precision_by_rule(silver: DataFrame, cases: DataFrame,
         "dat_ref", "rule", "labelled", "positives", "flagged_positives", "flagged_negatives",
         F.when(flagged_total > 0, c("flagged_positives") / flagged_total).alias("precision"),
         F.when(c("positives") > 0, c("flagged_positives") / c("positives")).alias("recall"))
+
+
+def alert_case_lead_time(silver: DataFrame, cases: DataFrame,
+                         t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per confirmed case: when its account-day first met the risk rule and how long before the report.
+
+    The alert time is the one the streaming alerts give (earliest second whose
+    rows so far break a rule), computed here over all of silver. ``lead_hours``
+    is the report time minus the alert time; both are NULL when the day never
+    met the rule.
+    """
+    c = F.col
+    confirmed = latest_case_versions(cases).where(c("confirmed") == 1)
+    keys = confirmed.select(c("uid").alias("UID"), c("dat_ref").alias("DAT_REF")).distinct()
+    rows = alert_inputs(silver.join(keys, ["UID", "DAT_REF"], "left_semi"))
+    alerts = first_alerts(rows, t).select(c("UID").alias("uid"), c("DAT_REF").alias("dat_ref"), "alert_at")
+    lead = (F.unix_micros(c("reported_at")) - F.unix_micros(c("alert_at"))) / 3_600_000_000.0
+    return (confirmed.join(alerts, ["uid", "dat_ref"], "left")
+            .select("case_id", "uid", "dat_ref", "reported_at", "alert_at", lead.alias("lead_hours")))

@@ -281,3 +281,7 @@ FROM d
 
 def rule_precision_by_rule(spark: SparkSession, base: str) -> DataFrame:
     return C.rule_precision_by_rule(_silver(spark, base), read_table(spark, base, "takeover_cases"))
+
+
+def alert_case_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    return C.alert_case_lead_time(_silver(spark, base), read_table(spark, base, "takeover_cases"))

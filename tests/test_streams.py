@@ -89,3 +89,9 @@ def test_message_counts_on_odd_rows(spark, odd):
 
 def test_live_features_on_odd_rows(spark, odd):
     assert_same(streams.streaming_user_day_features(spark, odd), duck(odd), core.GOLD_USER_RISK_ALL_DAYS_SQL)
+
+
+
+def test_alert_case_lead_time_matches_sql(spark, medium):
+    from takeover_watch.plans import reports
+    assert_same(reports.alert_case_lead_time(spark, medium), duck(medium), streams.ALERT_CASE_LEAD_TIME_SQL)
