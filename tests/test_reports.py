@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from takeover_watch.plans import reports as P
 from tests.helpers import assert_same, duck
