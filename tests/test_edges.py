@@ -204,7 +204,8 @@ def test_late_arrivals_and_latency_brute_force(spark, odd):
         hour = arr_us // 3_600_000_000
         latencies.setdefault(hour, []).append((arr_us - ms * 1000) / 1e6)
         if -62135596800000 <= ms <= 253402300799999:
-            day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).strftime("%Y-%m-%d")
+            d = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+            day = f"{d.year:04d}-{d.month:02d}-{d.day:02d}"
             late = arrival.strftime("%Y-%m-%d") > day
             dated.setdefault(day, []).append((late, (arr_us - ms * 1000) / 3.6e9, arrival))
     got = {r.event_day: r for r in A.late_arrivals_report(msgs).collect()}

@@ -27,7 +27,8 @@ def expected_day(text):
     ms = int(m.group(1))
     if not -62135596800000 <= ms <= 253402300799999:
         return None
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).strftime("%Y-%m-%d")
+    d = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+    return f"{d.year:04d}-{d.month:02d}-{d.day:02d}"  # yyyy-MM-dd, years below 1000 zero-padded
 
 
 timestamps = st.one_of(
