@@ -102,3 +102,24 @@ def alert_case_lead_time(silver: DataFrame, cases: DataFrame,
     lead = (F.unix_micros(c("reported_at")) - F.unix_micros(c("alert_at"))) / 3_600_000_000.0
     return (confirmed.join(alerts, ["uid", "dat_ref"], "left")
             .select("case_id", "uid", "dat_ref", "reported_at", "alert_at", lead.alias("lead_hours")))
+
+
+def device_reuse_after_takeover(silver: DataFrame, cases: DataFrame) -> DataFrame:
+    """Devices of confirmed takeover days that later log into other accounts (attacker equipment).
+
+    For each confirmed (uid, day) and each device in that day's silver rows:
+    the other accounts that used the device on a later day, the first such day
+    and those logins. Devices with no later use by another account are left out.
+    """
+    c = F.col
+    confirmed = (latest_case_versions(cases).where(c("confirmed") == 1)
+                 .select(c("uid").alias("UID"), c("dat_ref").alias("DAT_REF")).distinct())
+    rows = silver.where(c("UID").isNotNull() & c("IMEI").isNotNull()).select("UID", "DAT_REF", "IMEI")
+    taken = (rows.join(confirmed, ["UID", "DAT_REF"], "left_semi").distinct()
+             .select(c("UID").alias("victim"), c("DAT_REF").alias("takeover_day"), "IMEI"))
+    later = (rows.join(taken, "IMEI")
+             .where((c("UID") != c("victim")) & (c("DAT_REF") > c("takeover_day"))))
+    return later.groupBy("victim", "takeover_day", "IMEI").agg(
+        F.count_distinct("UID").alias("other_accounts"),
+        F.min("DAT_REF").alias("first_reuse_day"),
+        F.count(F.lit(1)).alias("reuse_logins"))

@@ -285,3 +285,21 @@ def rule_precision_by_rule(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_case_lead_time(spark: SparkSession, base: str) -> DataFrame:
     return C.alert_case_lead_time(_silver(spark, base), read_table(spark, base, "takeover_cases"))
+
+
+DEVICE_REUSE_AFTER_TAKEOVER_SQL = """
+WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY reported_at DESC,
+                                                       confirmed DESC, channel ASC, note ASC NULLS FIRST) AS rn
+                          FROM takeover_cases) WHERE rn = 1 AND confirmed = 1),
+r AS (SELECT UID, DAT_REF, IMEI FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL),
+taken AS (SELECT DISTINCT r.UID AS victim, r.DAT_REF AS takeover_day, r.IMEI
+          FROM r JOIN (SELECT DISTINCT uid, dat_ref FROM v) p ON r.UID = p.uid AND r.DAT_REF = p.dat_ref)
+SELECT t.victim, t.takeover_day, t.IMEI, count(DISTINCT r.UID) AS other_accounts,
+       min(r.DAT_REF) AS first_reuse_day, count(*) AS reuse_logins
+FROM taken t JOIN r ON r.IMEI = t.IMEI AND r.UID <> t.victim AND r.DAT_REF > t.takeover_day
+GROUP BY t.victim, t.takeover_day, t.IMEI
+"""
+
+
+def device_reuse_after_takeover(spark: SparkSession, base: str) -> DataFrame:
+    return C.device_reuse_after_takeover(_silver(spark, base), read_table(spark, base, "takeover_cases"))

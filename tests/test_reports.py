@@ -20,6 +20,7 @@ CASES = [
     ("rule_precision_vs_cases", P.RULE_PRECISION_VS_CASES_SQL),
     ("device_profile_mismatch", P.DEVICE_PROFILE_MISMATCH_SQL),
     ("rule_precision_by_rule", P.RULE_PRECISION_BY_RULE_SQL),
+    ("device_reuse_after_takeover", P.DEVICE_REUSE_AFTER_TAKEOVER_SQL),
 ]
 
 
