@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, functions as F
 from takeover_watch.config import SUCCESS_LABEL, WRONG_PASSWORD_LABEL
 from takeover_watch.functions.epoch import floor_div
 from takeover_watch.functions.geo import haversine_km, parse_coordinate
-from takeover_watch.operators.sequences import previous_in_order, running_max_before, trailing_sum
+from takeover_watch.operators.sequences import (
+    previous_in_order, running_max_before, running_total, trailing_sum,
+)
 
 SECONDS_PER_DAY = 86_400
 
@@ -253,3 +255,48 @@ def password_spray_sources(silver: DataFrame, min_accounts: int = 3) -> DataFram
                 F.count(F.lit(1)).alias("attempts"),
                 F.count_if(_is("ERROR_INF", WRONG_PASSWORD_LABEL)).alias("wrong_passwords"))
             .where(c("accounts") >= min_accounts))
+
+
+def carrier_switch_logins(silver: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
+    """Consecutive logins of one account on different carriers at most ``max_gap_seconds`` apart.
+
+    One carrier per account and second (the smallest, when rows share a
+    second); logins without a carrier are skipped. A change of carrier within
+    minutes suggests the number moved to another SIM.
+    """
+    c = F.col
+    points = (silver.where(c("UID").isNotNull() & c("NETWORK").isNotNull())
+              .groupBy("UID", _seconds("DT_EVENT").alias("sec")).agg(F.min("NETWORK").alias("network")))
+    paired = previous_in_order(points, ["UID"], "sec", ["network"], floor_div(c("sec"), SECONDS_PER_DAY))
+    return (paired.where(c("prev_sec").isNotNull() & (c("prev_network") != c("network"))
+                         & (c("sec") - c("prev_sec") <= max_gap_seconds))
+            .select("UID", F.timestamp_seconds(c("prev_sec")).alias("from_at"),
+                    F.timestamp_seconds(c("sec")).alias("to_at"),
+                    c("prev_network").alias("from_network"), c("network").alias("to_network")))
+
+
+def login_sessions(silver: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Each account's logins grouped into sessions that end after ``idle_seconds`` without a login.
+
+    Session starts are found from the previous login second (chunked by day),
+    numbered with a chunked running count, and each session is one grouping:
+    start, end, logins, distinct devices and addresses, wrong passwords.
+    """
+    c = F.col
+    rows = silver.where(c("UID").isNotNull()).withColumn("sec", _seconds("DT_EVENT"))
+    day = floor_div(c("sec"), SECONDS_PER_DAY)
+    seconds = rows.select("UID", "sec").distinct()
+    starts = (previous_in_order(seconds, ["UID"], "sec", [], day)
+              .withColumn("start", (c("prev_sec").isNull() | (c("sec") - c("prev_sec") > idle_seconds))
+                          .cast("long"))
+              .withColumn("day", day))
+    numbered = running_total(starts, ["UID"], "sec", "start", "day", "session").select("UID", "sec", "session")
+    return (rows.join(numbered, ["UID", "sec"]).groupBy("UID", "session").agg(
+                F.timestamp_seconds(F.min("sec")).alias("session_start"),
+                F.timestamp_seconds(F.max("sec")).alias("session_end"),
+                F.count(F.lit(1)).alias("logins"),
+                F.count_distinct("IMEI").alias("devices"),
+                F.count_distinct("IP").alias("addresses"),
+                F.count_if(_is("ERROR_INF", WRONG_PASSWORD_LABEL)).alias("wrong_passwords"))
+            .select("UID", "session", "session_start", "session_end", "logins", "devices", "addresses",
+                    "wrong_passwords"))

@@ -47,6 +47,14 @@ def password_spray_sources(spark: SparkSession, base: str) -> DataFrame:
     return B.password_spray_sources(_silver(spark, base))
 
 
+def carrier_switch_logins(spark: SparkSession, base: str) -> DataFrame:
+    return B.carrier_switch_logins(_silver(spark, base))
+
+
+def login_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return B.login_sessions(_silver(spark, base))
+
+
 def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
     return B.impossible_travel(_silver(spark, base))
 
@@ -280,6 +288,28 @@ WHERE IP IS NOT NULL AND PASSWORD IS NOT NULL AND UID IS NOT NULL
 GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT UID) >= 3
 """
 
+CARRIER_SWITCH_LOGINS_SQL = """
+WITH p AS (SELECT UID, epoch(DT_EVENT) AS s, min(NETWORK) AS network FROM login_access_silver
+           WHERE UID IS NOT NULL AND NETWORK IS NOT NULL GROUP BY UID, s),
+q AS (SELECT *, lag(s) OVER w AS ps, lag(network) OVER w AS pn FROM p WINDOW w AS (PARTITION BY UID ORDER BY s))
+SELECT UID, to_timestamp(ps) AS from_at, to_timestamp(s) AS to_at, pn AS from_network, network AS to_network
+FROM q WHERE ps IS NOT NULL AND pn <> network AND s - ps <= 600
+"""
+
+LOGIN_SESSIONS_SQL = """
+WITH r AS (SELECT *, epoch(DT_EVENT) AS s FROM login_access_silver WHERE UID IS NOT NULL),
+secs AS (SELECT DISTINCT UID, s FROM r),
+st AS (SELECT UID, s, CASE WHEN lag(s) OVER (PARTITION BY UID ORDER BY s) IS NULL
+                            OR s - lag(s) OVER (PARTITION BY UID ORDER BY s) > 1800 THEN 1 ELSE 0 END AS start
+       FROM secs),
+num AS (SELECT UID, s, sum(start) OVER (PARTITION BY UID ORDER BY s ROWS UNBOUNDED PRECEDING) AS session FROM st)
+SELECT r.UID, CAST(num.session AS BIGINT) AS session, to_timestamp(min(r.s)) AS session_start,
+       to_timestamp(max(r.s)) AS session_end, count(*) AS logins, count(DISTINCT r.IMEI) AS devices,
+       count(DISTINCT r.IP) AS addresses, count(*) FILTER (WHERE r.ERROR_INF = 'Senha incorreta') AS wrong_passwords
+FROM r JOIN num ON r.UID = num.UID AND r.s = num.s
+GROUP BY r.UID, num.session
+"""
+
 DEVICE_ACCOUNT_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT UID, IMEI FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL),
 adj AS (SELECT DISTINCT a.UID AS u, b.UID AS v FROM e a JOIN e b ON a.IMEI = b.IMEI),

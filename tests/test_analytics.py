@@ -10,6 +10,8 @@ CASES = [
     ("impossible_travel", P.IMPOSSIBLE_TRAVEL_SQL),
     ("version_downgrade_logins", P.VERSION_DOWNGRADE_LOGINS_SQL),
     ("password_spray_sources", P.PASSWORD_SPRAY_SOURCES_SQL),
+    ("carrier_switch_logins", P.CARRIER_SWITCH_LOGINS_SQL),
+    ("login_sessions", P.LOGIN_SESSIONS_SQL),
     ("user_rolling_7day_features", P.USER_ROLLING_7DAY_FEATURES_SQL),
     ("login_city_counts", P.LOGIN_CITY_COUNTS_SQL),
     ("unfamiliar_city_logins", P.UNFAMILIAR_CITY_LOGINS_SQL),
