@@ -8,30 +8,20 @@ sub-folder, so concurrent runs never touch each other's files.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse folder.
 
-    Only a local-mode session without the setting (a single machine, as in
-    tests) gets a fresh folder of its own; on a cluster the setting is required.
+    The warehouse (``spark.sql.warehouse.dir``) is shared by the cluster as well,
+    so every session, local or not, takes the same way.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
-            # setCheckpointDir adds a random sub-folder; jobs share its parent.
-            root = root.rstrip("/").rsplit("/", 1)[0]
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="takeover-watch-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs"
     return root.rstrip("/")
 
 
@@ -63,3 +53,15 @@ def restrict_to_owner(spark: SparkSession, path: str) -> None:
     files = fs.listFiles(root, True)
     while files.hasNext():
         fs.setPermission(files.next().getPath(), file_mode)
+
+
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """Write a table once to a fresh run folder and return a reader of it.
+
+    Cuts the lineage: later steps read the files instead of computing the table
+    again, and the files outlive any executor.
+    """
+    spark = table.sparkSession
+    folder = new_run_folder(spark, job)
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
