@@ -8,7 +8,9 @@ hit the document is laid over the item and the equal words are counted.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -17,7 +19,7 @@ from takeover_watch.workspace import stored
 
 #: Word offsets that each seed looks at. Of any 15 words with up to three changed,
 #: at least one of these seeds is left whole.
-MASKS = ((0, 1, 2, 3, 5), (0, 1, 4, 5, 7))
+MASKS = ((0, 1, 2, 3, 7), (0, 3, 4, 6, 8))
 #: Words that must lie over one another, and the share of them that must be equal.
 WINDOW = 15
 SIMILARITY = 0.8
@@ -43,14 +45,28 @@ def _seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     return at.select(*keep, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
+def _agrees(span: int, window: int, similarity: float) -> Column:
+    """Whether some run of ``window`` words around the seed is equal enough in document and item.
+
+    Written out word by word, so that it runs inside the join and a long document
+    is not copied for each of its hits.
+    """
+    def equal(k: int) -> Column:
+        mine, theirs = F.get("words", F.col("at") + k), F.get("item_words", F.col("at_item") + k)
+        return F.when(mine == theirs, 1).otherwise(0)
+
+    runs = [reduce(add, [equal(k) for k in range(first, first + window)]) for first in range(span - window, 1)]
+    needed = F.ceil(similarity * F.least(F.lit(window), F.size("item_words")))
+    return F.greatest(*runs) >= needed
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[int, ...], ...] = MASKS,
                     window: int = WINDOW, similarity: float = SIMILARITY,
                     pass_bytes: int = PASS_BYTES) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, first_word, last_word, text_key.
 
-    A leak is a run of ``window`` words (the whole item, if that is shorter) lying
-    over a benchmark item with at least ``similarity`` of the words equal at the
-    same place. Case and punctuation do not matter. Null texts are empty; empty
+    A leak is a run of ``window`` words (the whole item, if that is shorter) laid over a
+    benchmark item in which at least the share ``similarity`` of the words is equal. Case and punctuation do not matter. Null texts are empty; empty
     tables and items shorter than a seed give no rows; repeated documents are
     one, and equal items are reported under each of their ids.
     """
@@ -63,13 +79,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[in
     text = whole_text(docs)
     rows = docs.select(docs["doc_id"].alias("doc_id"), text_key(text).alias("text_key"), words(text).alias("words"))
     at_doc = _seeds(rows, masks)
-    length = f"least({window}, size(item_words))"
-    # Every run of that length over the item which holds the seed; one of them has to agree well enough.
-    agrees = F.expr(f"""exists(
-        sequence(greatest(at_item + {span} - {length}, 0), least(at_item, size(item_words) - {length})),
-        s -> aggregate(sequence(0, {length} - 1), 0,
-                       (n, k) -> n + if(get(words, at - at_item + s + k) = get(item_words, s + k), 1, 0))
-             >= ceil({similarity} * {length}))""")
+    agrees = _agrees(span, window, similarity)
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k) if passes > 1 else items

@@ -28,7 +28,9 @@ _WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words that a task remembers with their ids; beyond this many it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+#: Documents encoded together; bounds what a task holds at once.
+TOGETHER = 2_500
 
 #: In the list of symbols: the end of a word, and a symbol merged into the one before it.
 END, GONE = -1, -2
@@ -175,7 +177,7 @@ def _encoded(docs: DataFrame, vocabulary: str, columns_of: Callable[[list[bytes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = None
-        for batch in batches:
+        for batch in (whole.slice(k, TOGETHER) for whole in batches for k in range(0, len(whole), TOGETHER)):
             pairs = pairs or BytePairs(SparkFiles.get(name))
             ids = pairs.encode(batch.column("text").to_pylist())
             decoded = [pairs.decode(x) for x in ids]
