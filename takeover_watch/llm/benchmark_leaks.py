@@ -8,9 +8,7 @@ hit the document is laid over the item and the equal words are counted.
 
 from __future__ import annotations
 
-from functools import reduce
 from math import ceil
-from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -25,6 +23,8 @@ WINDOW = 15
 SIMILARITY = 0.8
 #: Item text that one pass over the documents broadcasts; a larger benchmark takes several passes.
 PASS_BYTES = 8 * 1024 * 1024
+#: Words that a piece of a document moves on by.
+PIECE = 256
 
 
 def words(text: Column) -> Column:
@@ -45,19 +45,15 @@ def _seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     return at.select(*keep, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def _agrees(span: int, window: int, similarity: float) -> Column:
-    """Whether some run of ``window`` words around the seed is equal enough in document and item.
+def _pieces(rows: DataFrame, window: int) -> DataFrame:
+    """Documents cut into pieces of bounded length (``first``: where one begins), so hits copy little.
 
-    Written out word by word, so that it runs inside the join and a long document
-    is not copied for each of its hits.
+    Pieces overlap, so every run of ``window`` words lies whole in one of them.
     """
-    def equal(k: int) -> Column:
-        mine, theirs = F.get("words", F.col("at") + k), F.get("item_words", F.col("at_item") + k)
-        return F.when(mine == theirs, 1).otherwise(0)
-
-    runs = [reduce(add, [equal(k) for k in range(first, first + window)]) for first in range(span - window, 1)]
-    needed = F.ceil(similarity * F.least(F.lit(window), F.size("item_words")))
-    return F.greatest(*runs) >= needed
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PIECE))
+    return (rows.select("*", F.size("words").alias("all"), F.explode(F.transform(starts, lambda s: F.struct(
+                s.alias("first"), F.slice("words", s + 1, F.lit(PIECE + 2 * window)).alias("words")))).alias("piece"))
+            .select("doc_id", "text_key", "all", "piece.first", "piece.words"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[int, ...], ...] = MASKS,
@@ -78,16 +74,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[in
     passes = max(1, ceil(size / pass_bytes))
     text = whole_text(docs)
     rows = docs.select(docs["doc_id"].alias("doc_id"), text_key(text).alias("text_key"), words(text).alias("words"))
-    at_doc = _seeds(rows, masks)
-    agrees = _agrees(span, window, similarity)
+    at_doc = _seeds(_pieces(rows, window), masks)
+    length = f"least({window}, size(item_words))"
+    # Every run of that length over the item which holds the seed; one of them has to agree well enough.
+    agrees = F.expr(f"""exists(
+        sequence(greatest(at_item + {span} - {length}, 0), least(at_item, size(item_words) - {length})),
+        s -> aggregate(sequence(0, {length} - 1), 0,
+                       (n, k) -> n + if(get(words, at - at_item + s + k) = get(item_words, s + k), 1, 0))
+             >= ceil({similarity} * {length}))""")
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k) if passes > 1 else items
         seeds = _seeds(part.select("item", F.col("item_words").alias("words")), masks).select(
             "item", F.col("at").alias("at_item"), "seed")
         hits = (at_doc.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item").where(agrees)
-                .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("at_item")).alias("start"),
-                        F.size("item_words").alias("n"), F.size("words").alias("all")))
+                .select("doc_id", "text_key", "item_id", (F.col("first") + F.col("at") - F.col("at_item")).alias("start"),
+                        F.size("item_words").alias("n"), "all"))
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "text_key", "item_id").agg(
         F.min(F.greatest("start", F.lit(0))).alias("first_word"),
