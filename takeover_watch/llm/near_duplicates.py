@@ -204,7 +204,8 @@ def components(links: DataFrame) -> DataFrame:
     component is a star around its smallest node.
     """
     c = F.col
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+                   .distinct(), "near-duplicate-links")
     state = None
     while True:
         both = edges.unionByName(edges.select(c("root").alias("node"), c("node").alias("root")))
