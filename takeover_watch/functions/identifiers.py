@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
-def pseudonymize(col: Column | str, secret: str) -> Column:
+def pseudonymize(col: Column | str, secret: Column) -> Column:
     """Lower-case hex SHA-256 of the value followed by the secret; NULL stays NULL.
 
     One secret serves every row and column, so equal inputs give equal hashes
     and the gold counts still work on hashed values.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sha2(F.concat(c, F.lit(secret)), 256)
+    return F.sha2(F.concat(c, secret), 256)

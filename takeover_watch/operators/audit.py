@@ -34,30 +34,31 @@ def payload_status(body: Column) -> tuple[Column, Column]:
     v = F.try_parse_json(text)
     arr = F.try_variant_get(v, "$", "array<variant>")
     mixed = F.exists(arr, lambda e: ~(e.isNull() | F.is_variant_null(e) | _is_object(e)))
-    status = (F.when(body.isNull(), F.lit(STATUS_NULL))
+    events = F.coalesce(F.size(parse_events(text)), F.lit(0))
+    status = (F.when(events > 0, F.lit(STATUS_OK))
+              .when(body.isNull(), F.lit(STATUS_NULL))
               .when(text.rlike(r"^\s*$"), F.lit(STATUS_EMPTY))
               .when(v.isNull(), F.lit(STATUS_INVALID))
               .when(F.is_variant_null(v), F.lit(STATUS_NO_EVENTS))
               .when(arr.isNotNull() & (F.size(arr) == 0), F.lit(STATUS_NO_EVENTS))
               .when(arr.isNotNull() & mixed, F.lit(STATUS_MIXED))
-              .when(arr.isNotNull() | _is_object(v), F.lit(STATUS_OK))
               .otherwise(F.lit(STATUS_INVALID)))
-    events = F.coalesce(F.size(parse_events(text)), F.lit(0))
-    return status, F.when(status == STATUS_OK, F.greatest(events, F.lit(0))).otherwise(0)
+    return status, F.greatest(events, F.lit(0))
 
 
 def payload_parse_audit(messages: DataFrame) -> DataFrame:
     """One row per distinct message key: parse status, events emitted, copies delivered, body bytes."""
     status, events = payload_status(F.col("body"))
-    per_copy = messages.select(*MESSAGE_KEY, "enqueued_at", "body")
+    # Bodies are judged where they are read; only the verdict is shuffled.
+    per_copy = messages.select(*MESSAGE_KEY, "enqueued_at", status.alias("status"), events.cast("int").alias("events"),
+                               F.octet_length("body").cast("int").alias("bytes"))
     grouped = per_copy.groupBy(*MESSAGE_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
         F.first("enqueued_at").alias("enqueued_at"),
-        F.first("body", ignorenulls=False).alias("body"))
+        F.first("status").alias("status"), F.first("events").alias("events"), F.first("bytes").alias("bytes"))
     return grouped.select(
         "topic", "partition_id", "msg_offset", "enqueued_at",
-        status.alias("status"), events.cast("int").alias("events"), "copies",
-        F.octet_length("body").cast("int").alias("bytes"))
+        "status", "events", "copies", "bytes")
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
@@ -116,13 +117,15 @@ def ingest_latency_profile(messages: DataFrame, late_seconds: int = 86_400) -> D
     Every event with plain decimal timestamp text counts, even one too large
     to be a date: its integer part is read as a 38-digit decimal, so the
     latency (seconds, possibly negative) is computed exactly before it is
-    turned into a double.
+    turned into a double. A number too long for that is read as a double.
     """
     c = F.col
     parsed = messages.select("enqueued_at", F.explode(parse_events(decode_payload(c("body")))).alias("e"))
-    ms = F.regexp_extract(c("e.timestamp"), PLAIN_DECIMAL, 1).try_cast("decimal(38,0)")
+    digits = F.regexp_extract(c("e.timestamp"), PLAIN_DECIMAL, 1)
     micros = F.unix_micros(c("enqueued_at")).cast("decimal(38,0)")
-    latency = ((micros - ms * 1000) / F.lit(1_000_000)).cast("double")
+    exact = ((micros - digits.cast("decimal(25,0)") * 1000) / F.lit(1_000_000)).cast("double")
+    latency = F.when(F.length(digits) <= 24, exact).otherwise(
+        F.unix_micros(c("enqueued_at")) / 1e6 - digits.cast("double") / 1e3)
     ev = (parsed.where(c("e.timestamp").rlike(PLAIN_DECIMAL))
           .select(utc_hour_start(c("enqueued_at")).alias("arrival_hour"), latency.alias("latency"))
           .where(c("latency").isNotNull()))

@@ -10,11 +10,13 @@ window holds more than a few thousand rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from takeover_watch.config import SUCCESS_LABEL, WRONG_PASSWORD_LABEL
+from takeover_watch.config import RiskThresholds, DEFAULT_THRESHOLDS, SUCCESS_LABEL, WRONG_PASSWORD_LABEL
 from takeover_watch.functions.epoch import floor_div
 from takeover_watch.functions.geo import haversine_km, parse_coordinate
+from takeover_watch.schemas import GOLD_COUNT_COLUMNS
+from takeover_watch.operators.gold import gold_rules, risk_flag, user_day_features
 from takeover_watch.operators.sequences import (
     previous_in_order, running_max_before, running_total, trailing_sum,
 )
@@ -275,22 +277,29 @@ def carrier_switch_logins(silver: DataFrame, max_gap_seconds: int = 600) -> Data
                     c("prev_network").alias("from_network"), c("network").alias("to_network")))
 
 
+def numbered_sessions(rows: DataFrame, account: str, idle_seconds: int) -> DataFrame:
+    """(account, sec, session): the session number of every login second of an account.
+
+    Session starts are found from the previous login second (chunked by day) and
+    numbered with a chunked running count. ``rows`` holds the non-NULL column
+    ``account`` and the login second ``sec``.
+    """
+    c = F.col
+    day = floor_div(c("sec"), SECONDS_PER_DAY)
+    starts = (previous_in_order(rows.select(account, "sec").distinct(), [account], "sec", [], day)
+              .withColumn("start", (c("prev_sec").isNull() | (c("sec") - c("prev_sec") > idle_seconds)).cast("long"))
+              .withColumn("day", day))
+    return running_total(starts, [account], "sec", "start", "day", "session").select(account, "sec", "session")
+
+
 def login_sessions(silver: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     """Each account's logins grouped into sessions that end after ``idle_seconds`` without a login.
 
-    Session starts are found from the previous login second (chunked by day),
-    numbered with a chunked running count, and each session is one grouping:
-    start, end, logins, distinct devices and addresses, wrong passwords.
+    Each session is one grouping: start, end, logins, distinct devices and addresses, wrong passwords.
     """
     c = F.col
     rows = silver.where(c("UID").isNotNull()).withColumn("sec", _seconds("DT_EVENT"))
-    day = floor_div(c("sec"), SECONDS_PER_DAY)
-    seconds = rows.select("UID", "sec").distinct()
-    starts = (previous_in_order(seconds, ["UID"], "sec", [], day)
-              .withColumn("start", (c("prev_sec").isNull() | (c("sec") - c("prev_sec") > idle_seconds))
-                          .cast("long"))
-              .withColumn("day", day))
-    numbered = running_total(starts, ["UID"], "sec", "start", "day", "session").select("UID", "sec", "session")
+    numbered = numbered_sessions(rows, "UID", idle_seconds)
     return (rows.join(numbered, ["UID", "sec"]).groupBy("UID", "session").agg(
                 F.timestamp_seconds(F.min("sec")).alias("session_start"),
                 F.timestamp_seconds(F.max("sec")).alias("session_end"),
@@ -300,3 +309,37 @@ def login_sessions(silver: DataFrame, idle_seconds: int = 1800) -> DataFrame:
                 F.count_if(_is("ERROR_INF", WRONG_PASSWORD_LABEL)).alias("wrong_passwords"))
             .select("UID", "session", "session_start", "session_end", "logins", "devices", "addresses",
                     "wrong_passwords"))
+
+
+def session_risk_flags(logins: DataFrame, idle_seconds: int = 1800, t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The daily risk counts and flag for each login session, so attacks across midnight stay whole.
+
+    A session ends after ``idle_seconds`` without a login of the account. Rows
+    without an account count as one account.
+    """
+    c = F.col
+    account = F.coalesce(F.concat(F.lit("="), c("UID")), F.lit(""))  # joins need a value
+    rows = logins.withColumn("sec", _seconds("DT_EVENT")).withColumn("account", account)
+    numbered = numbered_sessions(rows, "account", idle_seconds)
+    spans = numbered.groupBy("account", "session").agg(F.timestamp_seconds(F.min("sec")).alias("session_start"),
+                                                       F.timestamp_seconds(F.max("sec")).alias("session_end"))
+    counts = user_day_features(rows.join(numbered, ["account", "sec"]), ("account", "session", "UID"))
+    return (counts.withColumn("RISK_FLAG", risk_flag(gold_rules(t))).join(spans, ["account", "session"])
+            .select("UID", "session_start", "session_end", *GOLD_COUNT_COLUMNS))
+
+
+def new_device_success_rate(silver: DataFrame) -> DataFrame:
+    """Per day, how often logins from devices new to the account succeed, and how often known ones do.
+
+    A device is new to an account for the whole first day on which the account uses it.
+    """
+    c = F.col
+    per_day = (silver.where(c("UID").isNotNull() & c("IMEI").isNotNull()).groupBy("UID", "IMEI", "DAT_REF")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(_is("ERROR_INF", SUCCESS_LABEL)).alias("ok")))
+    new = c("DAT_REF") == F.min("DAT_REF").over(Window.partitionBy("UID", "IMEI"))  # one row per day
+    sums = per_day.withColumn("new", new).groupBy("DAT_REF").agg(*[
+        F.coalesce(F.sum(F.when(which, c(v))), F.lit(0)).alias(f"{kind}_{name}")
+        for kind, which in (("new", c("new")), ("known", ~c("new"))) for v, name in (("n", "logins"), ("ok", "successes"))])
+    rate = lambda kind: F.try_divide(c(f"{kind}_successes"), c(f"{kind}_logins")).alias(f"{kind}_success_rate")
+    return sums.select("DAT_REF", "new_logins", "new_successes", rate("new"),
+                       "known_logins", "known_successes", rate("known"))

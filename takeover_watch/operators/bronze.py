@@ -9,7 +9,6 @@ The raw payload is never kept: it holds passwords.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -20,6 +19,7 @@ from takeover_watch.functions.identifiers import pseudonymize
 from takeover_watch.schemas import EVENT_FIELDS, EVENT_SCHEMA, PSEUDONYMIZED_FIELDS
 
 EVENTS_ARRAY = T.ArrayType(EVENT_SCHEMA)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_payload(payload: Column) -> Column:
@@ -33,9 +33,12 @@ def parse_events(text: Column) -> Column:
     NULL, invalid or truncated JSON, ``null`` and arrays holding a number,
     string or boolean give NULL (no events); ``[]`` gives an empty array;
     ``{}`` and ``[null]`` give one event with every field NULL. Keys match
-    exactly; numbers and booleans become text as Spark renders them.
+    exactly; numbers and booleans become text as Spark renders them. Text in
+    single quotes, a bare ``NaN`` and anything after the value are invalid.
     """
-    return F.from_json(text, EVENTS_ARRAY)
+    # Spark stops reading after the first value; inside an object, what follows it would spoil the rest.
+    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "end int", STRICT_JSON)["end"] == 1
+    return F.when(alone, F.from_json(text, EVENTS_ARRAY, STRICT_JSON))
 
 
 def raw_events(messages: DataFrame, payload_col: str = "body",
@@ -46,7 +49,7 @@ def raw_events(messages: DataFrame, payload_col: str = "body",
     return exploded.select(*keep, *[F.col("event")[f].alias(f) for f in EVENT_FIELDS])
 
 
-def to_bronze(events: DataFrame, secret: str, keep: Sequence[str] = ()) -> DataFrame:
+def to_bronze(events: DataFrame, secret: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Pseudonymize the four identifiers and add ``dat_ref``, the UTC day of the event."""
     cols = [
         pseudonymize(F.col(f), secret).alias(f) if f in PSEUDONYMIZED_FIELDS else F.col(f)
@@ -56,24 +59,12 @@ def to_bronze(events: DataFrame, secret: str, keep: Sequence[str] = ()) -> DataF
     return events.select(*keep, *cols, day)
 
 
-REDACTION_KEY = "spark.sql.redaction.string.regex"
-
-
-def hide_in_plans(spark: SparkSession, secret: str) -> None:
-    """Add ``secret`` to the session's redaction pattern, so plan text and logs show it redacted.
-
-    The secret travels inside the plan as a literal of the hashing expression.
-    """
-    pattern = re.escape(secret)
-    current = spark.conf.get(REDACTION_KEY, None)
-    if not current:
-        spark.conf.set(REDACTION_KEY, pattern)
-    elif pattern not in current.split("|"):
-        spark.conf.set(REDACTION_KEY, f"{current}|{pattern}")
+def secret_column(spark: SparkSession, secret: str) -> Column:
+    """The secret as the only value of a one-row table, which plans refer to without showing it."""
+    return spark.createDataFrame([(secret,)], "secret string").scalar()
 
 
 def bronze_from_messages(messages: DataFrame, secret: str, payload_col: str = "body",
                          keep: Sequence[str] = ()) -> DataFrame:
     """The whole bronze step for batch or streaming messages."""
-    hide_in_plans(messages.sparkSession, secret)
-    return to_bronze(raw_events(messages, payload_col, keep), secret, keep)
+    return to_bronze(raw_events(messages, payload_col, keep), secret_column(messages.sparkSession, secret), keep)

@@ -33,7 +33,7 @@ def transaction_device(df_transaction: Column, imei: Column) -> Column:
 def user_day_features(silver: DataFrame, keys: tuple[str, ...] = GROUP_KEYS) -> DataFrame:
     """The eight gold counts per group, as 32-bit integers; NULL keys form their own group."""
     c = F.col
-    return (silver.select(*FEATURE_INPUTS)
+    return (silver.select(*dict.fromkeys((*keys, *FEATURE_INPUTS)))
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("int").alias("ATTEMPT_ACCESS"),
                  F.count_if(is_success(c("ERROR_INF"))).cast("int").alias("SUCCESS_ACCESS"),

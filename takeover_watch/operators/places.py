@@ -87,7 +87,7 @@ def _plane_distance(lat1, lon1, lat2, lon2):
     return F.pow(lat1 - lat2, 2) + F.pow(lon1 - lon2, 2)
 
 
-def location_clusters(silver: DataFrame, cities: DataFrame, max_iterations: int = 100,
+def location_clusters(silver: DataFrame, cities: DataFrame,
                       tolerance: float = 1e-12) -> DataFrame:
     """k-means on login coordinates (plane degrees), started from the k city centres.
 
@@ -121,7 +121,7 @@ def location_clusters(silver: DataFrame, cities: DataFrame, max_iterations: int
         return moved
 
     try:
-        for _ in range(max_iterations):
+        while True:  # the squared error falls with every pass, so centres come to rest
             moved = means(centres)
             shift = max(abs(a - x) + abs(b - y) for (a, b), (x, y) in zip(moved, centres))
             centres = moved

@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from takeover_watch.workspace import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
 
-
-def account_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def account_components(edges: DataFrame) -> DataFrame:
     """(UID, label) for every account of the account-link graph given as distinct (UID, IMEI) edges.
 
     ``IMEI`` holds the link value (a device, or any other shared value); the
@@ -27,7 +25,7 @@ def account_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     """
     c = F.col
     labels = edges.select("UID").distinct().withColumn("label", c("UID")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         device_label = (edges.join(labels, "UID")
                         .groupBy("IMEI").agg(F.min("label").alias("dlabel")))
         via_devices = (edges.join(device_label, "IMEI")
@@ -44,19 +42,22 @@ def account_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
                    .where(c("n.label") != c("o.label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"account rings did not converge in {max_rounds} rounds")
-    return labels
+            return labels
+
+
+def shared_links(edges: DataFrame) -> DataFrame:
+    """The edges whose link value belongs to two or more accounts; the others connect nobody."""
+    shared = edges.groupBy("IMEI").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return edges.join(shared, "IMEI", "left_semi").select("UID", "IMEI").checkpoint()
 
 
-def device_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def device_account_components(silver: DataFrame) -> DataFrame:
     """One row per account in a ring of 2+ accounts: its ring's smallest account, size and devices."""
     c = F.col
     ensure_checkpoint_dir(silver.sparkSession)
     edges = (silver.where(c("UID").isNotNull() & c("IMEI").isNotNull())
              .select("UID", "IMEI").distinct().checkpoint())
-    labels = account_components(edges, max_rounds)
+    labels = account_components(shared_links(edges))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
     devices = (edges.join(labels, "UID").groupBy("label")
                .agg(F.count_distinct("IMEI").alias("devices")))
@@ -67,7 +68,7 @@ def device_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -
                     c("devices").cast("long").alias("devices")))
 
 
-def address_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def address_account_components(silver: DataFrame) -> DataFrame:
     """Rings of accounts linked through shared devices or shared client addresses.
 
     One row per account in a ring of 2+ accounts: the ring's smallest account,
@@ -82,7 +83,7 @@ def address_account_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS)
              .unionByName(rows.where(c("IP").isNotNull())
                           .select("UID", F.concat(F.lit("a:"), c("IP")).alias("IMEI")))
              .distinct().checkpoint())
-    labels = account_components(edges, max_rounds)
+    labels = account_components(shared_links(edges))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
     links = (edges.join(labels, "UID").groupBy("label")
              .agg(F.count_distinct(F.when(c("IMEI").startswith("d:"), c("IMEI"))).alias("devices"),

@@ -43,9 +43,9 @@ def message_throughput(metrics: DataFrame, bucket_seconds: int = 300,
                        time_range: tuple[dt.datetime, dt.datetime] = DEFAULT_RANGE,
                        entity: str | None = None) -> DataFrame:
     """Totals of requests, messages in and messages out per aligned time bucket."""
-    start, end = (_epoch_micros(t) for t in time_range)
-    us = F.unix_micros(F.col("sample_at"))
-    rows = metrics.where(F.col("metric").isin(*THROUGHPUT_METRICS) & (us >= start) & (us < end))
+    start, end = (F.timestamp_micros(F.lit(_epoch_micros(t))) for t in time_range)
+    at = F.col("sample_at")  # compared as it is stored, so the range reaches the scan
+    rows = metrics.where(F.col("metric").isin(*THROUGHPUT_METRICS) & (at >= start) & (at < end))
     if entity is not None:
         rows = rows.where(F.col("entity") == F.lit(entity))
     return (rows.distinct()

@@ -31,8 +31,8 @@ def upsert_rows(spark: SparkSession, table: str, updates: DataFrame, key: str =
     ensure_checkpoint_dir(spark)
     cols = spark.table(table).columns
     fresh = updates.select(*cols).checkpoint()
-    days = fresh.select(day_column).distinct()
-    current = read_layer(spark, table).join(days, day_column, "left_semi")
+    days = [r[0] for r in fresh.select(day_column).distinct().collect()]
+    current = read_layer(spark, table).where(F.col(day_column).isin(days))  # reads these partitions only
     kept = current.alias("o").join(
         fresh.alias("u"),
         (F.col(f"o.{day_column}") == F.col(f"u.{day_column}")) & F.col(f"o.{key}").eqNullSafe(F.col(f"u.{key}")),

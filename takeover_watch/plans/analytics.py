@@ -55,6 +55,16 @@ def login_sessions(spark: SparkSession, base: str) -> DataFrame:
     return B.login_sessions(_silver(spark, base))
 
 
+def session_risk_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Risk flags per login session over the daily and the overnight logins."""
+    return B.session_risk_flags(_silver(spark, base).unionByName(read_table(spark, base, "login_access_overnight")))
+
+
+def new_device_success_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Whether logins from unfamiliar devices succeed more or less often than others, per day."""
+    return B.new_device_success_rate(_silver(spark, base))
+
+
 def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
     return B.impossible_travel(_silver(spark, base))
 
@@ -401,3 +411,28 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     A.quarantine_bad_messages(read_table(spark, base, "login_messages")).write.parquet(folder)
     restrict_to_owner(spark, folder)
     return spark.read.parquet(folder)
+
+SESSION_RISK_FLAGS_SQL = """
+WITH r AS (SELECT *, epoch(DT_EVENT) AS s FROM (SELECT * FROM login_access_silver
+                                                UNION ALL BY NAME SELECT * FROM login_access_overnight)),
+st AS (SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY UID ORDER BY s) <= 1800 THEN 0 ELSE 1 END AS start FROM r),
+num AS (SELECT *, sum(start) OVER (PARTITION BY UID ORDER BY s, start DESC ROWS UNBOUNDED PRECEDING) AS session FROM st),
+f AS (SELECT UID, to_timestamp(min(s)) AS session_start, to_timestamp(max(s)) AS session_end,
+             count(*) AS a, count(*) FILTER (WHERE ERROR_INF = 'Oper. com Sucesso') AS ok,
+             count(DISTINCT IMEI) AS d, count(DISTINCT NETWORK) AS n, count(DISTINCT PASSWORD) AS p,
+             count(DISTINCT IMEI) FILTER (WHERE TRANSACTION) AS t, count(DISTINCT APP_VERSION) AS v,
+             count(DISTINCT (LATITUDE, LONGITUDE)) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS l
+      FROM num GROUP BY UID, session)
+SELECT UID, session_start, session_end, a, ok, d, n, p, t, v, l,
+       CASE WHEN a > 50 OR t > 4 OR p > 4 OR l > 100 THEN 1 ELSE 0 END AS RISK_FLAG
+FROM f
+"""
+
+NEW_DEVICE_SUCCESS_RATE_SQL = """
+WITH r AS (SELECT DAT_REF, DAT_REF = min(DAT_REF) OVER (PARTITION BY UID, IMEI) AS new,
+                  coalesce(ERROR_INF = 'Oper. com Sucesso', false) AS ok
+           FROM login_access_silver WHERE UID IS NOT NULL AND IMEI IS NOT NULL),
+n AS (SELECT DAT_REF, count(*) FILTER (WHERE new) AS a, count(*) FILTER (WHERE new AND ok) AS b,
+             count(*) FILTER (WHERE NOT new) AS c, count(*) FILTER (WHERE NOT new AND ok) AS d FROM r GROUP BY DAT_REF)
+SELECT DAT_REF, a, b, b / nullif(a, 0), c, d, d / nullif(c, 0) FROM n
+"""

@@ -7,7 +7,7 @@ exactly what was stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from takeover_watch.config import DEFAULT_DAY, DEFAULT_THRESHOLDS, EXAMPLE_SECRET, RiskThresholds
 from takeover_watch.operators.bronze import bronze_from_messages
@@ -107,16 +107,21 @@ def gold_user_risk_all_days(spark: SparkSession, base: str,
 
 
 def daily_risk_run(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
-                   thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The daily batch: one bronze day to silver to gold, both layers written, gold returned."""
-    names = L.unique_layers(new_run_folder(spark, "daily-run"))
+                   thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+                   names: L.LayerNames | None = None) -> DataFrame:
+    """The daily batch: one bronze day to silver to gold, both layers written, the day's gold returned.
+
+    With ``names`` the day is replaced in those lasting layers and other days stay;
+    without it the run gets layers of its own.
+    """
+    names = names or L.unique_layers(new_run_folder(spark, "daily-run"))
     L.create_silver(spark, names)
     L.create_gold(spark, names)
     bronze = read_table(spark, base, "login_access_bronze")
     L.replace_day(spark, names.silver, clean_day(bronze, day), day)
     silver = L.read_layer(spark, names.silver)
     L.replace_day(spark, names.gold, gold_for_day(silver, day, thresholds), day)
-    return L.read_layer(spark, names.gold).select(*GOLD_COLUMNS)
+    return L.read_layer(spark, names.gold).where(F.col("DAT_REF") == day).select(*GOLD_COLUMNS)
 
 
 def messages_to_gold(spark: SparkSession, base: str, secret: str = EXAMPLE_SECRET,

@@ -80,8 +80,10 @@ def publish_login_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def synthetic_logins(spark: SparkSession, base: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
     """``n`` synthetic login events drawn from the stored phone and city lookups."""
-    phones = collect_bounded(read_table(spark, base, "phone_models").select("brand", "os_version"),
+    phones = collect_bounded(read_table(spark, base, "phone_models").select("brand", "os_version")
+                             .orderBy("brand", "os_version"),
                              "phone lookup")
-    cities = collect_bounded(read_table(spark, base, "city_clusters").select("lat", "lon", "std_dev"),
+    cities = collect_bounded(read_table(spark, base, "city_clusters").select("lat", "lon", "std_dev")
+                             .orderBy("lat", "lon", "std_dev"),
                              "city lookup")
     return generate_logins(spark, n, seed, [tuple(r) for r in phones], [tuple(r) for r in cities])

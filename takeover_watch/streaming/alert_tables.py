@@ -19,10 +19,9 @@ to that second break a rule. Each micro-batch (``foreachBatch``):
 Everything a batch writes goes to folders named after its batch id and is
 overwritten on a retry, and a batch reads only the state of earlier batches,
 so a retried or restarted batch produces the same result and no alert is
-written twice. The watermark is the latest day seen by earlier batches minus
-three days: rows of older days are dropped as too late, and state of older
-days is never read again (state files are sorted by day, so such reads skip
-their row groups).
+written twice. State is read for the days of the batch only (state files are
+sorted by day, so other row groups are skipped); no row is ever too late, and
+old state stays until the retention job removes it.
 """
 
 from __future__ import annotations
@@ -45,42 +44,33 @@ PENDING_SCHEMA = T.StructType([
 ALERTED_SCHEMA = T.StructType([
     T.StructField("UID", T.StringType()), T.StructField("DAT_REF", T.StringType()),
     T.StructField("batch", T.LongType())])
-DAYS_SCHEMA = T.StructType([T.StructField("DAT_REF", T.StringType()), T.StructField("batch", T.LongType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("UID", T.StringType()), T.StructField("DAT_REF", T.StringType()),
     T.StructField("alert_at", T.TimestampType()), T.StructField("attempts_at_alert", T.IntegerType()),
     T.StructField("rules", T.ArrayType(T.StringType())), T.StructField("batch", T.LongType())])
 
 
-def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int,
-             first_day: str | None) -> DataFrame:
-    """State written by batches before ``batch_id``, for days from ``first_day`` on."""
-    df = spark.read.schema(schema).parquet(path).where(F.col("batch") < F.lit(batch_id))
-    return df if first_day is None else df.where(F.col("DAT_REF") >= F.lit(first_day))
+def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, days: list[str]) -> DataFrame:
+    """State of the given days written by batches before ``batch_id``."""
+    return (spark.read.schema(schema).parquet(path)
+            .where((F.col("batch") < F.lit(batch_id)) & F.col("DAT_REF").isin(days)))
 
 
-def alert_batch(state: str, alerts_path: str, grace_days: int = 3,
+def alert_batch(state: str, alerts_path: str,
                 t: RiskThresholds = DEFAULT_THRESHOLDS) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function; ``state`` holds the alerted keys, pending rows and days seen."""
-    alerted_path, pending_path, days_path = f"{state}/alerted", f"{state}/pending", f"{state}/days"
+    """The ``foreachBatch`` function; ``state`` holds the alerted keys and pending rows."""
+    alerted_path, pending_path = f"{state}/alerted", f"{state}/pending"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         c = F.col
-        # Watermark: the latest day seen by earlier batches, minus the grace period.
-        latest = _earlier(spark, days_path, DAYS_SCHEMA, batch_id, None).agg(F.max("DAT_REF")).first()[0]
-        first_day = None
-        if latest is not None:
-            first_day = spark.range(1).select(
-                F.date_sub(F.to_date(F.lit(latest)), grace_days).cast("string")).first()[0]
+        days = [r["DAT_REF"] for r in batch.select("DAT_REF").distinct().collect()]  # one entry per day, not per row
         rows = alert_inputs(batch)
-        if first_day is not None:
-            rows = rows.where(c("DAT_REF") >= F.lit(first_day))  # too late: the day is closed
-        done = _earlier(spark, alerted_path, ALERTED_SCHEMA, batch_id, first_day).select(*KEY)
+        done = _earlier(spark, alerted_path, ALERTED_SCHEMA, batch_id, days).select(*KEY)
         fresh = rows.join(done, list(KEY), "left_anti").persist()
         try:
             touched = fresh.select(*KEY).distinct()
-            pending = (_earlier(spark, pending_path, PENDING_SCHEMA, batch_id, first_day).drop("batch")
+            pending = (_earlier(spark, pending_path, PENDING_SCHEMA, batch_id, days).drop("batch")
                        .join(touched, list(KEY), "left_semi").join(done, list(KEY), "left_anti"))
             alerts = first_alerts(pending.unionByName(fresh), t)
             alerts.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
@@ -91,8 +81,6 @@ def alert_batch(state: str, alerts_path: str, grace_days: int = 3,
             # Rows of days that did not alert stay pending (at most 50 per day).
             (fresh.join(written.select(*KEY), list(KEY), "left_anti").sortWithinPartitions("DAT_REF")
              .write.mode("overwrite").parquet(f"{pending_path}/batch={batch_id}"))
-            (batch.agg(F.max("DAT_REF").alias("DAT_REF"))
-             .write.mode("overwrite").parquet(f"{days_path}/batch={batch_id}"))
         finally:
             fresh.unpersist()
 
@@ -109,7 +97,7 @@ def prepare_state(spark: SparkSession, state: str, alerts_path: str) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for path, schema in ((f"{state}/alerted", ALERTED_SCHEMA), (f"{state}/pending", PENDING_SCHEMA),
-                         (f"{state}/days", DAYS_SCHEMA), (alerts_path, ALERT_SCHEMA)):
+                         (alerts_path, ALERT_SCHEMA)):
         p = jvm.org.apache.hadoop.fs.Path(path)
         if not p.getFileSystem(conf).exists(p):
             spark.createDataFrame([], _data(schema)).write.parquet(f"{path}/batch=-1")

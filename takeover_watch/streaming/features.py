@@ -19,15 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, SUCCESS_LABEL, RiskThresholds
 from takeover_watch.functions.epoch import floor_div
 from takeover_watch.operators.gold import risk_flag, rule_columns
-from takeover_watch.plans.layers import read_layer, replace_days
+from takeover_watch.operators.upkeep import upsert_rows
 from takeover_watch.schemas import GOLD_COLUMNS
-from takeover_watch.workspace import ensure_checkpoint_dir
 
 
 def _with_day_start(silver: DataFrame) -> DataFrame:
@@ -64,14 +63,15 @@ def row_facts(silver: DataFrame) -> DataFrame:
                          F.lit(None).cast("string").alias("value"))
 
 
-def streaming_user_day_features(silver: DataFrame, watermark: str = "3 days",
+def streaming_user_day_features(silver: DataFrame, watermark: str = "4 days",
                                 t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Update-mode gold rows of a silver stream (each emitted row is the group's current value).
 
     Row counts flow straight into the aggregation; values for distinct counts
     pass a watermarked deduplication first. Both states are keyed by the
     day, so they are dropped once the watermark passes it, and neither holds
-    one entry per row.
+    one entry per row. The watermark counts from the start of a row's day: four
+    days of delay let events be three whole days late.
     """
     c = F.col
     dated = _with_day_start(silver).withWatermark("day_ts", watermark)
@@ -89,26 +89,15 @@ def streaming_user_day_features(silver: DataFrame, watermark: str = "3 days",
     return counts.withColumn("RISK_FLAG", risk_flag(rules)).select(*GOLD_COLUMNS)
 
 
-def upsert_by_user_day(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
+def upsert_by_user_day(table: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function replacing the batch's (UID, DAT_REF) rows in a day-partitioned table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        ensure_checkpoint_dir(session)
-        updates = batch.select(*GOLD_COLUMNS).checkpoint()
-        days = updates.select("DAT_REF").distinct()
-        current = read_layer(session, table).join(days, "DAT_REF", "left_semi")
-        kept = current.alias("o").join(
-            updates.alias("u"),
-            (F.col("o.DAT_REF") == F.col("u.DAT_REF")) & F.col("o.UID").eqNullSafe(F.col("u.UID")),
-            "left_anti")
-        merged = kept.select(*GOLD_COLUMNS).unionByName(updates).checkpoint()
-        replace_days(session, table, merged)
+        upsert_rows(batch.sparkSession, table, batch)
 
     return upsert
 
 
 def features_writer(silver: DataFrame, gold_table: str, checkpoint: str) -> DataStreamWriter:
-    spark = silver.sparkSession
     return (streaming_user_day_features(silver).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_by_user_day(spark, gold_table)))
+            .foreachBatch(upsert_by_user_day(gold_table)))

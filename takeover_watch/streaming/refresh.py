@@ -39,11 +39,10 @@ def refresh_days(spark: SparkSession, names: L.LayerNames, bronze: DataFrame, da
     ensure_checkpoint_dir(spark)
     L.create_silver(spark, names)
     L.create_gold(spark, names)
-    wanted = days.select(F.col("dat_ref")).distinct()
-    silver_rows = clean_events(bronze.join(wanted, "dat_ref", "left_semi")).checkpoint()
+    wanted = [r["dat_ref"] for r in days.select("dat_ref").distinct().collect()]  # so that only their partitions are read
+    silver_rows = clean_events(bronze.where(F.col("dat_ref").isin(wanted))).checkpoint()
     L.replace_days(spark, names.silver, silver_rows)
-    gold_days = wanted.select(F.col("dat_ref").alias("DAT_REF"))
-    silver = L.read_layer(spark, names.silver).join(gold_days, "DAT_REF", "left_semi")
+    silver = L.read_layer(spark, names.silver).where(F.col("DAT_REF").isin(wanted))
     L.replace_days(spark, names.gold, gold_from_silver(silver, t).checkpoint())
 
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("login_messages", "login_access_bronze", "login_access_silver", "broker_metrics",
+TABLES = ("login_messages", "login_access_bronze", "login_access_silver", "login_access_overnight", "broker_metrics",
           "takeover_cases", "phone_models", "city_clusters")
 
 

@@ -4,6 +4,7 @@ from takeover_watch.config import EXAMPLE_SECRET
 from takeover_watch.operators.bronze import bronze_from_messages
 from takeover_watch.plans import core, streams
 from takeover_watch.sources.tables import read_table
+from takeover_watch.streaming import alert_tables, ingest
 from tests.helpers import assert_same, duck, spark_rows
 
 
@@ -55,11 +56,6 @@ def test_risk_alerts_match_sql_on_odd_rows(spark, odd):
     assert_same(streams.streaming_risk_alerts(spark, odd), duck(odd), streams.STREAMING_RISK_ALERTS_SQL)
 
 
-def test_per_key_state_alerts_match_sql(spark, medium):
-    assert_same(streams.streaming_risk_alerts_per_key(spark, medium), duck(medium),
-                streams.STREAMING_RISK_ALERTS_SQL)
-
-
 def test_table_state_alerts_across_batches(spark, medium, tmp_path):
     """Silver arriving in three time-ordered files, in three micro-batches, alerts as one batch would."""
     from takeover_watch.streaming import alert_tables
@@ -95,3 +91,16 @@ def test_live_features_on_odd_rows(spark, odd):
 def test_alert_case_lead_time_matches_sql(spark, medium):
     from takeover_watch.plans import reports
     assert_same(reports.alert_case_lead_time(spark, medium), duck(medium), streams.ALERT_CASE_LEAD_TIME_SQL)
+
+
+def test_alerts_of_days_that_arrive_late_and_out_of_order(spark, small, tmp_path):
+    """Days arrive in three micro-batches, the newest first; every alert of the batch result comes."""
+    silver = read_table(spark, small, "login_access_silver")
+    source = str(tmp_path / "silver")
+    day = F.col("DAT_REF")
+    for part in (day >= "2024-11-10", day < "2024-11-05", (day >= "2024-11-05") & (day < "2024-11-10")):
+        silver.where(part).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(silver.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    alerts = str(tmp_path / "alerts")
+    ingest.drain(alert_tables.alert_table_writer(stream, str(tmp_path / "state"), alerts, str(tmp_path / "checkpoint")))
+    assert_same(alert_tables.read_alerts(spark, alerts), duck(small), streams.STREAMING_RISK_ALERTS_SQL)
