@@ -30,6 +30,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STATES = len(ALPHABET) + 1
 #: Natural logarithm of how many times likelier the random chain must be.
 EVIDENCE = 16.0
+#: Sightings after which a character's own successors count as much as the general ones.
+PRIOR = 500.0
 
 
 def _state(char: Column) -> Column:
@@ -50,24 +52,27 @@ def known_forms(docs: DataFrame) -> DataFrame:
 def character_evidence(found: DataFrame) -> list[float]:
     """Log-ratio of the two chains for each pair of characters, learned from all labelled strings.
 
-    At most 2 x 68 x 68 counts come back, whatever the size of the corpus. Every
-    pair starts with half a sighting, so an empty corpus gives no evidence at all.
+    At most 2 x 68 x 68 counts come back, whatever the size of the corpus. After a
+    character seen only a few times a chain goes by how common the next one is in
+    general, so the odd unknown secret among the names does not teach it secrets.
+    An empty corpus gives no evidence at all.
     """
     chars = F.split("s.value", "")
-    pairs = F.transform(chars, lambda c, i: _state(F.when(i == 0, "").otherwise(F.get(chars, i - 1))) * STATES
-                        + _state(c))
+    pairs = F.zip_with(F.concat(F.array(F.lit("")), chars), chars, lambda a, b: _state(a) * STATES + _state(b))
     counts = (found.select(F.explode("long").alias("s"))
               .select(F.col("s.secret").alias("secret"), F.explode(pairs).alias("pair"))
+              .where("pair IS NOT NULL")  # after the last character
               .groupBy("secret", "pair").agg(F.count(F.lit(1)).alias("n")))
-    seen = {True: [0.5] * STATES ** 2, False: [0.5] * STATES ** 2}
+    seen = {True: [0.0] * STATES ** 2, False: [0.0] * STATES ** 2}
     for row in counts.collect():
-        seen[row["secret"]][row["pair"]] += row["n"]
-    ratio = []
-    for a in range(STATES):
-        chain = {k: v[a * STATES:(a + 1) * STATES] for k, v in seen.items()}
-        total = {k: sum(v) for k, v in chain.items()}
-        ratio += [log(x / total[True]) - log(y / total[False]) for x, y in zip(chain[True], chain[False])]
-    return ratio
+        seen[row["secret"]][row["pair"]] = row["n"]
+    chains = {}
+    for label, n in seen.items():
+        after = [sum(n[b::STATES]) + 0.5 for b in range(STATES)]
+        share = [x / sum(after) for x in after]
+        chains[label] = [log((n[a * STATES + b] + PRIOR * share[b]) / (sum(n[a * STATES:(a + 1) * STATES]) + PRIOR))
+                         for a in range(STATES) for b in range(STATES)]
+    return [x - y for x, y in zip(chains[True], chains[False])]
 
 
 def _evidence(value: Column, ratio: list[float]) -> Column:
