@@ -94,6 +94,9 @@ def secrets(docs: DataFrame, evidence: float = EVIDENCE) -> DataFrame:
     """
     found = stored(known_forms(docs), "known-secrets")
     ratio = character_evidence(found)
+    # Secrets found among the names must not count as names: learn once more without them.
+    names = F.filter("long", lambda s: s["secret"] | (_evidence(s["value"], ratio) < evidence))
+    ratio = character_evidence(found.withColumn("long", names))
     extra = F.filter("long", lambda s: ~s["secret"] & (_evidence(s["value"], ratio) >= evidence))
     places = lambda spans: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
