@@ -8,12 +8,12 @@ EARTH_RADIUS_KM = 6371.0
 # Kilometres per degree of arc on that sphere.
 KM_PER_DEGREE = 111.195
 
-# Decimal number text, surrounding white space allowed; group 1 is the number.
-DECIMAL_TEXT = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
+# Number text, surrounding white space and an exponent allowed; group 1 is the number.
+DECIMAL_TEXT = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
 
 def parse_coordinate(text: Column, limit: float) -> Column:
-    """Double value of decimal text within [-limit, limit], else NULL."""
+    """Double value of number text within [-limit, limit], else NULL."""
     number = F.regexp_extract(text, DECIMAL_TEXT, 1)
     value = F.when(text.rlike(DECIMAL_TEXT), number.try_cast("double"))
     return F.when(F.abs(value) <= limit, value)

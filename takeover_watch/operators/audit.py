@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from takeover_watch.functions.epoch import PLAIN_DECIMAL, epoch_millis, event_day, utc_day, utc_hour_start
+from takeover_watch.functions.epoch import PLAIN_DECIMAL, epoch_millis, event_day, floor_div, utc_day, utc_hour_start
 from takeover_watch.operators.bronze import decode_payload, parse_events
 from takeover_watch.operators.quantiles import nearest_rank_percentiles
+from takeover_watch.operators.sequences import previous_in_order
 from takeover_watch.schemas import BRONZE_COLUMNS, EVENT_FIELDS
 from takeover_watch.workspace import ensure_checkpoint_dir
 
@@ -217,3 +218,20 @@ def data_quality_profile(bronze: DataFrame) -> DataFrame:
         weighted(blank).alias("blanks"), weighted(padded).alias("padded"),
         weighted(invalid).alias("invalid"), F.count(v).cast("long").alias("distinct_values"))
     return out.select("column_name", "rows", "nulls", "blanks", "padded", "invalid", "distinct_values")
+
+
+def lost_message_ranges(messages: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Gaps between the stored offsets of each broker partition, with the arrival times around them.
+
+    Offsets are paired with their predecessor inside chunks of the offset range, so
+    a busy partition spreads over many tasks. Replayed messages count once.
+    """
+    c = F.col
+    offsets = messages.groupBy("topic", "partition_id", "msg_offset").agg(F.min("enqueued_at").alias("enqueued_at"))
+    paired = previous_in_order(offsets, ["topic", "partition_id"], "msg_offset", ["enqueued_at"],
+                               floor_div(c("msg_offset"), chunk))
+    missing = c("msg_offset") - c("prev_msg_offset") - 1
+    return paired.where(missing > 0).select(
+        "topic", "partition_id", (c("prev_msg_offset") + 1).alias("first_missing"),
+        (c("msg_offset") - 1).alias("last_missing"), missing.alias("missing"),
+        c("prev_enqueued_at").alias("stored_before"), c("enqueued_at").alias("stored_after"))

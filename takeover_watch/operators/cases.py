@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, RULE_NAMES, RiskThresholds
 from takeover_watch.operators.features import account_day_features, feature_rules, with_flag
@@ -110,16 +110,35 @@ def device_reuse_after_takeover(silver: DataFrame, cases: DataFrame) -> DataFram
     For each confirmed (uid, day) and each device in that day's silver rows:
     the other accounts that used the device on a later day, the first such day
     and those logins. Devices with no later use by another account are left out.
+
+    Every device gets one list with a summary per day, so a victim meets one row
+    per device however many accounts and logins share it. An account counts on the
+    last day it used the device; the victim's own share is taken off.
     """
     c = F.col
     confirmed = (latest_case_versions(cases).where(c("confirmed") == 1)
                  .select(c("uid").alias("UID"), c("dat_ref").alias("DAT_REF")).distinct())
-    rows = silver.where(c("UID").isNotNull() & c("IMEI").isNotNull()).select("UID", "DAT_REF", "IMEI")
-    taken = (rows.join(confirmed, ["UID", "DAT_REF"], "left_semi").distinct()
-             .select(c("UID").alias("victim"), c("DAT_REF").alias("takeover_day"), "IMEI"))
-    later = (rows.join(taken, "IMEI")
-             .where((c("UID") != c("victim")) & (c("DAT_REF") > c("takeover_day"))))
-    return later.groupBy("victim", "takeover_day", "IMEI").agg(
-        F.count_distinct("UID").alias("other_accounts"),
-        F.min("DAT_REF").alias("first_reuse_day"),
-        F.count(F.lit(1)).alias("reuse_logins"))
+    used = (silver.where(c("UID").isNotNull() & c("IMEI").isNotNull())
+            .groupBy("IMEI", "UID", "DAT_REF").agg(F.count(F.lit(1)).alias("n")))
+    own = used.groupBy("IMEI", "UID").agg(F.max("DAT_REF").alias("last"),
+                                          F.collect_list(F.struct("DAT_REF", "n")).alias("own"))
+    totals = used.groupBy("IMEI", "DAT_REF").agg(
+        F.sum("n").alias("n"), F.min("UID").alias("low"), F.max("UID").alias("high"))
+    ended = own.groupBy("IMEI", c("last").alias("DAT_REF")).agg(F.count(F.lit(1)).alias("ended"))
+    devices = (totals.join(ended, ["IMEI", "DAT_REF"], "left").groupBy("IMEI")
+               .agg(F.collect_list(F.struct("DAT_REF", "n", "low", "high", "ended")).alias("days")))
+    taken = used.join(confirmed, ["UID", "DAT_REF"], "left_semi").select("IMEI", "UID", c("DAT_REF").alias("day"))
+
+    def later(days: str) -> Column:
+        return F.filter(days, lambda d: d["DAT_REF"] > c("day"))
+
+    def total(days: Column, field: str) -> Column:
+        return F.aggregate(days, F.lit(0).cast("long"), lambda a, d: a + F.coalesce(d[field], F.lit(0)))
+
+    by_others = F.filter(later("days"), lambda d: (d["low"] != c("UID")) | (d["high"] != c("UID")))
+    return (taken.join(own, ["IMEI", "UID"]).join(devices, "IMEI").select(
+                c("UID").alias("victim"), c("day").alias("takeover_day"), "IMEI",
+                (total(later("days"), "ended") - (c("last") > c("day")).cast("long")).alias("other_accounts"),
+                F.array_min(F.transform(by_others, lambda d: d["DAT_REF"])).alias("first_reuse_day"),
+                (total(later("days"), "n") - total(later("own"), "n")).alias("reuse_logins"))
+            .where(c("other_accounts") > 0))

@@ -18,9 +18,10 @@ from takeover_watch.operators import places as PL
 from takeover_watch.operators import reports as R
 from takeover_watch.operators import rings as RG
 from takeover_watch.operators import scoring as S
+from takeover_watch.operators import signs as SG
 from takeover_watch.operators import telemetry as T
 from takeover_watch.sources.tables import read_table
-from takeover_watch.workspace import new_run_folder, restrict_to_owner
+from takeover_watch.workspace import new_run_folder, owner_only_folder
 
 
 def _silver(spark: SparkSession, base: str) -> DataFrame:
@@ -65,6 +66,21 @@ def new_device_success_rate(spark: SparkSession, base: str) -> DataFrame:
     return B.new_device_success_rate(_silver(spark, base))
 
 
+def takeover_warning_signs(spark: SparkSession, base: str) -> DataFrame:
+    """Every warning sign of a takeover as a count, per account and day."""
+    return SG.takeover_warning_signs(_silver(spark, base), read_table(spark, base, "city_clusters"))
+
+
+def device_transaction_state(spark: SparkSession, base: str) -> DataFrame:
+    """Which devices of an account may make transactions now, and since when."""
+    return SG.device_transaction_state(_silver(spark, base))
+
+
+def lost_message_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Broker offsets never stored: messages that expired before they were read."""
+    return A.lost_message_ranges(read_table(spark, base, "login_messages"))
+
+
 def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
     return B.impossible_travel(_silver(spark, base))
 
@@ -208,11 +224,11 @@ FROM x WHERE n >= 3
 """
 
 _LOCATED = r"""
-SELECT *, TRY_CAST(regexp_extract(LATITUDE, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$', 1) AS DOUBLE) AS lat,
-          TRY_CAST(regexp_extract(LONGITUDE, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$', 1) AS DOUBLE) AS lon
+SELECT *, TRY_CAST(regexp_extract(LATITUDE, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE) AS lat,
+          TRY_CAST(regexp_extract(LONGITUDE, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE) AS lon
 FROM login_access_silver
-WHERE regexp_full_match(LATITUDE, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
-  AND regexp_full_match(LONGITUDE, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+WHERE regexp_full_match(LATITUDE, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+  AND regexp_full_match(LONGITUDE, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
 """
 
 
@@ -407,11 +423,11 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     The folder lives outside the layer namespaces, so no layer job reads it;
     its bodies may hold passwords, hence the permissions.
     """
-    folder = f"{new_run_folder(spark, 'quarantine')}/messages"
+    folder = f"{owner_only_folder(spark, new_run_folder(spark, 'quarantine'))}/messages"
     A.quarantine_bad_messages(read_table(spark, base, "login_messages")).write.parquet(folder)
-    restrict_to_owner(spark, folder)
     return spark.read.parquet(folder)
 
+
 SESSION_RISK_FLAGS_SQL = """
 WITH r AS (SELECT *, epoch(DT_EVENT) AS s FROM (SELECT * FROM login_access_silver
                                                 UNION ALL BY NAME SELECT * FROM login_access_overnight)),
@@ -436,3 +452,43 @@ n AS (SELECT DAT_REF, count(*) FILTER (WHERE new) AS a, count(*) FILTER (WHERE n
              count(*) FILTER (WHERE NOT new) AS c, count(*) FILTER (WHERE NOT new AND ok) AS d FROM r GROUP BY DAT_REF)
 SELECT DAT_REF, a, b, b / nullif(a, 0), c, d, d / nullif(c, 0) FROM n
 """
+
+DEVICE_TRANSACTION_STATE_SQL = """
+WITH p AS (SELECT UID, IMEI, DT_EVENT AS t, bool_or(TRANSACTION) AS e FROM login_access_silver
+           WHERE UID IS NOT NULL AND IMEI IS NOT NULL AND TRANSACTION IS NOT NULL GROUP BY ALL),
+q AS (SELECT *, lag(e) OVER (PARTITION BY UID, IMEI ORDER BY t) AS before FROM p)
+SELECT UID, IMEI, arg_max(e, t), max(t) FILTER (WHERE before IS NULL OR before <> e), max(t),
+       count(*) FILTER (WHERE before <> e)
+FROM q GROUP BY UID, IMEI
+"""
+
+LOST_MESSAGE_RANGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition_id, msg_offset AS b, enqueued_at FROM login_messages),
+g AS (SELECT *, lag(b) OVER w AS a, lag(enqueued_at) OVER w AS stored_before FROM m
+      WINDOW w AS (PARTITION BY topic, partition_id ORDER BY b))
+SELECT topic, partition_id, a + 1, b - 1, b - a - 1, stored_before, enqueued_at FROM g WHERE b - a > 1
+"""
+
+TAKEOVER_WARNING_SIGNS_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM login_access_silver WHERE UID IS NOT NULL),
+days AS (SELECT UID, DAT_REF, count(DISTINCT OPERAT_SYSTEM) AS os, count(DISTINCT APP_VERSION) AS app FROM r GROUP BY ALL),
+used AS (SELECT UID, DAT_REF, IMEI, count(*) AS n FROM r WHERE IMEI IS NOT NULL GROUP BY ALL),
+past AS (SELECT d.UID, d.DAT_REF, u.IMEI, sum(u.n) AS n FROM days d JOIN used u ON u.UID = d.UID AND u.DAT_REF < d.DAT_REF
+         GROUP BY ALL),
+usual AS (SELECT UID, DAT_REF, list(IMEI) AS devices
+          FROM (SELECT *, rank() OVER (PARTITION BY UID, DAT_REF ORDER BY n DESC) AS k FROM past) WHERE k = 1 GROUP BY ALL),
+dev AS (SELECT d.UID, d.DAT_REF, count(u.IMEI) FILTER (WHERE p.IMEI IS NULL) AS fresh,
+               CASE WHEN any_value(s.devices) IS NOT NULL
+                    THEN coalesce(sum(u.n) FILTER (WHERE NOT list_contains(s.devices, u.IMEI)), 0) END AS unusual
+        FROM days d LEFT JOIN used u USING (UID, DAT_REF) LEFT JOIN past p USING (UID, DAT_REF, IMEI)
+        LEFT JOIN usual s ON s.UID = d.UID AND s.DAT_REF = d.DAT_REF GROUP BY ALL),
+l AS (SELECT * FROM (""" + _LOCATED.replace("FROM login_access_silver", "FROM r") + """) WHERE abs(lat) <= 90 AND abs(lon) <= 180),
+c AS (SELECT l.UID, l.DAT_REF, arg_min(c.city_name, (""" + _haversine("l.lat", "l.lon", "c.lat", "c.lon") + """, c.city_name)) AS city
+      FROM l CROSS JOIN city_clusters c GROUP BY l.rid, l.UID, l.DAT_REF),
+cities AS (SELECT UID, DAT_REF, count(DISTINCT city) AS n FROM c GROUP BY ALL),
+f AS (SELECT UID, DAT_REF, count(*) OVER (PARTITION BY UID ORDER BY epoch(DT_EVENT)
+             RANGE BETWEEN 600 PRECEDING AND CURRENT ROW) AS n FROM r WHERE ERROR_INF = 'Senha incorreta'),
+b AS (SELECT UID, DAT_REF, max(n) AS n FROM f GROUP BY ALL)
+SELECT d.UID, d.DAT_REF, dev.fresh, CAST(dev.unusual AS BIGINT), coalesce(cities.n, 0), d.os, d.app, coalesce(b.n, 0)
+FROM days d JOIN dev USING (UID, DAT_REF) LEFT JOIN cities USING (UID, DAT_REF) LEFT JOIN b USING (UID, DAT_REF)
+"""

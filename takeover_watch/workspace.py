@@ -41,18 +41,13 @@ def new_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def restrict_to_owner(spark: SparkSession, path: str) -> None:
-    """Make a folder this job wrote readable by its owner only (rwx------ on folders, rw------- on files)."""
-    jvm = spark.sparkContext._jvm
-    hadoop = jvm.org.apache.hadoop
-    root = hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folder_mode = hadoop.fs.permission.FsPermission.createImmutable(0o700)
-    file_mode = hadoop.fs.permission.FsPermission.createImmutable(0o600)
-    fs.setPermission(root, folder_mode)
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        fs.setPermission(files.next().getPath(), file_mode)
+def owner_only_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that only its owner can enter, so nothing written inside is ever open to others."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop.FileSystem.mkdirs(fs, folder, hadoop.permission.FsPermission.createImmutable(0o700))
+    return path
 
 
 def stored(table: DataFrame, job: str) -> DataFrame:
