@@ -1,6 +1,6 @@
-"""Table upkeep on day-partitioned layer tables: upsert, purge, compaction.
+"""Table upkeep on day-partitioned layer tables: upsert, purge, compaction, erasure of accounts.
 
-All three rewrite whole day partitions and nothing else, so a job's work and
+All rewrite whole day partitions and nothing else, so a job's work and
 its risk are limited to the days it touches. New rows are always materialised
 (checkpointed or staged) before a partition is overwritten, because a table
 cannot be overwritten from a plan that is still reading it.
@@ -13,11 +13,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from takeover_watch.plans.layers import data_files, read_layer, replace_days, table_detail, table_location
-from takeover_watch.workspace import ensure_checkpoint_dir, shared_root
+from takeover_watch.plans.layers import (
+    LayerNames, data_files, read_layer, replace_day, replace_days, table_detail, table_location,
+)
+from takeover_watch.workspace import ensure_checkpoint_dir, shared_root, stored
 
 # Target size of a compacted data file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Folder value of the partition whose day is NULL.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def upsert_rows(spark: SparkSession, table: str, updates: DataFrame, key: str = "UID",
@@ -87,23 +91,31 @@ def day_sizes(spark: SparkSession, table: str, day_column: str = "DAT_REF") -> D
 
 
 def compact_days(spark: SparkSession, table: str, day_column: str = "DAT_REF",
-                 target_file_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Rewrite every day partition into about ``size / target`` files, rows unchanged.
+                 target_file_bytes: int = TARGET_FILE_BYTES) -> str | None:
+    """Rewrite the days with more files than ``size / target`` into about that many, rows unchanged.
 
-    Steps: stage all days into a fresh folder, spreading each day over its
+    Steps: stage those days into a fresh folder, spreading each day over its
     target number of files by a hash of the row (deterministic, so a retried
     task writes the same files); check the staged row count per day against
     the table; overwrite the table's days from the staged copy; check again.
     The staged copy is removed only after the swap succeeded, so a failed run
-    leaves it in place for inspection or a retry. Returns the staging folder.
+    leaves it in place for inspection or a retry. Returns the staging folder, or
+    None if no day had too many files.
     """
     cols = spark.table(table).columns
-    source = read_layer(spark, table)
-    targets = (day_sizes(spark, table, day_column)
-               .select(day_column, F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes)))
-                       .cast("int").alias("_files")))
-    n_days = targets.count()
-    total_files = max(1, int(targets.agg(F.sum("_files")).first()[0] or 1))
+    files = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("int")
+    crowded = (day_sizes(spark, table, day_column).withColumn("_files", files)
+               .where(F.col("files") > F.col("_files")).select(day_column, "_files").collect())  # one row per day
+    if not crowded:
+        return None
+    targets = spark.createDataFrame(crowded, f"`{day_column}` string, _files int")
+    n_days, total_files = len(crowded), sum(r["_files"] for r in crowded)
+
+    def current() -> DataFrame:
+        return read_layer(spark, table).where(
+            F.coalesce(F.col(day_column), F.lit(NO_DAY)).isin([r[day_column] for r in crowded]))
+
+    source = current()
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_files"))
     staging = f"{shared_root(spark)}/staging/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
     (source.join(targets, day_column, "left")
@@ -131,7 +143,7 @@ def compact_days(spark: SparkSession, table: str, day_column: str = "DAT_REF",
         replace_days(spark, table, staged)
     finally:
         spark.conf.set(advisory, previous)
-    if differences(read_layer(spark, table), staged) != 0:
+    if differences(current(), staged) != 0:
         raise RuntimeError(f"compacted {table} differs from its staged copy; kept at {staging}")
     _delete(spark, staging)
     return staging
@@ -153,3 +165,42 @@ def compact_table(spark: SparkSession, table: str, day_column: str = "DAT_REF",
     rows = [("before", *before), ("after", *after)]
     return spark.createDataFrame(rows, "stage string, table_name string, num_files long, size_in_bytes long, "
                                        "num_rows long, partitions long")
+
+
+def _erase_rows(spark: SparkSession, table: str, account: str, day: str, asked: DataFrame) -> DataFrame:
+    """Remove the asked accounts from one table; per day that lost rows: accounts, removed and remaining rows."""
+    c = F.col
+    rows = read_layer(spark, table)
+    marked = (rows.select(c(account).alias("uid"), c(day).alias("DAT_REF"))
+              .join(asked.withColumn("asked", F.lit(True)), "uid", "left"))
+    report = stored(marked.groupBy("DAT_REF").agg(
+        F.count_distinct(F.when(c("asked"), c("uid"))).alias("accounts"), F.count_if("asked").alias("removed_rows"),
+        F.count_if(c("asked").isNull()).alias("remaining_rows")).where(c("removed_rows") > 0), "erased-rows")
+    hit = report.collect()  # one row per day
+    days = [NO_DAY if r["DAT_REF"] is None else r["DAT_REF"] for r in hit if r["remaining_rows"]]
+    if days:
+        kept = (rows.where(F.coalesce(c(day), F.lit(NO_DAY)).isin(days))
+                .join(asked, rows[account] == asked["uid"], "left_anti").select(*rows.columns))
+        replace_days(spark, table, kept.checkpoint(), day)
+    for r in hit:
+        if not r["remaining_rows"]:  # a day without rows left is cleared on its own
+            replace_day(spark, table, spark.createDataFrame([], rows.schema), r["DAT_REF"], day)
+    return report
+
+
+def erase_accounts(spark: SparkSession, names: LayerNames, accounts: DataFrame) -> DataFrame:
+    """Remove every row of the accounts (column ``uid``, hashed) from bronze, silver and gold.
+
+    Only days that hold such rows are rewritten; rows without an account stay. A run
+    that failed midway can be repeated: what is gone already is not reported again.
+    One row per layer and day that lost rows.
+    """
+    ensure_checkpoint_dir(spark)
+    asked = stored(accounts.select("uid").where("uid IS NOT NULL").distinct(), "erase-requests")
+    # Gold first: it is made from silver, and silver from bronze.
+    gold = _erase_rows(spark, names.gold, "UID", "DAT_REF", asked)
+    silver = _erase_rows(spark, names.silver, "UID", "DAT_REF", asked)
+    bronze = _erase_rows(spark, names.bronze, "uid", "dat_ref", asked)
+    reports = [r.select(F.lit(layer).alias("layer"), "*")
+               for layer, r in (("bronze", bronze), ("silver", silver), ("gold", gold))]
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])

@@ -64,9 +64,10 @@ def create_layer(spark: SparkSession, db: str, location: str) -> None:
 
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType,
-                 partition_by: str | None = None, location: str | None = None) -> None:
+                 partition_by: str | Sequence[str] = (), location: str | None = None) -> None:
     """Create a Parquet table with a fixed schema if it does not exist."""
-    parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    columns = [partition_by] if isinstance(partition_by, str) else partition_by
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in columns)})" if columns else ""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{parts}{loc}")
 
@@ -102,19 +103,28 @@ def _columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def replace_day(spark: SparkSession, table: str, df: DataFrame, day: str,
-                day_column: str = "DAT_REF") -> None:
+def _literal(value: str | None) -> str:
+    """A string, or NULL, as SQL text."""
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def replace_day(spark: SparkSession, table: str, df: DataFrame, day: str | None,
+                day_column: str = "DAT_REF", within: Sequence[str] = ()) -> None:
     """Replace one day partition with ``df``'s rows (all of that day); other days are spared.
 
     A static partition overwrite clears the day even when ``df`` is empty, so a
-    rerun of a day always leaves exactly that run's rows.
+    rerun of a day always leaves exactly that run's rows. ``within`` names further
+    partition columns below the day's.
     """
     cols = [c for c in _columns(spark, table) if c != day_column]
     view = new_name("day_rows")
     # Rebalance lets adaptive execution cut the day into files of the advisory size.
     df.select(*cols).hint("rebalance").createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = '{day}') "
+        parts = ", ".join([f"`{day_column}` = {_literal(day)}", *[f"`{c}`" for c in within]])
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({parts}) "
                   f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
