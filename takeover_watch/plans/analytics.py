@@ -21,7 +21,7 @@ from takeover_watch.operators import scoring as S
 from takeover_watch.operators import signs as SG
 from takeover_watch.operators import telemetry as T
 from takeover_watch.sources.tables import read_table
-from takeover_watch.workspace import new_run_folder, owner_only_folder
+from takeover_watch.workspace import new_run_folder, owner_only_folder, restrict_to_owner
 
 
 def _silver(spark: SparkSession, base: str) -> DataFrame:
@@ -425,6 +425,7 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     """
     folder = f"{owner_only_folder(spark, new_run_folder(spark, 'quarantine'))}/messages"
     A.quarantine_bad_messages(read_table(spark, base, "login_messages")).write.parquet(folder)
+    restrict_to_owner(spark, folder)
     return spark.read.parquet(folder)
 
 
