@@ -19,14 +19,16 @@ to that second break a rule. Each micro-batch (``foreachBatch``):
 Everything a batch writes goes to folders named after its batch id and is
 overwritten on a retry, and a batch reads only the state of earlier batches,
 so a retried or restarted batch produces the same result and no alert is
-written twice. State is read for the days of the batch only (state files are
-sorted by day, so other row groups are skipped); no row is ever too late, and
-old state stays until the retention job removes it.
+written twice. State lies in one folder per day, and a batch lists and reads
+only the folders of its own days, so its cost does not grow with the age of the
+stream. No row is ever too late while its day's folder exists; the storage's
+own expiry rules may remove folders of days that can no longer arrive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,8 @@ from takeover_watch.config import DEFAULT_THRESHOLDS, RiskThresholds
 from takeover_watch.operators.alerting import KEY, alert_inputs, first_alerts
 
 ALERT_COLUMNS = ("UID", "DAT_REF", "alert_at", "attempts_at_alert", "rules")
+#: Folder name for the state of rows without a day.
+NO_DAY = "none"
 PENDING_SCHEMA = T.StructType([
     T.StructField("UID", T.StringType()), T.StructField("DAT_REF", T.StringType()),
     T.StructField("sec", T.LongType()), T.StructField("tx_device", T.StringType()),
@@ -52,8 +56,25 @@ ALERT_SCHEMA = T.StructType([
 
 def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, days: list[str]) -> DataFrame:
     """State of the given days written by batches before ``batch_id``."""
-    return (spark.read.schema(schema).parquet(path)
-            .where((F.col("batch") < F.lit(batch_id)) & F.col("DAT_REF").isin(days)))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    folders = {day or NO_DAY for day in days}
+    # Spark writes special characters of a partition value as %XX.
+    wanted = [f"{path}/{name}" for name in names if unquote(name.removeprefix("day=")) in folders]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", path).parquet(*wanted)
+            .where((F.col("batch") < F.lit(batch_id)) & F.col("DAT_REF").isin(days)).select(*schema.names))
+
+
+def _keep(state: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's state by day; a retry replaces what the first try wrote."""
+    day = F.when(F.col("DAT_REF") != "", F.col("DAT_REF")).otherwise(NO_DAY)
+    (state.hint("rebalance", "DAT_REF")
+     .withColumns({"day": day, "batch": F.lit(batch_id).cast("long")})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch").parquet(path))
 
 
 def alert_batch(state: str, alerts_path: str,
@@ -75,12 +96,9 @@ def alert_batch(state: str, alerts_path: str,
             alerts = first_alerts(pending.unionByName(fresh), t)
             alerts.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
             written = spark.read.schema(_data(ALERT_SCHEMA)).parquet(f"{alerts_path}/batch={batch_id}")
-            # State files are sorted by day, so reads of recent days skip old row groups.
-            (written.select(*KEY).sortWithinPartitions("DAT_REF")
-             .write.mode("overwrite").parquet(f"{alerted_path}/batch={batch_id}"))
-            # Rows of days that did not alert stay pending (at most 50 per day).
-            (fresh.join(written.select(*KEY), list(KEY), "left_anti").sortWithinPartitions("DAT_REF")
-             .write.mode("overwrite").parquet(f"{pending_path}/batch={batch_id}"))
+            _keep(written.select(*KEY), alerted_path, batch_id)
+            # Rows of account-days that did not alert stay pending (at most 50 each).
+            _keep(fresh.join(written.select(*KEY), list(KEY), "left_anti"), pending_path, batch_id)
         finally:
             fresh.unpersist()
 
@@ -92,19 +110,10 @@ def _data(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != "batch"])
 
 
-def prepare_state(spark: SparkSession, state: str, alerts_path: str) -> None:
-    """Empty state and sink folders, so the first batch can read 'earlier batches' uniformly."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path, schema in ((f"{state}/alerted", ALERTED_SCHEMA), (f"{state}/pending", PENDING_SCHEMA),
-                         (alerts_path, ALERT_SCHEMA)):
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not p.getFileSystem(conf).exists(p):
-            spark.createDataFrame([], _data(schema)).write.parquet(f"{path}/batch=-1")
-
-
 def alert_table_writer(silver: DataFrame, state: str, alerts_path: str, checkpoint: str) -> DataStreamWriter:
-    prepare_state(silver.sparkSession, state, alerts_path)
+    """The alert stream; a stream without any rows leaves an empty alert table."""
+    (silver.sparkSession.createDataFrame([], _data(ALERT_SCHEMA))
+     .write.mode("ignore").parquet(f"{alerts_path}/batch=-1"))
     return (silver.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(alert_batch(state, alerts_path)))
 

@@ -104,3 +104,19 @@ def test_alerts_of_days_that_arrive_late_and_out_of_order(spark, small, tmp_path
     alerts = str(tmp_path / "alerts")
     ingest.drain(alert_tables.alert_table_writer(stream, str(tmp_path / "state"), alerts, str(tmp_path / "checkpoint")))
     assert_same(alert_tables.read_alerts(spark, alerts), duck(small), streams.STREAMING_RISK_ALERTS_SQL)
+
+
+def test_alert_state_is_read_for_the_days_of_a_batch_only(spark, small, tmp_path):
+    """State lies in one folder per day and batch; a repeated batch replaces its own and alerts the same."""
+    silver = read_table(spark, small, "login_access_silver")
+    state, alerts = str(tmp_path / "state"), str(tmp_path / "alerts")
+    run = alert_tables.alert_batch(state, alerts)
+    first, later = silver.where("DAT_REF = '2024-11-03'"), silver.where("DAT_REF = '2024-11-04'")
+    for batch_id, batch in enumerate((first, later, later)):
+        run(batch, min(batch_id, 1))  # the last one is a retry
+    assert {p.name for p in (tmp_path / "state/pending").glob("day=*")} == {"day=2024-11-03", "day=2024-11-04"}
+    pending = alert_tables._earlier(spark, f"{state}/pending", alert_tables.PENDING_SCHEMA, 2, ["2024-11-04"])
+    assert all("day=2024-11-04" in f for f in pending.inputFiles())
+    assert 0 < pending.count() <= later.count()
+    want = streams.streaming_risk_alerts(spark, small).where("DAT_REF IN ('2024-11-03', '2024-11-04')")
+    assert spark_rows(alert_tables.read_alerts(spark, alerts)) == spark_rows(want)
