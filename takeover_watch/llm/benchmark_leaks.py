@@ -62,9 +62,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[in
     """One row per document and benchmark item it holds: doc_id, item_id, first_word, last_word, text_key.
 
     A leak is a run of ``window`` words (the whole item, if that is shorter) laid over a
-    benchmark item in which at least the share ``similarity`` of the words is equal. Case and punctuation do not matter. Null texts are empty; empty
-    tables and items shorter than a seed give no rows; repeated documents are
-    one, and equal items are reported under each of their ids.
+    benchmark item in which at least the share ``similarity`` of the words is equal.
+    Case and punctuation do not matter. Null texts are empty; empty tables and items
+    shorter than a seed give no rows, and changed words can hide an item that is
+    only a little longer than one; repeated documents are one, and equal items are
+    reported under each of their ids.
     """
     span = max(k for m in masks for k in m) + 1
     items = stored(benchmark.select(F.monotonically_increasing_id().alias("item"), benchmark["item_id"].alias("item_id"),
