@@ -1,20 +1,23 @@
 """Log-probabilities of texts under a small neural language model of the corpus.
 
-Words fall into classes: the most frequent ones have a class each, the others
-share one with words of the same ending. A log-bilinear model predicts the class
-of a word from the two classes before it: their vectors, weighted by position,
-add up to a guess that is compared with the vector of every class. It is trained
-by noise-contrastive estimation on the class triples of the whole corpus, which
-fit a table of fixed size. Within a class a word has its share of the class's
-occurrences, so the probabilities of all words, and of an unseen one, add up to one.
-
-Word counts cover the corpus and are never held in one place: the most frequent
-words travel to the tasks, the others are looked up by a join.
+Every word seen often enough has vectors of its own, so the model grows with the
+corpus; rare words share those of a class of words with the same ending. The
+vectors of the two words before a word add up and set how strongly each hidden
+unit speaks; each unit has a distribution over all classes, made of their own
+vectors. Noise-contrastive estimation trains the vectors on every text. The units'
+distributions are normalised once, so each context's probabilities add up to one
+at a cost that does not depend on the number of words. Within a class of rare words
+each has its share of the class's occurrences.
+
+Word counts cover the corpus and are never held in one place: the words with
+vectors and other frequent ones travel to the tasks, the rest are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from takeover_watch.llm.documents import numbered, whole_text
 from takeover_watch.workspace import stored
 
-#: Words with a class of their own, classes of word endings, and the end of a text.
-OWN, ENDINGS = 64, 31
-END = OWN + ENDINGS
-CLASSES = END + 1
-#: Words that every task knows with their counts, and the longest of them in bytes.
+#: Sightings that give a word its own vectors; classes of word endings for the others, and the end of a text.
+OFTEN, ENDINGS = 100, 31
+END = ENDINGS
+SHARED = END + 1
+#: Words that every task knows with their counts besides those with vectors, and the longest of them in bytes.
 FREQUENT, LONGEST = 200_000, 64
-WIDTH, NOISE, PASSES, RATE = 24, 10, 150, 0.05
+#: Hidden units, noise words for each token, tokens that share them, tokens per step, and length of a step.
+WIDTH, NOISE, GROUP, STEP, RATE = 12, 8, 16, 2048, 0.15
+#: Tokens that one task learns from first, so that all tasks go on from the same vectors; a smaller corpus is
+#: read again until so many tokens have been seen, but at most REPEATS times.
+FIRST, REPEATS = 4_000_000, 40
+#: Rows of vectors that travel together.
+BLOCK = 4096
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BLANKS = "\t\n\x0b\f\r"
@@ -45,94 +54,144 @@ def _count_words(docs: DataFrame) -> DataFrame:
 def _ending(word: Column) -> Column:
     """The class of a word without one of its own: by its last byte."""
     last = F.conv(F.hex(F.substring(F.encode(word, "UTF-8"), -1, 1)), 16, 10).cast("int")
-    return F.lit(OWN) + last % ENDINGS
+    return last % ENDINGS
 
 
 class Vocabulary(dict):
-    """Frequent words (as bytes) to their places in ``counts``; the first ones have classes of their own."""
+    """Frequent words (as bytes) to their places in ``counts``; the first ``own`` have classes of their own."""
 
-    def __init__(self, words: list[str], counts: list[int]) -> None:
+    def __init__(self, words: list[str], counts: list[int], own: int) -> None:
         super().__init__((w.encode(), k) for k, w in enumerate(words))
-        self.counts = np.array(counts, float)
-        self.classes = np.array([k if k < OWN else OWN + w.encode()[-1] % ENDINGS for k, w in enumerate(words)], np.int64)
+        self.counts, self.own = np.array(counts, float), own
+        self.classes = np.array([SHARED + k if k < own else w.encode()[-1] % ENDINGS for k, w in enumerate(words)], np.int64)
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Classes of all tokens, the end included; places of the frequent words; the other words."""
         words = text.encode().lower().split()
-        at = np.fromiter(map(self.get, words, [-1] * len(words)), np.int64, len(words))
+        at = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
         classes = np.full(len(words) + 1, END)
         known = at >= 0
         classes[:-1][known] = self.classes[at[known]]
         others = [words[k] for k in np.flatnonzero(~known).tolist()]
-        classes[:-1][~known] = [OWN + w[-1] % ENDINGS for w in others]
+        classes[:-1][~known] = [w[-1] % ENDINGS for w in others]
         return classes, at[known], others
 
 
-def _triples(classes: np.ndarray) -> np.ndarray:
-    """Each token's class with the two before it, as one number; a text begins after two ends."""
+def contexts(classes: np.ndarray) -> np.ndarray:
+    """Each token's class after the two before it, in three rows; a text begins after two ends."""
     padded = np.concatenate([[END, END], classes])
-    return (padded[:-2] * CLASSES + padded[1:-1]) * CLASSES + padded[2:]
-
-
-def _count_triples(docs: DataFrame, vocabulary) -> np.ndarray:
-    """How often each triple of classes stands in the corpus: CLASSES cubed numbers, whatever its size."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** 3, np.int64)
+    return np.stack([padded[:-2], padded[1:-1], padded[2:]])
+
+
+class Network:
+    """Vectors of the classes: two as a word before (one for each place), one as the word that follows."""
+
+    def __init__(self, share: np.ndarray) -> None:
+        """``share``: how much of the corpus each class makes up."""
+        draw = np.random.default_rng(11)
+        self.share, self.size = share, len(share)
+        self.vectors = draw.normal(0, 0.3, (3 * self.size, WIDTH)).astype(np.float32)
+        self.steps = np.zeros(len(self.vectors), np.float32)  # squared slopes so far
+
+    def _speak(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """How strongly each hidden unit speaks after two classes; adds up to one."""
+        guess = self.vectors[first] + self.vectors[self.size + second]
+        guess -= guess.max(1, keepdims=True)
+        np.exp(guess, out=guess)
+        guess /= guess.sum(1, keepdims=True)
+        return guess
+
+    def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(rows)
+        rows = rows[order]
+        starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        rows, slope = rows[starts], np.add.reduceat(slopes[order], starts)
+        self.steps[rows] += (slope * slope).mean(1)
+        self.vectors[rows] -= RATE * slope / np.sqrt(self.steps[rows] + 1e-8)[:, None]
+
+    def learn(self, tokens: np.ndarray, draw: np.random.Generator) -> None:
+        """Learn to tell the tokens from NOISE times as many drawn without their context; GROUP tokens share a draw."""
+        heap = np.cumsum(self.share)
+        tokens = np.concatenate([tokens, tokens[:, :-tokens.shape[1] % GROUP]], 1) if tokens.shape[1] >= GROUP else (
+            np.resize(tokens.T, (GROUP, 3)).T)
+        for k in range(0, tokens.shape[1], STEP):
+            first, second, target = tokens[:, k:k + STEP]
+            groups = len(target) // GROUP
+            noise = 2 * self.size + np.minimum(np.searchsorted(heap, draw.random(groups * NOISE) * heap[-1]), self.size - 1)
+            target = 2 * self.size + target
+            units = self._speak(first, second)
+            real, drawn = np.exp(self.vectors[target]), np.exp(self.vectors[noise])
+            # How many times likelier than without context; its slope for corpus and for noise.
+            times = np.einsum("ij,ij->i", units, real)
+            real *= (-NOISE / (times * (times + NOISE)))[:, None]
+            grouped, others = units.reshape(groups, GROUP, WIDTH), drawn.reshape(groups, NOISE, WIDTH)
+            down = 1 / (grouped @ others.transpose(0, 2, 1) + NOISE)
+            pull = real + (down @ others).reshape(-1, WIDTH)
+            pull -= np.einsum("ij,ij->i", units, pull)[:, None]
+            pull *= units
+            pushed = (down.transpose(0, 2, 1) @ grouped).reshape(-1, WIDTH) * drawn
+            self._move(np.concatenate([target, noise]), np.concatenate([real * units, pushed]))
+            self._move(np.concatenate([first, self.size + second]), np.concatenate([pull, pull]))
+
+    def finish(self) -> None:
+        """Make each hidden unit's distribution over the classes add up to one."""
+        spoken = self.share[:, None] * np.exp(self.vectors[2 * self.size:].astype(float))
+        self.spoken = (spoken / spoken.sum(0)).astype(np.float32)
+
+    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
+        """log10 P(class | two classes before) of each token."""
+        first, second, target = tokens
+        return np.log10(np.einsum("ij,ij->i", self._speak(first, second), self.spoken[target]))
+
+
+def _learn(docs: DataFrame, vocabulary, network: Network, tasks: int, repeats: int) -> Network:
+    """The network after every task has learned from its texts; vectors are averaged by how much moved them."""
+    start = docs.sparkSession.sparkContext.broadcast(network)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, draw, kept = deepcopy(start.value), np.random.default_rng(12), []
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                np.add.at(total, _triples(vocabulary.value.read(text)[0]), 1)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
-
-    seen = (docs.select("text").mapInArrow(count, "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    total = np.zeros(CLASSES ** 3)
-    total[seen.column("cell").to_numpy()] = seen.column("n").to_numpy()
-    return total.reshape(CLASSES ** 2, CLASSES)
-
-
-def train(triples: np.ndarray) -> np.ndarray:
-    """log10 P(class | two classes before) for every context, from noise-contrastive estimation.
-
-    The model learns to tell the corpus from NOISE times as many classes drawn
-    without their context. Both sides are taken whole, so nothing is drawn at
-    random. Rare contexts fall back on what their vectors share with others.
-    """
-    draw = np.random.default_rng(11)
-    noise = (triples.sum(0) + 0.5) / (triples.sum() + 0.5 * CLASSES)
-    parameters = {"before": draw.normal(0, 0.1, (CLASSES, WIDTH)), "target": draw.normal(0, 0.1, (CLASSES, WIDTH)),
-                  "place": np.ones((2, WIDTH)), "bias": np.log(noise)}
-    used = np.flatnonzero(triples.sum(1))
-    first, second = used // CLASSES, used % CLASSES
-    seen = triples[used] / max(1.0, triples.sum())
-    drawn = NOISE * seen.sum(1, keepdims=True) * noise
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in parameters.items()}
-
-    def scores(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        p = parameters
-        guess = p["before"][a] * p["place"][0] + p["before"][b] * p["place"][1]
-        return guess, guess @ p["target"].T + p["bias"]
-
-    for step in range(1, PASSES + 1 if len(used) else 1):
-        guess, score = scores(first, second)
-        real = 1 / (1 + np.exp(np.clip(np.log(NOISE * noise) - score, -30, 30)))  # taken for corpus
-        slope = drawn * real - seen * (1 - real)
-        pull = slope @ parameters["target"]
-        before = np.zeros_like(parameters["before"])
-        np.add.at(before, first, pull * parameters["place"][0])
-        np.add.at(before, second, pull * parameters["place"][1])
-        slopes = {"before": before, "target": slope.T @ guess, "bias": slope.sum(0),
-                  "place": np.stack([(pull * parameters["before"][k]).sum(0) for k in (first, second)])}
-        for name, g in slopes.items():  # Adam
-            m, v = moments[name]
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            parameters[name] -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-10)
-
-    contexts = np.arange(CLASSES ** 2)
-    _, score = scores(contexts // CLASSES, contexts % CLASSES)
-    top = score.max(1, keepdims=True)
-    return ((score - top - np.log(np.exp(score - top).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
+            texts = [contexts(vocabulary.value.read(t)[0]) for t in batch.column("text").to_pylist()]
+            if texts:
+                tokens = np.concatenate(texts, 1)
+                own.learn(tokens, draw)
+                if repeats > 1:
+                    kept.append(tokens.astype(np.int32))
+        for _ in range(repeats - 1):
+            for tokens in kept:
+                own.learn(tokens, draw)
+        weight = own.steps - start.value.steps
+        for k in range(0, len(weight), BLOCK):
+            part = np.column_stack([own.vectors[k:k + BLOCK] * weight[k:k + BLOCK, None], weight[k:k + BLOCK]])
+            if part[:, -1].any():
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.astype(np.float32).tobytes()])], ["at", "part"])
+
+    def add(block: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(p, np.float32) for p in block.column("part").to_pylist())
+        return pa.table({"at": block.column("at")[:1], "part": [total.tobytes()]})
+
+    learned = (docs.select("text").coalesce(tasks).mapInArrow(learn, "at long, part binary")
+               .groupBy("at").applyInArrow(add, "at long, part binary").toArrow())
+    for at, part in zip(learned.column("at").to_pylist(), learned.column("part").to_pylist()):
+        part = np.frombuffer(part, np.float32).reshape(-1, WIDTH + 1)
+        moved = part[:, -1] > 0
+        rows = at + np.flatnonzero(moved)
+        network.vectors[rows] = part[moved, :-1] / part[moved, -1:]
+        network.steps[rows] += part[moved, -1]
+    return network
+
+
+def train(docs: DataFrame, vocabulary, share: np.ndarray, tokens: int) -> Network:
+    """A network that has learned from every text of ``docs``, which have so many ``tokens``."""
+    network = Network(share)
+    if tokens:
+        part = min(1.0, FIRST / tokens)
+        first = docs if part == 1 else docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
+        network = _learn(first, vocabulary, network, 1, max(1, min(REPEATS, FIRST // tokens)))
+        if part < 1:
+            network = _learn(docs, vocabulary, network, docs.sparkSession.sparkContext.defaultParallelism, 1)
+    network.finish()
+    return network
 
 
 def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
@@ -153,31 +212,30 @@ def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
     learned = rows.where("NOT held_out")
     counts = stored(_count_words(learned), "word-counts")
     texts = learned.count()
-    frequent = (counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow())
-    vocabulary = Vocabulary(frequent.column("word").to_pylist(), frequent.column("n").to_pylist())
+    own = (F.col("n") >= OFTEN) & (F.octet_length("word") <= LONGEST)
+    totals = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                        F.count_if(own).alias("own")).first()
+    tokens, distinct = totals["n"] + texts, totals["words"] + (texts > 0)
+    frequent = (counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word")
+                .limit(max(FREQUENT, totals["own"])).toArrow())
+    vocabulary = Vocabulary(frequent.column("word").to_pylist(), frequent.column("n").to_pylist(), totals["own"])
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    totals = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    tokens, distinct = totals["n"] + texts, totals["words"] + (texts > 0)
-    own = frequent.column("word").to_pylist()[:OWN]
-    # Occurrences and words of each ending; the words with classes of their own are taken out again.
-    size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in counts.groupBy(_ending(F.col("word")).alias("class")).agg(
+    # Occurrences and words of each ending, without the words that have classes of their own.
+    size, kinds = np.zeros(SHARED), np.zeros(SHARED)
+    for row in counts.where(~own).groupBy(_ending(F.col("word")).alias("class")).agg(
             F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         size[row["class"]], kinds[row["class"]] = row["n"], row["words"]
-    for k, word in enumerate(own):
-        ending = OWN + word.encode()[-1] % ENDINGS
-        size[ending] -= vocabulary.counts[k]
-        kinds[ending] -= 1
-
-    log_class = spark.sparkContext.broadcast(train(_count_triples(learned, shared)).ravel())
-    log_size = np.log10(size + 0.5 * (kinds + 1))  # half a sighting for every word and for an unseen one
-    log_size[:OWN] = log_size[END] = 0.0
+    log_size = np.zeros(SHARED + vocabulary.own)
+    log_size[:END] = np.log10(size + 0.5 * (kinds + 1))[:END]  # half a sighting for every word and for an unseen one
+    size[END] = texts
+    share = np.concatenate([size, vocabulary.counts[:vocabulary.own]]) + 0.5
+    network = spark.sparkContext.broadcast(train(learned, shared, share / share.sum(), tokens))
     log_all = float(np.log10(tokens + 0.5 * (distinct + 1)))
     log_end = float(np.log10(texts + 0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = shared.value, log_class.value
+        words, model = shared.value, network.value
         log_count = np.log10(words.counts + 0.5)
         for batch in batches:
             found = []
@@ -185,7 +243,8 @@ def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
                 classes, at, others = words.read(text)
                 n, known = len(classes), log_count[at]
                 found.append((n, len(at) + (texts > 0), known.sum() + log_end - n * log_all,
-                              table[_triples(classes)].sum(dtype=float) - log_size[classes].sum() + known[at >= OWN].sum(),
+                              model.log_probabilities(contexts(classes)).sum(dtype=float) - log_size[classes].sum()
+                              + known[at >= words.own].sum(),
                               [w.decode() for w in others]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_id"), batch.column("doc_id"), batch.column("held_out"),

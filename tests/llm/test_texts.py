@@ -120,8 +120,28 @@ def test_language_model_counts_and_gain(spark, monkeypatch):
 
 
 def test_language_model_is_normalised():
-    triples = np.random.default_rng(1).poisson(0.02, (language_model.CLASSES ** 2, language_model.CLASSES)).astype(float)
-    assert (10.0 ** language_model.train(triples)).sum(1) == pytest.approx(1, abs=1e-4)
+    draw, n = np.random.default_rng(1), language_model.SHARED + 50
+    model = language_model.Network(draw.dirichlet(np.ones(n)))
+    model.learn(draw.integers(0, n, (3, 20_000)), draw)
+    model.finish()
+    for first, second in draw.integers(0, n, (200, 2)):
+        every = np.stack([np.full(n, first), np.full(n, second), np.arange(n)])
+        assert (10.0 ** model.log_probabilities(every)).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("first, least", [
+    (language_model.FIRST, 0.8),  # one task learns, many times over
+    (10_000, 0.4),  # several tasks go on after it, each reading its texts once
+])
+def test_context_tells_apart_words_of_one_ending(spark, monkeypatch, first, least):
+    monkeypatch.setattr(language_model, "FIRST", first)
+    monkeypatch.setattr(language_model, "REPEATS", 20)
+    rng = random.Random(3)
+    topics = [[f"{t}{k}x" for k in range(100)] for t in "abcd"]
+    rows = [(i, " ".join(rng.choices(topics[i // 7 % 4], k=100))) for i in range(1_500)]
+    held = [r for r in score_documents(documents(spark, rows)).collect() if r["held_out"]]
+    gain = sum(r["score"] - r["base_score"] for r in held) / sum(r["n_tokens"] for r in held)
+    assert gain > least * math.log10(4)  # all there is to know: the topic
 
 
 def test_language_model_odd_rows(odd_documents, no_documents):
