@@ -4,7 +4,8 @@ The standard library's parser reports tags and text as it reads a page. Every
 block element makes a line; its ratio of text to tags is high in articles and low
 in menus. The ratios are smoothed with a Gaussian over neighbouring lines, a
 threshold between the two clusters of ratios picks the lines that carry the
-article, and the regions they lie in are taken whole.
+article. The smallest element around them is taken whole, so short lines between
+long ones stay, and so is an <article> or <main> that this element lies in.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|"
     r"replies|search|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])", re.I)
-#: Elements that hold the article itself.
+#: Elements that hold the article itself, and all that can hold several lines of it.
 _ARTICLE = frozenset(("article", "main"))
+_REGIONS = _ARTICLE | frozenset("section div td nav aside footer header form".split())
 _SPACE = re.compile(r"\s+")
 #: Width of the smoothing in lines.
 SIGMA = 1.0
@@ -42,14 +44,28 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, bool]] = []
-        self.in_article: set[int] = set()
+        #: Of each region: the one around it, the innermost article it is or lies in (0: none), first line, line after the last.
+        self.regions: list[list[int]] = [[0, 0, 0, 0]]
         self._open: list[tuple[str, int, bool, bool]] = []  # tag, region, hidden, around
         self._text: list[str] = []
-        self._tags = self._regions = 0
+        self._tags = 0
 
     def _state(self) -> tuple[int, bool, bool]:
         return self._open[-1][1:] if self._open else (0, False, False)
 
+    def close(self) -> None:
+        super().close()
+        self.end_line()
+        self._end(0)
+        self.regions[0][3] = len(self.lines)
+
+    def _end(self, k: int) -> None:
+        """Close the open elements from the k-th on."""
+        for tag, region, *_ in self._open[k:]:
+            if tag in _REGIONS:
+                self.regions[region][3] = len(self.lines)
+        del self._open[k:]
+
     def end_line(self) -> None:
         region, _, around = self._state()
         if text := _SPACE.sub(" ", "".join(self._text)).strip():
@@ -69,14 +85,12 @@ class _Lines(HTMLParser):
             self._close("p")  # a paragraph ends where the next one begins
         region, hidden, around = self._state()
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        outer = tag in _AROUND or tag == "header" and region not in self.in_article or bool(
+        outer = tag in _AROUND or tag == "header" and not self.regions[region][1] or bool(
             marks and tag not in ("html", "body") and tag not in _ARTICLE and _MARKED.search(marks))
-        if tag in ("article", "main", "section", "div", "td", "nav", "aside", "footer", "header", "form"):
-            inside = region in self.in_article
-            self._regions += not inside
-            region = region if inside else self._regions
-            if tag in _ARTICLE and not around:
-                self.in_article.add(region)
+        if tag in _REGIONS:
+            article = len(self.regions) if tag in _ARTICLE and not around else self.regions[region][1]
+            self.regions.append([region, article, len(self.lines), 0])
+            region = len(self.regions) - 1
         self._open.append((tag, region, hidden or tag in _HIDDEN, around or outer))
 
     def handle_endtag(self, tag: str) -> None:
@@ -89,7 +103,7 @@ class _Lines(HTMLParser):
         """Close the innermost open ``tag`` and what was left open inside it."""
         for k in range(len(self._open) - 1, -1, -1):
             if self._open[k][0] == tag:
-                del self._open[k:]
+                self._end(k)
                 return
             if tag not in _BLOCKS and self._open[k][0] in _BLOCKS:
                 return  # an inline end tag does not close blocks
@@ -117,19 +131,28 @@ def main_text(html: str) -> str:
     page = _Lines()
     page.feed(html)
     page.close()
-    page.end_line()
-    lines = page.lines
+    lines, regions = page.lines, page.regions
     if not any(not around for *_, around in lines):
         return ""
     ratios = np.array([0.0 if around else len(text) / max(1, tags) for text, tags, _, around in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-reach ** 2 / (2 * SIGMA ** 2))
     smooth = np.convolve(np.pad(ratios, 3), kernel / kernel.sum(), "valid")
-    cut = _threshold(smooth)
-    regions = {region for (*_, region, around), s in zip(lines, smooth) if not around and s >= cut}
-    if held := page.in_article & {region for *_, region, around in lines if not around}:
-        regions = held  # the page says itself where its article is
-    return "\n".join(text for text, _, region, around in lines if region in regions and not around)
+    inside = np.flatnonzero([not around for *_, around in lines])
+    chosen = inside[smooth[inside] >= min(_threshold(smooth), smooth[inside].max())]
+    first, last = (lines[k][2] for k in (chosen[0], chosen[-1]))
+    whole = first
+    while regions[whole][3] <= chosen[-1]:
+        whole = regions[whole][0]
+    if whole:
+        first = last = whole
+    # Nothing but the page holds all of them: from the region of the first to that of the last.
+    first, last = regions[first][1] or first, regions[last][1] or last
+    begin = regions[first][2] if first else chosen[0]
+    end = regions[last][3] if last else chosen[-1] + 1
+    held = {lines[k][2] for k in chosen}
+    return "\n".join(text for k, (text, _, region, around) in enumerate(lines)
+                     if not around and (begin <= k < end or region in held))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -84,6 +84,17 @@ def test_main_text():
     assert main_text("<article><header><h1>Head</h1></header><p>Body</p><div class='share'>Tell</div></article>") == "Head\nBody"
 
 
+def test_main_text_is_where_the_long_lines_are():
+    long = [f"Paragraph {k} of the story, with " + "many words that tell what happened, " * 6 + "and an end." for k in range(6)]
+    story = "".join(f"<p>{t}</p>" for t in long)
+    assert main_text(PAGE % f"<article><p>Read this too</p></article><div>{story}</div>") == "\n".join(long)
+    lines = [*long[:3], "Yes.", "No.", "Why?", "So.", "Oh.", *long[3:], "The end."]
+    blocks = "".join(f"<div>{t}</div>" for t in lines)
+    assert main_text(PAGE % f"<div>{blocks}</div>") == "\n".join(lines)
+    assert main_text(PAGE % blocks).startswith("\n".join(lines[:-1]))  # no element tells whose the last line is
+    assert main_text(PAGE % f"<main><h1>Head</h1><div>{story}</div><p>Bye</p></main>") == "\n".join(["Head", *long, "Bye"])
+
+
 def test_extract_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "v", "<p>a" * 20_000), (3, "w", "<" * 5_000 + "&" * 5_000)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
