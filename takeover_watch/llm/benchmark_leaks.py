@@ -3,7 +3,8 @@
 Spaced seeds: a fixed mask hashes some of the words at a position and ignores
 the others, so a changed word only spoils the seeds that look at it. Seeds of the
 benchmark items meet the seeds of every position of every document; around each
-hit the document is laid over the item and the equal words are counted.
+hit the document is laid over the item and the equal words are counted. An item
+shorter than a seed is looked up whole among the runs of as many words.
 """
 
 from __future__ import annotations
@@ -63,20 +64,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[in
 
     A leak is a run of ``window`` words (the whole item, if that is shorter) laid over a
     benchmark item in which at least the share ``similarity`` of the words is equal.
-    Case and punctuation do not matter. Null texts are empty; empty tables and items
-    shorter than a seed give no rows, and changed words can hide an item that is
-    only a little longer than one; repeated documents are one, and equal items are
+    Case and punctuation do not matter. Items shorter than a seed are found when copied
+    exactly, and changed words can hide one that is only a little longer. Null texts
+    are empty; empty tables and items without words give no rows; repeated documents are one, and equal items are
     reported under each of their ids.
     """
     span = max(k for m in masks for k in m) + 1
     items = stored(benchmark.select(F.monotonically_increasing_id().alias("item"), benchmark["item_id"].alias("item_id"),
                                     words(whole_text(benchmark)).alias("item_words"))
-                   .where(F.size("item_words") >= span), "benchmark-items")
-    size = items.agg(F.sum(F.length(F.array_join("item_words", " "))).alias("n")).first()["n"] or 0
-    passes = max(1, ceil(size / pass_bytes))
+                   .where(F.size("item_words") > 0), "benchmark-items")
+    n_words = F.size("item_words")
+    totals = items.agg(F.sum(F.length(F.array_join("item_words", " "))).alias("n"),
+                       F.collect_set(F.when(n_words < span, n_words)).alias("short")).first()
+    passes = max(1, ceil((totals["n"] or 0) / pass_bytes))
     text = whole_text(docs)
     rows = docs.select(docs["doc_id"].alias("doc_id"), text_key(text).alias("text_key"), words(text).alias("words"))
-    at_doc = _seeds(_pieces(rows, window), masks)
+    pieces = _pieces(rows, window)
     length = f"least({window}, size(item_words))"
     # Every run of that length over the item which holds the seed; one of them has to agree well enough.
     agrees = F.expr(f"""exists(
@@ -84,15 +87,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[in
         s -> aggregate(sequence(0, {length} - 1), 0,
                        (n, k) -> n + if(get(words, at - at_item + s + k) = get(item_words, s + k), 1, 0))
              >= ceil({similarity} * {length}))""")
+    same = F.expr("slice(words, at + 1, size(item_words)) = item_words")
+    searches = [(masks, n_words >= span, agrees)] + [
+        ((tuple(range(n)),), n_words == n, same) for n in sorted(totals["short"])]
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k) if passes > 1 else items
-        seeds = _seeds(part.select("item", F.col("item_words").alias("words")), masks).select(
-            "item", F.col("at").alias("at_item"), "seed")
-        hits = (at_doc.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item").where(agrees)
-                .select("doc_id", "text_key", "item_id", (F.col("first") + F.col("at") - F.col("at_item")).alias("start"),
-                        F.size("item_words").alias("n"), "all"))
-        found = hits if found is None else found.unionByName(hits)
+        for looks, chosen, equal in searches:
+            some = part.where(chosen)
+            seeds = _seeds(some.select("item", F.col("item_words").alias("words")), looks).select(
+                "item", F.col("at").alias("at_item"), "seed")
+            hits = (_seeds(pieces, looks).join(F.broadcast(seeds), "seed").join(F.broadcast(some), "item").where(equal)
+                    .select("doc_id", "text_key", "item_id", (F.col("first") + F.col("at") - F.col("at_item")).alias("start"),
+                            n_words.alias("n"), "all"))
+            found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "text_key", "item_id").agg(
         F.min(F.greatest("start", F.lit(0))).alias("first_word"),
         F.max(F.least(F.col("start") + F.col("n"), F.col("all")) - 1).alias("last_word"),

@@ -47,6 +47,14 @@ def test_leaks_survive_changed_words(spark, pass_bytes):
     assert {r["doc_id"] for r in drop_benchmark_leaks(docs, bench).collect()} == {d for d, _ in rows} - {d for d, _ in leaks}
 
 
+def test_short_items_are_found_when_copied_exactly(spark):
+    docs = documents(spark, [(1, "x " * 300 + "Who wrote the Iliad? Homer."), (2, "Who wrote the long Iliad?"), (3, "iliad"),
+                             (4, "one two three four five six seven eight")])
+    bench = _benchmark(spark, [(1, "who wrote the Iliad"), (2, "Iliad"), (3, "One two three four five six seven eight"), (4, "?!")])
+    found = {(r["doc_id"], r["item_id"], r["first_word"], r["last_word"]) for r in benchmark_leaks(docs, bench).collect()}
+    assert found == {(1, 1, 300, 303), (1, 2, 303, 303), (2, 2, 4, 4), (3, 2, 0, 0), (4, 3, 0, 7)}
+
+
 def test_leaks_odd_rows(spark, odd_documents, no_documents):
     bench = _benchmark(spark, [(1, None), (2, ""), (3, "too short"), (None, "word " * 20), (4, "word " * 20)])
     found = benchmark_leaks(odd_documents, bench).collect()
