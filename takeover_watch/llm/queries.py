@@ -18,6 +18,7 @@ from takeover_watch.llm.main_text import extract_main_text
 from takeover_watch.llm.near_duplicates import near_duplicates
 from takeover_watch.llm.personal_data import personal_data_report
 from takeover_watch.llm.quality import quality_scores
+from takeover_watch.llm.quality_rules import judge_quality
 from takeover_watch.llm.secrets import secrets_report
 from takeover_watch.llm.token_counts import token_counts
 from takeover_watch.sources.tables import read_table
@@ -84,3 +85,8 @@ def document_quality(spark: SparkSession, base_folder: str) -> DataFrame:
     """A learned quality score for every document, and whether it is good enough to keep."""
     return quality_scores(read_table(spark, base_folder, "documents"),
                           read_table(spark, base_folder, "labels")).drop("text_key")
+
+
+def document_rule_verdicts(spark: SparkSession, base_folder: str) -> DataFrame:
+    """Which documents to keep by rules that were weighed against each other, with the figures behind it."""
+    return judge_quality(read_table(spark, base_folder, "documents"))
