@@ -23,6 +23,8 @@ from takeover_watch.workspace import stored
 WINDOW = 5
 #: White space other than the plain space.
 SPACES = "\t\n\x0b\x0c\r"
+#: Letters, perhaps joined by an apostrophe or hyphen, with at most one mark before and after.
+PLAIN_WORD = r"^[(\"'«¿¡]?[\p{L}\p{M}]++(?:['’-][\p{L}\p{M}]++)*+[.,;:?!)\"'»]?$"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class Rule:
 #: Figures are expressions over the columns of ``text_figures``.
 RULES = (
     Rule("symbols", "n_symbols / n_words", 0.02, 0.10),
+    Rule("plain words", "1 - n_plain_words / n_words", 0.15, 0.40),
     Rule("capitals", "n_capitals / word_chars", 0.15, 0.40),
     Rule("calls", "n_calls / n_words", 0.05, 0.20),
     Rule("digits", "n_digits / word_chars", 0.05, 0.30),
@@ -99,6 +102,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
             (F.size(t["lines"]) - F.size(F.array_distinct(t["lines"]))).cast("long").alias("n_dup_lines"),
             repeated_words(t["words"]).alias("n_repeat_words"),
             F.size(t["lines"]).cast("long").alias("n_lines"),
+            F.size(F.filter(t["words"], lambda w: w.rlike(PLAIN_WORD))).cast("long").alias("n_plain_words"),
             _count(t["text"], "A-ZÀ-ÖØ-Þ").alias("n_capitals"), _count(t["text"], "!").alias("n_calls"),
             _count(t["text"], "0-9").alias("n_digits"))).alias("f"))
         .select("doc_id", "f.*"))
@@ -166,13 +170,13 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     """One row per document: doc_id, its counts, base_failed, kept, good_probability, votes.
 
     ``base_failed`` marks texts under 10 words and those with over a fifth of their words
-    in repeated windows; they are never kept. The others are kept if they are more likely
-    good than poor. Null and blank texts have no words and fail; a null doc_id and repeated
+    in repeated windows; they are never kept and teach nothing. The others are kept if they
+    are more likely good than poor. Null and blank texts have no words and fail; a null doc_id and repeated
     rows give rows like any other; an empty table gives an empty result.
     """
-    figures = stored(text_figures(docs).withColumn("votes", votes(rules)), "text-figures")
-    model = learn_reliability(figures, len(rules))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    figures = stored(text_figures(docs).withColumn("votes", votes(rules)), "text-figures")
+    model = learn_reliability(figures.where(~failed), len(rules))
     good = model.probability(F.col("votes"))
     return figures.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           failed.alias("base_failed"), (~failed & (good >= 0.5)).alias("kept"),
