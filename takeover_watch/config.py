@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Secret used by the examples and tests to pseudonymize identifiers; callers
-# pass their own in production.
-EXAMPLE_SECRET = "test-pepper"
-
 # Day processed when a daily job is run without an explicit day.
 DEFAULT_DAY = "2024-11-01"
 

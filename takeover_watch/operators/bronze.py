@@ -36,9 +36,11 @@ def parse_events(text: Column) -> Column:
     exactly; numbers and booleans become text as Spark renders them. Text in
     single quotes, a bare ``NaN`` and anything after the value are invalid.
     """
-    # Spark stops reading after the first value; inside an object, what follows it would spoil the rest.
-    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "end int", STRICT_JSON)["end"] == 1
-    return F.when(alone, F.from_json(text, EVENTS_ARRAY, STRICT_JSON))
+    # Spark stops reading after the first value. Inside an object, what follows it spoils the rest, unless
+    # it reads as a further key; inside an array, such a key is an error and a further value counts.
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "end int", STRICT_JSON)["end"] == 1
+    in_array = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)) == 1
+    return F.when(in_object & in_array, F.from_json(text, EVENTS_ARRAY, STRICT_JSON))
 
 
 def raw_events(messages: DataFrame, payload_col: str = "body",

@@ -1,8 +1,8 @@
 """Table upkeep on day-partitioned layer tables: upsert, purge, compaction, erasure of accounts.
 
 All rewrite whole day partitions and nothing else, so a job's work and
-its risk are limited to the days it touches. New rows are always materialised
-(checkpointed or staged) before a partition is overwritten, because a table
+its risk are limited to the days it touches. New rows are always stored
+before a partition is overwritten, because a table
 cannot be overwritten from a plan that is still reading it.
 """
 
@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from takeover_watch.plans.layers import (
-    LayerNames, data_files, read_layer, replace_day, replace_days, table_detail, table_location,
+    TARGET_FILE_BYTES, LayerNames, clear_partition, data_files, literal, partition_columns, partitions, read_layer,
+    replace_days, table_detail, table_location,
 )
-from takeover_watch.workspace import ensure_checkpoint_dir, shared_root, stored
+from takeover_watch.workspace import delete_folder, passing_tables, shared_root
 
-# Target size of a compacted data file.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Folder value of the partition whose day is NULL.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -32,26 +35,16 @@ def upsert_rows(spark: SparkSession, table: str, updates: DataFrame, key: str =
     stay. Only the days present in ``updates`` are rewritten; merging the same
     rows again leaves the table unchanged.
     """
-    ensure_checkpoint_dir(spark)
     cols = spark.table(table).columns
-    fresh = updates.select(*cols).checkpoint()
-    days = [r[0] for r in fresh.select(day_column).distinct().collect()]
-    current = read_layer(spark, table).where(F.col(day_column).isin(days))  # reads these partitions only
-    kept = current.alias("o").join(
-        fresh.alias("u"),
-        (F.col(f"o.{day_column}") == F.col(f"u.{day_column}")) & F.col(f"o.{key}").eqNullSafe(F.col(f"u.{key}")),
-        "left_anti")
-    merged = kept.select(*cols).unionByName(fresh).checkpoint()
-    replace_days(spark, table, merged)
-
-
-def partition_days(spark: SparkSession, table: str) -> list[str]:
-    """Day values of a table's partitions (one entry per partition; the list is as long as the history)."""
-    out = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = row[0]
-        out.append(spec.split("=", 1)[1])
-    return out
+    with passing_tables(spark, "upsert") as keep:
+        fresh = keep(updates.select(*cols))
+        days = [r[0] for r in fresh.select(day_column).distinct().collect()]
+        current = read_layer(spark, table).where(F.col(day_column).isin(days))  # reads these partitions only
+        kept = current.alias("o").join(
+            fresh.alias("u"),
+            (F.col(f"o.{day_column}") == F.col(f"u.{day_column}")) & F.col(f"o.{key}").eqNullSafe(F.col(f"u.{key}")),
+            "left_anti")
+        replace_days(spark, table, keep(kept.select(*cols).unionByName(fresh)))
 
 
 def purge_days_before(spark: SparkSession, table: str, as_of: str, retention_days: int,
@@ -60,16 +53,19 @@ def purge_days_before(spark: SparkSession, table: str, as_of: str, retention_day
 
     A day is kept when it is on or after ``as_of`` minus ``retention_days - 1``
     days. Days are compared as dates; a partition value that is not a valid
-    ``yyyy-MM-dd`` date is never dropped. Dropping a partition of a managed
-    table deletes its files.
+    ``yyyy-MM-dd`` date is never dropped. The table may have further partition
+    columns. The files of dropped partitions are deleted.
     """
     first_kept = dt.date.fromisoformat(as_of) - dt.timedelta(days=retention_days - 1)
-    dropped = [day for day in partition_days(spark, table) if _is_date_before(day, first_kept)]
-    if dropped:
-        specs = ", ".join(f"PARTITION (`{day_column}` = '{day}')" for day in dropped)
+    old = [p for p in partitions(spark, table) if _is_date_before(p[day_column], first_kept)]
+    if old:
+        if not spark.catalog.getTable(table).tableType == "MANAGED":
+            for values in old:
+                clear_partition(spark, table, values)
+        specs = ", ".join(f"PARTITION ({', '.join(f'`{c}` = {literal(v)}' for c, v in values.items())})" for values in old)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(table)
-    return dropped
+    return sorted({values[day_column] for values in old})
 
 
 def _is_date_before(day: str, limit: dt.date) -> bool:
@@ -136,26 +132,13 @@ def compact_days(spark: SparkSession, table: str, day_column: str = "DAT_REF",
 
     if differences(source, staged) != 0:
         raise RuntimeError(f"staged copy of {table} differs in row counts; kept at {staging}")
-    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    previous = spark.conf.get(advisory)
-    spark.conf.set(advisory, str(target_file_bytes))
-    try:
-        replace_days(spark, table, staged)
-    finally:
-        spark.conf.set(advisory, previous)
+    replace_days(spark, table, staged, day_column, file_bytes=target_file_bytes)
     if differences(current(), staged) != 0:
         raise RuntimeError(f"compacted {table} differs from its staged copy; kept at {staging}")
-    _delete(spark, staging)
+    delete_folder(spark, staging)
     return staging
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def compact_table(spark: SparkSession, table: str, day_column: str = "DAT_REF",
                   target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a day-partitioned table and report its detail before and after (two rows, ``stage`` first)."""
@@ -167,40 +150,51 @@ def compact_table(spark: SparkSession, table: str, day_column: str = "DAT_REF",
                                        "num_rows long, partitions long")
 
 
-def _erase_rows(spark: SparkSession, table: str, account: str, day: str, asked: DataFrame) -> DataFrame:
-    """Remove the asked accounts from one table; per day that lost rows: accounts, removed and remaining rows."""
+def _erase_rows(spark: SparkSession, keep: Callable[[DataFrame], DataFrame], table: str, account: str, day: str,
+                asked: DataFrame) -> list[tuple]:
+    """Remove the asked accounts from one table; per day that lost rows: day, accounts, removed and remaining rows."""
     c = F.col
-    rows = read_layer(spark, table)
-    marked = (rows.select(c(account).alias("uid"), c(day).alias("DAT_REF"))
-              .join(asked.withColumn("asked", F.lit(True)), "uid", "left"))
-    report = stored(marked.groupBy("DAT_REF").agg(
-        F.count_distinct(F.when(c("asked"), c("uid"))).alias("accounts"), F.count_if("asked").alias("removed_rows"),
-        F.count_if(c("asked").isNull()).alias("remaining_rows")).where(c("removed_rows") > 0), "erased-rows")
-    hit = report.collect()  # one row per day
-    days = [NO_DAY if r["DAT_REF"] is None else r["DAT_REF"] for r in hit if r["remaining_rows"]]
-    if days:
-        kept = (rows.where(F.coalesce(c(day), F.lit(NO_DAY)).isin(days))
-                .join(asked, rows[account] == asked["uid"], "left_anti").select(*rows.columns))
-        replace_days(spark, table, kept.checkpoint(), day)
-    for r in hit:
-        if not r["remaining_rows"]:  # a day without rows left is cleared on its own
-            replace_day(spark, table, spark.createDataFrame([], rows.schema), r["DAT_REF"], day)
-    return report
+    rows, parts = read_layer(spark, table), partition_columns(spark, table)
+    found = keep(rows.join(asked, rows[account] == asked["uid"], "left_semi")
+                 .groupBy(*parts, c(account).alias("erased_account")).agg(F.count(F.lit(1)).alias("removed")))
+    lost = found.groupBy(day).agg(F.count_distinct("erased_account"), F.sum("removed")).collect()  # one row per day
+    if not lost:
+        return []
+    touched = F.coalesce(c(day), F.lit(NO_DAY)).isin([NO_DAY if r[0] is None else r[0] for r in lost])
+    left = {tuple(r[p] for p in parts): r["count"] for r in rows.where(touched).groupBy(*parts).count().collect()}
+    removed = {tuple(r[p] for p in parts): r["removed"] for r in
+               found.groupBy(*parts).agg(F.sum("removed").alias("removed")).collect()}  # one row per partition
+    for place, n in removed.items():
+        left[place] -= n
+    rewritten = [place for place in removed if left[place]]
+    if rewritten:
+        places = F.broadcast(spark.createDataFrame(rewritten, found.select(*parts).schema).toDF(*[f"_{p}" for p in parts]))
+        here = reduce(and_, [rows[p].eqNullSafe(places[f"_{p}"]) for p in parts])
+        others = (rows.where(touched).join(places, here, "left_semi")
+                  .join(asked, rows[account] == asked["uid"], "left_anti").select(*rows.columns))
+        replace_days(spark, table, keep(others), day)
+    for place in removed:
+        if not left[place]:
+            clear_partition(spark, table, dict(zip(parts, place)))
+    remaining = Counter()
+    for place, n in left.items():
+        remaining[place[parts.index(day)]] += n
+    return [(r[0], r[1], r[2], remaining[r[0]]) for r in lost]
 
 
 def erase_accounts(spark: SparkSession, names: LayerNames, accounts: DataFrame) -> DataFrame:
     """Remove every row of the accounts (column ``uid``, hashed) from bronze, silver and gold.
 
-    Only days that hold such rows are rewritten; rows without an account stay. A run
-    that failed midway can be repeated: what is gone already is not reported again.
-    One row per layer and day that lost rows.
+    Only partitions that hold such rows are rewritten, whatever columns the tables are
+    partitioned by; rows without an account stay. A run that failed midway can be
+    repeated: what is gone already is not reported again. One row per layer and day that
+    lost rows.
     """
-    ensure_checkpoint_dir(spark)
-    asked = stored(accounts.select("uid").where("uid IS NOT NULL").distinct(), "erase-requests")
-    # Gold first: it is made from silver, and silver from bronze.
-    gold = _erase_rows(spark, names.gold, "UID", "DAT_REF", asked)
-    silver = _erase_rows(spark, names.silver, "UID", "DAT_REF", asked)
-    bronze = _erase_rows(spark, names.bronze, "uid", "dat_ref", asked)
-    reports = [r.select(F.lit(layer).alias("layer"), "*")
-               for layer, r in (("bronze", bronze), ("silver", silver), ("gold", gold))]
-    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+    report = []
+    with passing_tables(spark, "erasure") as keep:
+        asked = keep(accounts.select("uid").where("uid IS NOT NULL").distinct())
+        # Gold first: it is made from silver, and silver from bronze.
+        for layer, table, account, day in (("gold", names.gold, "UID", "DAT_REF"), ("silver", names.silver, "UID", "DAT_REF"),
+                                           ("bronze", names.bronze, "uid", "dat_ref")):
+            report += [(layer, *row) for row in _erase_rows(spark, keep, table, account, day, asked)]
+    return spark.createDataFrame(report, "layer string, DAT_REF string, accounts long, removed_rows long, remaining_rows long")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from takeover_watch.config import DEFAULT_DAY, DEFAULT_THRESHOLDS, EXAMPLE_SECRET, RiskThresholds
+from takeover_watch.config import DEFAULT_DAY, DEFAULT_THRESHOLDS, RiskThresholds
 from takeover_watch.operators.bronze import bronze_from_messages
 from takeover_watch.operators.gold import gold_for_day, gold_from_silver
 from takeover_watch.operators.silver import clean_day, clean_events
@@ -65,7 +65,7 @@ def gold_days_job(spark: SparkSession, names: L.LayerNames, silver: DataFrame |
 
 # ---------------------------------------------------------------- jobs over stored tables
 
-def bronze_ingest_batch(spark: SparkSession, base: str, secret: str = EXAMPLE_SECRET) -> DataFrame:
+def bronze_ingest_batch(spark: SparkSession, base: str, secret: str) -> DataFrame:
     """Backfill bronze from a stored copy of broker messages, in one batch."""
     names = L.unique_layers(new_run_folder(spark, "bronze-batch"))
     ingest_bronze_batch(spark, read_table(spark, base, "login_messages"), names, secret)
@@ -124,7 +124,7 @@ def daily_risk_run(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
     return L.read_layer(spark, names.gold).where(F.col("DAT_REF") == day).select(*GOLD_COLUMNS)
 
 
-def messages_to_gold(spark: SparkSession, base: str, secret: str = EXAMPLE_SECRET,
+def messages_to_gold(spark: SparkSession, base: str, secret: str,
                      thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """End to end over stored messages: bronze, silver and gold for every event day."""
     names = L.unique_layers(new_run_folder(spark, "messages-to-gold"))
@@ -134,7 +134,7 @@ def messages_to_gold(spark: SparkSession, base: str, secret: str = EXAMPLE_SECRE
     return L.read_layer(spark, names.gold).select(*GOLD_COLUMNS)
 
 
-def messages_to_gold_in_memory(messages: DataFrame, secret: str = EXAMPLE_SECRET,
+def messages_to_gold_in_memory(messages: DataFrame, secret: str,
                                thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The same computation as ``messages_to_gold`` as one plan, with no table writes."""
     bronze = bronze_from_messages(messages, secret)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -16,18 +17,21 @@ from pyspark.sql import types as T
 from takeover_watch.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from takeover_watch.workspace import new_name
 
+# Target size of a data file.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class LayerNames:
     """Database and table names of the three layers, and the folder they live in."""
 
     root: str
-    bronze_db: str = "bronze_mobile"
-    silver_db: str = "silver_mobile"
-    gold_db: str = "gold_mobile"
-    bronze_table: str = "access"
-    silver_table: str = "tab_mobil_access"
-    gold_table: str = "tabl_fraud_indi"
+    bronze_db: str
+    silver_db: str
+    gold_db: str
+    bronze_table: str = "logins"
+    silver_table: str = "clean_logins"
+    gold_table: str = "account_days"
 
     @property
     def bronze(self) -> str:
@@ -103,7 +107,7 @@ def _columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def _literal(value: str | None) -> str:
+def literal(value: str | None) -> str:
     """A string, or NULL, as SQL text."""
     if value is None:
         return "NULL"
@@ -123,18 +127,47 @@ def replace_day(spark: SparkSession, table: str, df: DataFrame, day: str | None,
     # Rebalance lets adaptive execution cut the day into files of the advisory size.
     df.select(*cols).hint("rebalance").createOrReplaceTempView(view)
     try:
-        parts = ", ".join([f"`{day_column}` = {_literal(day)}", *[f"`{c}`" for c in within]])
+        parts = ", ".join([f"`{day_column}` = {literal(day)}", *[f"`{c}`" for c in within]])
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({parts}) "
                   f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
 
+def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
+    """The values of each partition by column; the list is as long as the history."""
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [{column: unquote(value) for column, value in (part.split("=", 1) for part in row[0].split("/"))}
+            for row in rows]
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def clear_partition(spark: SparkSession, table: str, values: dict[str, str | None]) -> None:
+    """Remove all rows and files of one partition, named by all its columns; external tables lose them too."""
+    view = new_name("no_rows")
+    columns = [f"`{c}`" for c in _columns(spark, table) if c not in values]
+    spark.createDataFrame([], spark.table(table).schema).createOrReplaceTempView(view)
+    try:
+        parts = ", ".join(f"`{column}` = {literal(value)}" for column, value in values.items())
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({parts}) SELECT {', '.join(columns)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def replace_days(spark: SparkSession, table: str, df: DataFrame, day_column: str = "DAT_REF",
-                 rebalance: bool = True) -> None:
-    """Replace every day partition present in ``df``; days absent from ``df`` are spared."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+                 rebalance: bool = True, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Replace every partition present in ``df``; those absent from ``df`` are spared.
+
+    Each day is written as files of about ``file_bytes``.
+    """
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         # Rebalance by day: files of the advisory size, a big day split over several tasks.
         rows = df.select(*_columns(spark, table))
@@ -142,7 +175,8 @@ def replace_days(spark: SparkSession, table: str, df: DataFrame, day_column: str
             rows = rows.hint("rebalance", day_column)
         rows.write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def append_rows(spark: SparkSession, table: str, df: DataFrame) -> None:

@@ -1,8 +1,9 @@
 """The nightly run: new messages into lasting layers, and the days they touch rebuilt.
 
 Bronze keeps each night's rows in a partition of their own, so a night that failed
-midway is simply run again and replaces what it had written. The run log is written
-last; a night found there is finished and never repeated.
+midway is simply run again and replaces what it had written. The number of messages
+read is noted last. A night for which more messages have come since then, as after a
+run in the middle of the day, is run again with those that follow it.
 """
 
 from __future__ import annotations
@@ -12,12 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from takeover_watch.config import DEFAULT_THRESHOLDS, EXAMPLE_SECRET, RiskThresholds
+from takeover_watch.config import DEFAULT_THRESHOLDS, RiskThresholds
 from takeover_watch.functions.epoch import utc_day
 from takeover_watch.operators.bronze import bronze_from_messages
 from takeover_watch.operators.gold import gold_from_silver
 from takeover_watch.operators.silver import clean_events
-from takeover_watch.operators.upkeep import compact_days, partition_days
 from takeover_watch.plans import layers as L
 from takeover_watch.schemas import BRONZE_SCHEMA
 from takeover_watch.sources.tables import read_table
@@ -30,28 +30,39 @@ LOG_SCHEMA = T.StructType([
     T.StructField("flagged", T.LongType()), NIGHT])
 
 
+READ_SCHEMA = T.StructType([T.StructField("messages", T.LongType()), NIGHT])
+
+
 def _log_table(names: L.LayerNames) -> str:
     return f"{names.gold_db}.runs"
 
 
+def _read_table(names: L.LayerNames) -> str:
+    return f"{names.gold_db}.messages_read"
+
+
 def create_nightly_layers(spark: SparkSession, names: L.LayerNames) -> None:
-    """Create what is missing: bronze by night and event day, silver, gold and the run log."""
+    """Create what is missing: bronze by night and event day, silver, gold, the run log and the notes of what was read."""
     L.create_layer(spark, names.bronze_db, names.location(names.bronze_db))
     L.create_table(spark, names.bronze, T.StructType([*BRONZE_SCHEMA.fields, NIGHT]), partition_by=("run_day", "dat_ref"))
     L.create_silver(spark, names)
     L.create_gold(spark, names)
     L.create_table(spark, _log_table(names), LOG_SCHEMA, partition_by="run_day")
+    L.create_table(spark, _read_table(names), READ_SCHEMA, partition_by="run_day")
 
 
 def run_night(spark: SparkSession, messages: DataFrame, names: L.LayerNames, night: str, secret: str,
               payload_col: str = "body", thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> None:
-    """One night: append the messages that arrived on ``night`` (UTC), rebuild, compact and log the days they touch."""
+    """One night: append the messages that arrived on ``night`` (UTC), rebuild and log the days they touch.
+
+    Rebuilt days are written in files of full size, which leaves nothing to compact.
+    """
     c = F.col
     start = int(dt.datetime.fromisoformat(f"{night}T00:00:00+00:00").timestamp())
     arrived = messages.where((c("enqueued_at") >= F.timestamp_seconds(F.lit(start)))
                              & (c("enqueued_at") < F.timestamp_seconds(F.lit(start + 86_400))))
     L.replace_day(spark, names.bronze, bronze_from_messages(arrived, secret, payload_col), night, "run_day", ["dat_ref"])
-    bronze = L.read_layer(spark, names.bronze)
+    bronze = L.read_layer(spark, names.bronze).where(c("run_day") <= night)
     appended = (bronze.where((c("run_day") == night) & c("dat_ref").isNotNull())
                 .groupBy(c("dat_ref").alias("DAT_REF")).agg(F.count(F.lit(1)).alias("appended_rows")).collect())
     days = [r["DAT_REF"] for r in appended]  # one entry per day
@@ -59,27 +70,36 @@ def run_night(spark: SparkSession, messages: DataFrame, names: L.LayerNames, nig
         L.replace_days(spark, names.silver, clean_events(bronze.where(c("dat_ref").isin(days)).drop("run_day")))
         silver = L.read_layer(spark, names.silver).where(c("DAT_REF").isin(days))
         L.replace_days(spark, names.gold, gold_from_silver(silver, thresholds))
-        compact_days(spark, names.silver)
-        compact_days(spark, names.gold)
     rebuilt = L.read_layer(spark, names.gold).where(c("DAT_REF").isin(days)).groupBy("DAT_REF").agg(
         F.sum("ATTEMPT_ACCESS").alias("silver_rows"), F.count(F.lit(1)).alias("accounts"),
         F.sum("RISK_FLAG").alias("flagged"))
-    log = spark.createDataFrame(appended, "DAT_REF string, appended_rows long").join(rebuilt, "DAT_REF")
+    log = spark.createDataFrame(appended, "DAT_REF string, appended_rows long").join(F.broadcast(rebuilt), "DAT_REF")
     L.replace_day(spark, _log_table(names), log, night, "run_day")
 
 
 def run_nights(spark: SparkSession, messages: DataFrame, names: L.LayerNames, secret: str, payload_col: str = "body",
                thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Run every night that has messages and is not in the log yet, in order; returns the whole log."""
+    """Run every night with messages that were not read yet, and those after it, in order; returns the whole log.
+
+    ``messages`` must hold such a night whole. Nights of which messages have expired
+    since they were read stay as they are.
+    """
     create_nightly_layers(spark, names)
-    finished = set(partition_days(spark, _log_table(names)))
-    nights = {r[0] for r in messages.select(utc_day(F.col("enqueued_at"))).distinct().collect()} - {None}
-    for night in sorted(nights - finished):
+    read = {r["run_day"]: r["messages"] for r in L.read_layer(spark, _read_table(names)).collect()}  # one row per night
+    present = {r["night"]: r["count"] for r in messages.where("enqueued_at IS NOT NULL")
+               .groupBy(utc_day(F.col("enqueued_at")).alias("night")).count().collect()}
+    first = min((night for night, n in present.items() if n > read.get(night, 0)), default=None)
+    nights = [night for night in sorted(present) if first is not None and night >= first]
+    for night in nights:  # should this run fail, all of them are still to do
+        if night in read:
+            L.clear_partition(spark, _read_table(names), {"run_day": night})
+    for night in nights:
         run_night(spark, messages, names, night, secret, payload_col, thresholds)
+        L.replace_day(spark, _read_table(names), spark.createDataFrame([(present[night],)], "messages long"), night, "run_day")
     return L.read_layer(spark, _log_table(names)).select("run_day", *[f.name for f in LOG_SCHEMA if f != NIGHT])
 
 
-def nightly_layers_run(spark: SparkSession, base: str, secret: str = EXAMPLE_SECRET,
+def nightly_layers_run(spark: SparkSession, base: str, secret: str,
                        names: L.LayerNames | None = None) -> DataFrame:
     """All nights of the stored messages on one set of layers (``names``, or layers of its own)."""
     names = names or L.unique_layers(new_run_folder(spark, "nightly"))

@@ -1,18 +1,11 @@
 """Per-account daily risk features kept current while silver rows stream in.
 
-Streaming aggregations cannot count distinct values directly, so every silver
-row is turned into facts (kind, value): an attempt (and a success) fact that
-is simply counted, and one fact per device, carrier, password, transaction
-device, app version and coordinate pair that first passes a watermarked
-deduplication keeping the first occurrence of each (account, day, kind,
-value). One update-mode aggregation counts both kinds of facts per account and
-day. Both states are keyed by the day and dropped once the watermark passes
-it; the aggregation state holds one row per account-day, and the dedup state
-one entry per distinct value, spread over many tasks by value.
-
-Each micro-batch's updated rows are upserted into the day-partitioned gold
-table: only the touched days are rewritten, and a retried batch writes the
-same rows again (idempotent).
+Distinct counts need the values seen so far, so the stream remembers for each day how
+often every account had every value: a device, carrier, password, transaction device,
+app version or pair of coordinates. Repeated values add nothing to that state. A
+micro-batch adds its rows to the days that it touches, counts those days anew and
+replaces them in gold. Each row counts in its own day however late it comes, and a row
+dated far ahead changes no other day.
 """
 
 from __future__ import annotations
@@ -23,81 +16,55 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, SUCCESS_LABEL, RiskThresholds
-from takeover_watch.functions.epoch import floor_div
-from takeover_watch.operators.gold import risk_flag, rule_columns
-from takeover_watch.operators.upkeep import upsert_rows
+from takeover_watch.operators.gold import gold_rules, risk_flag
+from takeover_watch.plans.layers import replace_days
 from takeover_watch.schemas import GOLD_COLUMNS
+from takeover_watch.streaming.grouped_state import NO_GROUP, GroupedState
 
+#: Kinds of counted facts and the gold column of each; the first two count rows, the others distinct values.
+KINDS = {"attempt": "ATTEMPT_ACCESS", "success": "SUCCESS_ACCESS", "device": "DEVICES", "network": "NETWORKS",
+         "password": "PASSWORDS", "transaction": "TRANSACTIONS_DEVICES", "version": "APP_VERSIONS", "place": "LOCATIONS"}
+ROW_KINDS = ("attempt", "success")
+STATE = "UID string, DAT_REF string, kind string, value string, rows long"
 
-def _with_day_start(silver: DataFrame) -> DataFrame:
-    """Adds ``day_ts``, the start of the row's day: DAT_REF's, or the event's own if DAT_REF is not a date."""
+
+def day_facts(silver: DataFrame) -> DataFrame:
+    """How many rows of each account and day have each fact."""
     c = F.col
-    event_day_start = F.timestamp_seconds(floor_div(F.unix_seconds(c("DT_EVENT")), 86_400) * 86_400)
-    day_ts = F.coalesce(F.try_to_timestamp(c("DAT_REF"), F.lit("yyyy-MM-dd")), event_day_start)
-    return silver.withColumn("day_ts", day_ts)
+    pair = F.when(c("LATITUDE").isNotNull() & c("LONGITUDE").isNotNull(), F.to_json(F.array("LATITUDE", "LONGITUDE")))
+    values = {"attempt": F.lit(""), "success": F.when(c("ERROR_INF") == SUCCESS_LABEL, ""), "device": c("IMEI"),
+              "network": c("NETWORK"), "password": c("PASSWORD"), "transaction": F.when(c("TRANSACTION"), c("IMEI")),
+              "version": c("APP_VERSION"), "place": pair}
+    facts = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()])
+    return (silver.select("UID", "DAT_REF", F.explode(facts).alias("f")).where("f.value IS NOT NULL")
+            .groupBy("UID", "DAT_REF", "f.kind", "f.value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def distinct_facts(silver: DataFrame) -> DataFrame:
-    """One (account, day, kind, value) row per non-NULL value a distinct count needs."""
-    c = F.col
-    pair = F.when(c("LATITUDE").isNotNull() & c("LONGITUDE").isNotNull(),
-                  F.to_json(F.array(c("LATITUDE"), c("LONGITUDE"))))
-    facts = F.array(
-        F.struct(F.lit("d").alias("kind"), c("IMEI").alias("value")),
-        F.struct(F.lit("n").alias("kind"), c("NETWORK").alias("value")),
-        F.struct(F.lit("p").alias("kind"), c("PASSWORD").alias("value")),
-        F.struct(F.lit("t").alias("kind"), F.when(c("TRANSACTION"), c("IMEI")).alias("value")),
-        F.struct(F.lit("v").alias("kind"), c("APP_VERSION").alias("value")),
-        F.struct(F.lit("l").alias("kind"), pair.alias("value")))
-    return (silver.select("UID", "DAT_REF", "day_ts", F.explode(facts).alias("f"))
-            .select("UID", "DAT_REF", "day_ts", "f.kind", "f.value")
-            .where(c("value").isNotNull()))
-
-
-def row_facts(silver: DataFrame) -> DataFrame:
-    """One 'a' fact per row and one 's' fact per successful row; these are counted, never deduplicated."""
-    c = F.col
-    success = F.coalesce(c("ERROR_INF") == F.lit(SUCCESS_LABEL), F.lit(False))
-    kinds = F.when(success, F.array(F.lit("a"), F.lit("s"))).otherwise(F.array(F.lit("a")))
-    return silver.select("UID", "DAT_REF", "day_ts", F.explode(kinds).alias("kind"),
-                         F.lit(None).cast("string").alias("value"))
-
-
-def streaming_user_day_features(silver: DataFrame, watermark: str = "4 days",
-                                t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Update-mode gold rows of a silver stream (each emitted row is the group's current value).
-
-    Row counts flow straight into the aggregation; values for distinct counts
-    pass a watermarked deduplication first. Both states are keyed by the
-    day, so they are dropped once the watermark passes it, and neither holds
-    one entry per row. The watermark counts from the start of a row's day: four
-    days of delay let events be three whole days late.
-    """
-    c = F.col
-    dated = _with_day_start(silver).withWatermark("day_ts", watermark)
-    firsts = distinct_facts(dated).dropDuplicatesWithinWatermark(["UID", "DAT_REF", "day_ts", "kind", "value"])
-    facts = row_facts(dated).unionByName(firsts)
+def features_of(facts: DataFrame, t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Gold rows of whole days of facts."""
+    def total(kind: str) -> Column:
+        seen = F.col("rows") if kind in ROW_KINDS else F.lit(1)
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, seen)), F.lit(0)).cast("int")
 
-    def n(kind: str) -> Column:
-        return F.count_if(c("kind") == kind).cast("int")
+    counts = facts.groupBy("UID", "DAT_REF").agg(*[total(k).alias(column) for k, column in KINDS.items()])
+    return counts.withColumn("RISK_FLAG", risk_flag(gold_rules(t))).select(*GOLD_COLUMNS)
 
-    counts = facts.groupBy("UID", "DAT_REF", "day_ts").agg(
-        n("a").alias("ATTEMPT_ACCESS"), n("s").alias("SUCCESS_ACCESS"), n("d").alias("DEVICES"),
-        n("n").alias("NETWORKS"), n("p").alias("PASSWORDS"), n("t").alias("TRANSACTIONS_DEVICES"),
-        n("v").alias("APP_VERSIONS"), n("l").alias("LOCATIONS"))
-    rules = rule_columns(c("ATTEMPT_ACCESS"), c("TRANSACTIONS_DEVICES"), c("PASSWORDS"), c("LOCATIONS"), t)
-    return counts.withColumn("RISK_FLAG", risk_flag(rules)).select(*GOLD_COLUMNS)
 
+def features_batch(state_path: str, gold_table: str,
+                   t: RiskThresholds = DEFAULT_THRESHOLDS) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function; repeating a batch gives the same gold."""
+    state = GroupedState(state_path, STATE)
 
-def upsert_by_user_day(table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function replacing the batch's (UID, DAT_REF) rows in a day-partitioned table."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch.sparkSession, table, batch)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        days = {r["DAT_REF"] or NO_GROUP for r in batch.select("DAT_REF").distinct().collect()}  # one entry per day
+        merged = (state.before(spark, batch_id, days).unionByName(day_facts(batch))
+                  .groupBy("UID", "DAT_REF", "kind", "value").agg(F.sum("rows").alias("rows")))
+        replace_days(spark, gold_table, features_of(state.replace(merged, batch_id, F.col("DAT_REF"), days), t))
 
-    return upsert
+    return run
 
 
-def features_writer(silver: DataFrame, gold_table: str, checkpoint: str) -> DataStreamWriter:
-    return (streaming_user_day_features(silver).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_by_user_day(gold_table)))
+def features_writer(silver: DataFrame, gold_table: str, state_path: str, checkpoint: str) -> DataStreamWriter:
+    return (silver.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(features_batch(state_path, gold_table)))

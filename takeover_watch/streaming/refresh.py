@@ -23,7 +23,6 @@ from takeover_watch.operators.gold import gold_from_silver
 from takeover_watch.operators.silver import clean_events
 from takeover_watch.plans import layers as L
 from takeover_watch.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
-from takeover_watch.workspace import ensure_checkpoint_dir
 
 BATCHED_BRONZE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
@@ -36,14 +35,12 @@ def read_batched_bronze(spark: SparkSession, path: str) -> DataFrame:
 def refresh_days(spark: SparkSession, names: L.LayerNames, bronze: DataFrame, days: DataFrame,
                  t: RiskThresholds = DEFAULT_THRESHOLDS) -> None:
     """Replace the given days of silver and gold from ``bronze``; other days stay."""
-    ensure_checkpoint_dir(spark)
     L.create_silver(spark, names)
     L.create_gold(spark, names)
     wanted = [r["dat_ref"] for r in days.select("dat_ref").distinct().collect()]  # so that only their partitions are read
-    silver_rows = clean_events(bronze.where(F.col("dat_ref").isin(wanted))).checkpoint()
-    L.replace_days(spark, names.silver, silver_rows)
+    L.replace_days(spark, names.silver, clean_events(bronze.where(F.col("dat_ref").isin(wanted))))
     silver = L.read_layer(spark, names.silver).where(F.col("DAT_REF").isin(wanted))
-    L.replace_days(spark, names.gold, gold_from_silver(silver, t).checkpoint())
+    L.replace_days(spark, names.gold, gold_from_silver(silver, t))
 
 
 def refresh_batch(names: L.LayerNames, bronze_path: str, secret: str,

@@ -9,6 +9,9 @@ sub-folder, so concurrent runs never touch each other's files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,3 +77,37 @@ def stored(table: DataFrame, job: str) -> DataFrame:
     folder = new_run_folder(spark, job)
     table.write.parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders and files in a folder; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a table and reads it back, for tables that only one job needs.
+
+    Their folder, which only its owner can enter, is deleted when the job ends, failed or not,
+    so no copy of personal data outlives it.
+    """
+    folder, number = owner_only_folder(spark, new_run_folder(spark, job)), count()
+
+    def keep(table: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        delete_folder(spark, folder)

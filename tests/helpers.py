@@ -12,6 +12,9 @@ import pandas as pd
 TABLES = ("login_messages", "login_access_bronze", "login_access_silver", "login_access_overnight", "broker_metrics",
           "takeover_cases", "phone_models", "city_clusters")
 
+# Secret that the stored hashes were made with.
+STORED_SECRET = "test-pepper"
+
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()

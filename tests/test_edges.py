@@ -152,7 +152,9 @@ BODIES = [  # made-up payloads covering every parse outcome
     (b"[]", "no_events", 0), (b"{}", "ok", 1), (b"[null]", "ok", 1), (b'[{"uid":"1"},{"uid":"2"}]', "ok", 2),
     (b'[{"uid":"1"}, 5]', "mixed", 0), (b'[{"uid":"1"}, "x"]', "mixed", 0), (b"[[{}]]", "mixed", 0),
     (b'{"uid": "1"', "invalid", 0), (b"not json", "invalid", 0), (b'{"uid": 5, "dat_ref": "x"}', "ok", 1),
-    (b'[{"uid":"1"}, null]', "ok", 2), (b"5", "invalid", 0),
+    (b'[{"uid":"1"}, null]', "ok", 2), (b"5", "invalid", 0), (b'{"uid":"1"},"y":2', "invalid", 0),
+    (b'{"uid":"1"},{"uid":"2"}', "invalid", 0), (b'{"uid":"1"}, "end":1', "invalid", 0), (b'{"uid":"1"}]', "invalid", 0),
+    (b'{"uid":"1"}}', "invalid", 0), (b'{"uid":"1"} \n', "ok", 1), (b'[{"uid":"1"}],[]', "invalid", 0), (b"{},", "invalid", 0),
 ]
 
 

@@ -98,5 +98,5 @@ def test_compaction_keeps_the_multiset(spark, small):
 
 def test_drop_layers_needs_a_list(spark):
     with pytest.raises(TypeError):
-        L.drop_layers(spark, "bronze_mobile")
+        L.drop_layers(spark, "some_layer")
     assert dt.date(2024, 11, 1)

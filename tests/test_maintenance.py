@@ -2,14 +2,13 @@ import json
 
 from pyspark.sql import functions as F
 
-from takeover_watch.config import EXAMPLE_SECRET
 from takeover_watch.operators.bronze import bronze_from_messages
 from takeover_watch.operators.synthetic import APP_VERSIONS, ERROR_CODES, hot_accounts
 from takeover_watch.operators.synthetic import synthetic_logins as generate
 from takeover_watch.plans import maintenance as M
 from takeover_watch.schemas import EVENT_FIELDS, GOLD_SCHEMA
 from takeover_watch.sources.tables import read_table
-from tests.helpers import spark_rows
+from tests.helpers import STORED_SECRET, spark_rows
 
 
 def test_create_layers_lists_the_fixed_schemas(spark, small):
@@ -26,8 +25,8 @@ def test_create_layers_lists_the_fixed_schemas(spark, small):
 def test_published_messages_round_trip_to_the_same_bronze(spark, medium):
     published = M.publish_login_messages(spark, medium)
     replay = published.select(F.col("value").cast("binary").alias("body"))
-    want = bronze_from_messages(read_table(spark, medium, "login_messages"), EXAMPLE_SECRET)
-    assert spark_rows(bronze_from_messages(replay, EXAMPLE_SECRET)) == spark_rows(want)
+    want = bronze_from_messages(read_table(spark, medium, "login_messages"), STORED_SECRET)
+    assert spark_rows(bronze_from_messages(replay, STORED_SECRET)) == spark_rows(want)
 
 
 def test_published_messages_are_compact_ordered_strings(spark, odd):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from takeover_watch.config import EXAMPLE_SECRET
 from takeover_watch.operators import audit as A
 from takeover_watch.operators import behaviour as B
 from takeover_watch.operators import places as PL
@@ -14,6 +13,7 @@ from takeover_watch.operators.silver import clean_day
 from takeover_watch.sources.tables import read_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tests.helpers import STORED_SECRET
 
 
 def plan_of(df) -> str:
@@ -36,7 +36,7 @@ def test_day_filter_reaches_the_bronze_scan(spark, small):
 
 
 def test_bronze_is_a_single_stage(spark, small):
-    plan = plan_of(bronze_from_messages(read_table(spark, small, "login_messages"), EXAMPLE_SECRET))
+    plan = plan_of(bronze_from_messages(read_table(spark, small, "login_messages"), STORED_SECRET))
     assert "Exchange" not in plan and "Generate" in plan
 
 

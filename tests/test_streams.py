@@ -1,38 +1,41 @@
 from pyspark.sql import functions as F
 
-from takeover_watch.config import EXAMPLE_SECRET
 from takeover_watch.operators.bronze import bronze_from_messages
-from takeover_watch.plans import core, streams
+from takeover_watch.operators.gold import gold_from_silver
+from takeover_watch.plans import core, layers as L, streams
+from takeover_watch.schemas import GOLD_COLUMNS
+from takeover_watch.sources.broker import binary_payload_stream
 from takeover_watch.sources.tables import read_table
-from takeover_watch.streaming import alert_tables, ingest
-from tests.helpers import assert_same, duck, spark_rows
+from takeover_watch.streaming import alert_tables, features, ingest, monitors
+from takeover_watch.workspace import new_run_folder
+from tests.helpers import STORED_SECRET, assert_same, duck, spark_rows
 
 
 def test_bronze_stream_equals_batch(spark, medium):
-    streamed = streams.bronze_ingest_stream(spark, medium)
-    batch = core.bronze_ingest_batch(spark, medium)
+    streamed = streams.bronze_ingest_stream(spark, medium, STORED_SECRET)
+    batch = core.bronze_ingest_batch(spark, medium, STORED_SECRET)
     assert spark_rows(streamed) == spark_rows(batch)
 
 
 def test_bronze_stream_on_odd_rows(spark, odd):
     messages = read_table(spark, odd, "login_messages")
-    want = bronze_from_messages(messages, EXAMPLE_SECRET)
-    assert spark_rows(streams.bronze_ingest_stream(spark, odd)) == spark_rows(want)
+    want = bronze_from_messages(messages, STORED_SECRET)
+    assert spark_rows(streams.bronze_ingest_stream(spark, odd, STORED_SECRET)) == spark_rows(want)
 
 
 def test_interval_trigger_gives_the_same_rows(spark, small):
     messages = read_table(spark, small, "login_messages")
-    want = bronze_from_messages(messages, EXAMPLE_SECRET)
-    assert spark_rows(streams.bronze_ingest_interval(spark, small, interval="2 seconds")) == spark_rows(want)
+    want = bronze_from_messages(messages, STORED_SECRET)
+    assert spark_rows(streams.bronze_ingest_interval(spark, small, STORED_SECRET, interval="2 seconds")) == spark_rows(want)
 
 
 def test_dedup_stream_keeps_each_message_once(spark, medium):
     messages = read_table(spark, medium, "login_messages")
     key = ["topic", "partition_id", "msg_offset"]
-    want = bronze_from_messages(messages.dropDuplicates(key), EXAMPLE_SECRET, keep=key)
-    got = streams.stream_dedup_bronze(spark, medium)
+    want = bronze_from_messages(messages.dropDuplicates(key), STORED_SECRET, keep=key)
+    got = streams.stream_dedup_bronze(spark, medium, STORED_SECRET)
     assert spark_rows(got) == spark_rows(want)
-    assert got.count() < bronze_from_messages(messages, EXAMPLE_SECRET).count()
+    assert got.count() < bronze_from_messages(messages, STORED_SECRET).count()
 
 
 def test_message_counts_match_sql(spark, medium):
@@ -75,8 +78,8 @@ def test_table_state_alerts_across_batches(spark, medium, tmp_path):
 def test_dedup_stream_on_odd_rows(spark, odd):
     messages = read_table(spark, odd, "login_messages")
     key = ["topic", "partition_id", "msg_offset"]
-    want = bronze_from_messages(messages.dropDuplicates(key), EXAMPLE_SECRET, keep=key)
-    assert spark_rows(streams.stream_dedup_bronze(spark, odd)) == spark_rows(want)
+    want = bronze_from_messages(messages.dropDuplicates(key), STORED_SECRET, keep=key)
+    assert spark_rows(streams.stream_dedup_bronze(spark, odd, STORED_SECRET)) == spark_rows(want)
 
 
 def test_message_counts_on_odd_rows(spark, odd):
@@ -120,3 +123,63 @@ def test_alert_state_is_read_for_the_days_of_a_batch_only(spark, small, tmp_path
     assert 0 < pending.count() <= later.count()
     want = streams.streaming_risk_alerts(spark, small).where("DAT_REF IN ('2024-11-03', '2024-11-04')")
     assert spark_rows(alert_tables.read_alerts(spark, alerts)) == spark_rows(want)
+
+
+def _in_files(spark, table, parts, path):
+    """A stream of the table that brings each of the parts in a micro-batch of its own."""
+    for part in parts:
+        table.where(part).coalesce(1).write.mode("append").parquet(path)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(path)
+
+
+def test_live_features_lose_no_late_row(spark, small, tmp_path):
+    """Batches in mixed order, the first with a row dated 2031, and a restart give the batch result."""
+    silver = read_table(spark, small, "login_access_silver")
+    ahead = silver.limit(1).withColumns({"DAT_REF": F.lit("2031-01-01"), "DT_EVENT": F.lit("2031-01-01").cast("timestamp")})
+    silver = silver.unionByName(ahead).withColumn("part", F.pmod(F.xxhash64("DT_EVENT", "UID"), F.lit(3)))
+    day = F.col("DAT_REF")
+    stream = _in_files(spark, silver, [day > "2024-11-09", (day <= "2024-11-09") & (F.col("part") == 0),
+                                       (day <= "2024-11-09") & (F.col("part") > 0)], str(tmp_path / "silver"))
+    names = L.unique_layers(new_run_folder(spark, "features"))
+    L.create_gold(spark, names)
+    for _ in range(2):
+        ingest.drain(features.features_writer(stream, names.gold, str(tmp_path / "state"), str(tmp_path / "checkpoint")))
+    assert spark_rows(L.read_layer(spark, names.gold).select(*GOLD_COLUMNS)) == spark_rows(gold_from_silver(silver))
+
+
+def test_repeated_feature_batches_count_once(spark, small, tmp_path):
+    silver = read_table(spark, small, "login_access_silver")
+    names = L.unique_layers(new_run_folder(spark, "features"))
+    L.create_gold(spark, names)
+    run = features.features_batch(str(tmp_path), names.gold)
+    for batch_id, part in ((0, "IMEI < '8'"), (1, "IMEI >= '8'"), (1, "IMEI >= '8'"), (2, "IMEI IS NULL"), (2, "IMEI IS NULL")):
+        run(silver.where(part), batch_id)
+    assert spark_rows(L.read_layer(spark, names.gold).select(*GOLD_COLUMNS)) == spark_rows(gold_from_silver(silver))
+
+
+def test_late_messages_correct_delivered_minutes(spark, small, tmp_path):
+    """Closed minutes come while the stream runs; a late message corrects its minute; open ones come at the end."""
+    messages = read_table(spark, small, "login_messages").withColumn("part", F.pmod(F.xxhash64("msg_offset"), F.lit(5)))
+    early = F.col("enqueued_at") < F.lit("2024-11-05").cast("timestamp")
+    stream = _in_files(spark, messages, [early & (F.col("part") > 0), ~early, early & (F.col("part") == 0)],
+                       str(tmp_path / "messages"))
+    counts = monitors.MinuteCounts(str(tmp_path / "minutes"), str(tmp_path / "state"))
+    ingest.drain(monitors.minute_counts_writer(stream, counts, str(tmp_path / "checkpoint")))
+    want = spark_rows(streams.streaming_message_counts(spark, small))
+    running = spark_rows(counts.delivered(spark))
+    assert set(running) < set(want) and len(want) - len(running) < 11
+    counts.finish(spark)
+    assert spark_rows(counts.delivered(spark)) == want
+
+
+def test_event_hub_stream_with_body_column_equals_batch(spark, small, tmp_path):
+    """An event hub names its payload Body and adds columns of its own; a stored capture stands in for it."""
+    messages = read_table(spark, small, "login_messages")
+    capture = messages.select(F.col("body").alias("Body"), F.col("msg_offset").cast("string").alias("offset"),
+                              F.col("enqueued_at").alias("enqueuedTime"), F.lit("hub-partition").alias("partition"))
+    capture.write.parquet(str(tmp_path / "hub"))
+    stream = binary_payload_stream(spark, "parquet", {"maxFilesPerTrigger": "1"}, str(tmp_path / "hub"), capture.schema)
+    names = L.unique_layers(new_run_folder(spark, "hub"))
+    streams.bronze_stream_into(spark, stream, names, str(tmp_path / "checkpoint"), STORED_SECRET, payload_col="Body")
+    got = ingest.read_bronze_folder(spark, names.bronze_path)
+    assert got.count() and spark_rows(got) == spark_rows(bronze_from_messages(messages, STORED_SECRET))
