@@ -22,6 +22,12 @@ def latest_case_versions(cases: DataFrame) -> DataFrame:
             .where(c("rn") == 1).drop("rn"))
 
 
+def latest_reports(cases: DataFrame) -> DataFrame:
+    """The rows of every case that no later report follows; several if they were recorded at the same time."""
+    last = cases.groupBy("case_id").agg(F.max("reported_at").alias("reported_at"))
+    return cases.join(last, ["case_id", "reported_at"], "left_semi")
+
+
 def labelled_pairs(cases: DataFrame) -> DataFrame:
     """(uid, dat_ref) pairs named by current verdicts, positive if any verdict confirms a takeover."""
     verdicts = latest_case_versions(cases)

@@ -19,6 +19,7 @@ from takeover_watch.operators.bronze import bronze_from_messages
 from takeover_watch.operators.gold import gold_from_silver
 from takeover_watch.operators.silver import clean_events
 from takeover_watch.plans import layers as L
+from takeover_watch.plans.history import record_states, states
 from takeover_watch.schemas import BRONZE_SCHEMA
 from takeover_watch.sources.tables import read_table
 from takeover_watch.workspace import new_run_folder
@@ -52,9 +53,11 @@ def create_nightly_layers(spark: SparkSession, names: L.LayerNames) -> None:
 
 
 def run_night(spark: SparkSession, messages: DataFrame, names: L.LayerNames, night: str, secret: str,
-              payload_col: str = "body", thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> None:
+              payload_col: str = "body", thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> list[str]:
     """One night: append the messages that arrived on ``night`` (UTC), rebuild and log the days they touch.
 
+    Returns those days.
+
     Rebuilt days are written in files of full size, which leaves nothing to compact.
     """
     c = F.col
@@ -75,12 +78,15 @@ def run_night(spark: SparkSession, messages: DataFrame, names: L.LayerNames, nig
         F.sum("RISK_FLAG").alias("flagged"))
     log = spark.createDataFrame(appended, "DAT_REF string, appended_rows long").join(F.broadcast(rebuilt), "DAT_REF")
     L.replace_day(spark, _log_table(names), log, night, "run_day")
+    return days
 
 
 def run_nights(spark: SparkSession, messages: DataFrame, names: L.LayerNames, secret: str, payload_col: str = "body",
-               thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+               thresholds: RiskThresholds = DEFAULT_THRESHOLDS, history: bool = False) -> DataFrame:
     """Run every night with messages that were not read yet, and those after it, in order; returns the whole log.
 
+    With ``history`` each night also records what it changed in gold (see ``plans/history.py``).
+
     ``messages`` must hold such a night whole. Nights of which messages have expired
     since they were read stay as they are.
     """
@@ -94,7 +100,9 @@ def run_nights(spark: SparkSession, messages: DataFrame, names: L.LayerNames, se
         if night in read:
             L.clear_partition(spark, _read_table(names), {"run_day": night})
     for night in nights:
-        run_night(spark, messages, names, night, secret, payload_col, thresholds)
+        days = run_night(spark, messages, names, night, secret, payload_col, thresholds)
+        if history:
+            record_states(spark, names, days, night)
         L.replace_day(spark, _read_table(names), spark.createDataFrame([(present[night],)], "messages long"), night, "run_day")
     return L.read_layer(spark, _log_table(names)).select("run_day", *[f.name for f in LOG_SCHEMA if f != NIGHT])
 
@@ -104,3 +112,10 @@ def nightly_layers_run(spark: SparkSession, base: str, secret: str,
     """All nights of the stored messages on one set of layers (``names``, or layers of its own)."""
     names = names or L.unique_layers(new_run_folder(spark, "nightly"))
     return run_nights(spark, read_table(spark, base, "login_messages"), names, secret)
+
+
+def gold_history(spark: SparkSession, base: str, secret: str, names: L.LayerNames | None = None) -> DataFrame:
+    """Every state that each gold row has had, one run for each night of the stored messages."""
+    names = names or L.unique_layers(new_run_folder(spark, "history"))
+    run_nights(spark, read_table(spark, base, "login_messages"), names, secret, history=True)
+    return states(spark, names)

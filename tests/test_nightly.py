@@ -104,3 +104,18 @@ def test_erasure_and_purging_work_on_nightly_layers(spark):
     for table, column in ((names.bronze, "dat_ref"), (names.silver, "DAT_REF")):
         assert purge_days_before(spark, table, "2024-11-02", 1, column) == ["2024-11-01"]
         assert [r[0] for r in L.read_layer(spark, table).select(column).collect()] == ["2024-11-02"]
+
+
+def test_history_shows_gold_after_every_night(spark, small):
+    messages = read_table(spark, small, "login_messages").where("enqueued_at < TIMESTAMP '2024-11-06 00:00:00'")
+    names = L.unique_layers(new_run_folder(spark, "history"))
+    nightly.run_nights(spark, messages.where("enqueued_at < TIMESTAMP '2024-11-04 12:00:00'"), names, "s", history=True)
+    nightly.run_nights(spark, messages, names, "s", history=True)
+    states = nightly.states(spark, names)
+    once = spark_rows(states)
+    nightly.run_nights(spark, messages, names, "s", history=True)
+    assert spark_rows(states) == once
+    for night in ("2024-11-02", "2024-11-04", "2024-11-05"):
+        then = states.where((F.col("valid_from") <= night) & (F.col("valid_to").isNull() | (F.col("valid_to") > night)))
+        so_far = messages.where(F.col("enqueued_at") < F.date_add(F.lit(night).cast("date"), 1).cast("timestamp"))
+        assert spark_rows(then.select(*GOLD_COLUMNS)) == spark_rows(core.messages_to_gold_in_memory(so_far, "s"))
