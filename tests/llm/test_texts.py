@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -95,6 +96,28 @@ def test_main_text_is_where_the_long_lines_are():
     assert main_text(PAGE % f"<main><h1>Head</h1><div>{story}</div><p>Bye</p></main>") == "\n".join(["Head", *long, "Bye"])
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "with-ads", "share-enabled", "sidebar", "comments-page"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_with_misleading_names_keep_the_article(name, tag):
+    story = "".join(f"<p>Sentence {k} of a story that goes on for quite a while.</p>" for k in range(30))
+    sidebar = '<div class="sidebar"><p>Read this as well, and much more of it</p></div>'
+    got = main_text(f'<nav>Home</nav><div class="{name}">{sidebar}<{tag}>{story}</{tag}>{sidebar}</div><footer>End</footer>')
+    assert got.split("\n") == [f"Sentence {k} of a story that goes on for quite a while." for k in range(30)]
+
+
+def test_long_comments_stay_out():
+    story = "<p>The whole story is told in this one sentence, which is not short.</p>" * 2
+    comments = '<ul class="comments">' + "<li><article class='comment'>I have a lot to say about this story.</article></li>" * 30 + "</ul>"
+    for page in (f"<article>{story}</article>{comments}", f"<div>{story}</div>{comments}"):
+        assert "lot to say" not in main_text(page) and "whole story" in main_text(page)
+
+
+def test_unmatched_tags_take_linear_time():
+    begin = time.perf_counter()
+    assert main_text("<div>" * 1_000 + "<b>" * 50_000 + "<p>Text</p>" + "</i></section>" * 100_000) == "Text"
+    assert time.perf_counter() - begin < 10
+
+
 def test_extract_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "v", "<p>a" * 20_000), (3, "w", "<" * 5_000 + "&" * 5_000)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
