@@ -6,6 +6,8 @@ whatever they are called, are carried or ignored but never clash.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 
@@ -14,6 +16,11 @@ def whole_text(docs: DataFrame, column: str = "text") -> Column:
     return F.coalesce(docs[column], F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit hash telling apart different texts stored under one document id."""
     return F.xxhash64(text)

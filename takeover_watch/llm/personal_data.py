@@ -11,11 +11,13 @@ formats miss (a phone number without its country code after "phone:").
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-from takeover_watch.llm.documents import numbered, whole_text
-from takeover_watch.llm.spans import count_of, find, joined, overlap
-from takeover_watch.workspace import stored
+from takeover_watch.llm.documents import let, numbered, whole_text
+from takeover_watch.llm.spans import count_of, find, joined, marked_overlaps
+from takeover_watch.workspace import passing_tables, stored
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
@@ -57,7 +59,7 @@ def _valid(span: Column) -> Column:
 
 def _apart(spans: Column, taken: Column) -> Column:
     """The spans that overlap none of ``taken``."""
-    return F.filter(spans, lambda s: ~F.exists(taken, lambda b: overlap(s, b)))
+    return F.transform(F.filter(marked_overlaps(spans, taken), lambda s: ~s["hit"]), lambda s: s["span"])
 
 
 def fixed_formats(docs: DataFrame) -> DataFrame:
@@ -66,10 +68,14 @@ def fixed_formats(docs: DataFrame) -> DataFrame:
     raw = F.concat(*[find(F.col("text"), p, k, needs) for k, (p, needs) in enumerate(_FORMATS)])
     found = rows.select("row_id", "doc_id", F.filter(raw, _valid).alias("base"),
                         *[find(F.col("text"), p, -1, needs).alias(f"loose{i}") for i, (p, needs) in enumerate(_LOOSE)])
-    taken = F.col("base")
-    for i in range(len(_LOOSE)):  # what overlaps an earlier form belongs to that one
-        taken = F.concat(taken, _apart(F.col(f"loose{i}"), taken))
-    return found.select("row_id", "doc_id", "base", F.filter(taken, lambda s: s["kind"] == -1).alias("loose"))
+
+    def others(taken: Column, i: int) -> Column:
+        """The looser forms from the i-th on; what overlaps an earlier form belongs to that one."""
+        if i == len(_LOOSE):
+            return F.filter(taken, lambda s: s["kind"] == -1)
+        return let(F.concat(taken, _apart(F.col(f"loose{i}"), taken)), lambda more: others(more, i + 1))
+
+    return found.select("row_id", "doc_id", "base", others(F.col("base"), 0).alias("loose"))
 
 
 def _contexts(found: DataFrame) -> DataFrame:
@@ -99,24 +105,28 @@ def _word_counts(docs: DataFrame, cues: DataFrame) -> DataFrame:
             .groupBy("cue").agg(F.count(F.lit(1)).alias("total")).join(cues, "cue", "left_semi"))
 
 
-def discover(docs: DataFrame, contexts: DataFrame, support: int = SUPPORT, trust: float = TRUST) -> DataFrame:
-    """(kind, value, score) of identifiers outside the fixed formats, scored over the pattern graph."""
-    edges = stored(contexts.where("cue != ''").groupBy("kind", "cue", "value")
-                   .agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "identifier-contexts")
+def discover(docs: DataFrame, contexts: DataFrame, keep: Callable[[DataFrame], DataFrame],
+             support: int = SUPPORT, trust: float = TRUST) -> DataFrame:
+    """(kind, value, score) of identifiers outside the fixed formats, scored over the pattern graph.
+
+    ``keep`` stores a table and reads it back.
+    """
+    edges = keep(contexts.where("cue != ''").groupBy("kind", "cue", "value")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")))
     enough = edges.groupBy("kind", "cue").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= support)
-    totals = stored(_word_counts(docs, enough.select("cue").distinct()), "identifier-words")
+    totals = keep(_word_counts(docs, enough.select("cue").distinct()))
     seeds = edges.where("seed").select("kind", "value", F.lit(1.0).alias("score")).distinct()
-    known, before = seeds, 0
+    known, before = seeds, 0.0
     while True:
         patterns = (edges.join(known, ["kind", "value"]).groupBy("kind", "cue")
                     .agg(F.sum(F.col("n") * F.col("score")).alias("hits"), F.count(F.lit(1)).alias("values"))
                     .where(F.col("values") >= support).join(totals, "cue")
                     .select("kind", "cue", F.least(F.lit(0.999), F.col("hits") / F.col("total")).alias("trusted"))
                     .where(F.col("trusted") >= trust))
-        found = stored(edges.where("NOT seed").join(patterns, ["kind", "cue"]).groupBy("kind", "value")
-                       .agg((1 - F.exp(F.sum(F.log(1 - F.col("trusted"))))).alias("score")), "identifiers")
-        now = found.count()
-        if now == before:  # values only ever join, so the graph is at rest
+        found = keep(edges.where("NOT seed").join(patterns, ["kind", "cue"]).groupBy("kind", "value")
+                       .agg((1 - F.exp(F.sum(F.log(1 - F.col("trusted"))))).alias("score")))
+        now = found.agg(F.sum("score")).first()[0] or 0.0
+        if now <= before * (1 + 1e-9):  # scores only ever rise, so the graph is at rest
             return found
         known, before = seeds.unionByName(found), now
 
@@ -126,19 +136,21 @@ def personal_data(docs: DataFrame, support: int = SUPPORT, trust: float = TRUST)
 
     Spans hold start, kind (index into KINDS) and end in code points, end exclusive.
     Null and empty texts have none; repeated rows are reported each; a value
-    that two kinds claim equally goes to the first of them.
+    that two kinds claim equally goes to the first of them. The strings found are only kept
+    while this runs, where nobody else can read them.
     """
-    found = stored(fixed_formats(docs), "fixed-formats")
-    contexts = stored(_contexts(found), "identifier-places")
-    values = discover(docs, contexts, support, trust)
-    best = F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")
-    extra = (contexts.where("NOT seed").join(values, ["kind", "value"])
-             .groupBy("row_id", "start", "end").agg(best)
-             .groupBy("row_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra")))
-    base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return (found.join(extra, "row_id", "left")
-            .select("doc_id", base.alias("base"), F.coalesce("extra", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")).alias("extra"))
-            .select("doc_id", "base", F.concat("base", "extra").alias("spans")))
+    with passing_tables(docs.sparkSession, "personal-data") as keep:
+        found = keep(fixed_formats(docs))
+        contexts = keep(_contexts(found))
+        values = discover(docs, contexts, keep, support, trust)
+        best = F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")
+        extra = (contexts.where("NOT seed").join(values, ["kind", "value"])
+                 .groupBy("row_id", "start", "end").agg(best)
+                 .groupBy("row_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra")))
+        base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+        return stored(found.join(extra, "row_id", "left")
+                .select("doc_id", base.alias("base"), F.coalesce("extra", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")).alias("extra"))
+                .select("doc_id", "base", F.concat("base", "extra").alias("spans")), "personal-data")
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -9,14 +9,13 @@ figure does not reject it, as a list of limits that must all hold would.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from takeover_watch.llm.documents import whole_text
+from takeover_watch.llm.documents import let, whole_text
 from takeover_watch.workspace import stored
 
 #: Words of a window; a window found twice or more in a text counts as repeated.
@@ -51,11 +50,6 @@ RULES = (
 )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _count(text: Column, characters: str) -> Column:
     """How many characters of a class (as in a regular expression) the text has."""
     return F.length(F.regexp_replace(text, f"[^{characters}]++", "")).cast("long")
@@ -71,19 +65,19 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
         def count(ordered: Column) -> Column:
             again = F.filter(ordered, lambda w, i: (w["hash"] == F.get(ordered, i - 1)["hash"])
                              | (w["hash"] == F.get(ordered, i + 1)["hash"]))
-            return _let(F.sort_array(F.transform(again, lambda w: w["place"])), lambda places: F.aggregate(
+            return let(F.sort_array(F.transform(again, lambda w: w["place"])), lambda places: F.aggregate(
                 F.transform(places, lambda p, i: F.least(F.lit(window), F.get(places, i + 1) - p)),
                 F.lit(0), lambda total, step: total + step))
 
         ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(ordered, count))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(ordered, count))
 
     def windows(single: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(single) - window)
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(single, i + k) for k in range(window)]))
 
     hashed = F.transform(words, lambda w: F.xxhash64(w))
-    found = _let(hashed, lambda single: _let(windows(single), covered))
+    found = let(hashed, lambda single: let(windows(single), covered))
     return F.when(F.size(words) >= window, found).otherwise(0).cast("long")
 
 
@@ -96,7 +90,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
         docs["doc_id"].alias("doc_id"),
         F.struct(text.alias("text"), F.length(F.replace(spaced, F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
                  F.array_remove(F.split(spaced, " "), "").alias("words"), lines.alias("lines")).alias("t"))
-        .select("doc_id", _let(F.col("t"), lambda t: F.struct(
+        .select("doc_id", let(F.col("t"), lambda t: F.struct(
             F.size(t["words"]).cast("long").alias("n_words"),
             t["word_chars"].alias("word_chars"), _count(t["text"], "#*$%&|<>").alias("n_symbols"),
             (F.size(t["lines"]) - F.size(F.array_distinct(t["lines"]))).cast("long").alias("n_dup_lines"),

@@ -12,8 +12,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, functions as F
 
 from takeover_watch.llm.documents import numbered, whole_text
-from takeover_watch.llm.spans import count_of, find, joined, overlap
-from takeover_watch.workspace import stored
+from takeover_watch.llm.spans import count_of, find, joined, marked_overlaps
+from takeover_watch.workspace import passing_tables, stored
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN, ACCESS, HEX, RANDOM = range(4)
@@ -23,7 +23,7 @@ _ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\x22\x27]?\x20*[:=]\x20*
 _ASSIGNED = r"^(?i:password|passwd|secret|token|api_?key)[\x22\x27]?\x20*[:=]\x20*[\x22\x27]?" + _VALUE + "{6,}"
 _ACCESS = r"AKIA[A-Z0-9]{16,}+"
 _HEX = r"[0-9a-f]{24,}+"
-_LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+_LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
 
 #: Characters of the chains; position 0 stands for any other one and for the beginning.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -44,9 +44,8 @@ def known_forms(docs: DataFrame) -> DataFrame:
     assigned = F.filter(find(F.col("text"), _ASSIGN, ASSIGN), lambda s: s["value"].rlike(_ASSIGNED))
     base = F.concat(assigned, find(F.col("text"), _ACCESS, ACCESS), find(F.col("text"), _HEX, HEX))
     return (rows.select("row_id", "doc_id", base.alias("base"), find(F.col("text"), _LONG, RANDOM).alias("long"))
-            .withColumn("long", F.transform("long", lambda s: F.struct(
-                s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
-                F.exists("base", lambda b: overlap(s, b)).alias("secret")))))
+            .withColumn("long", F.transform(marked_overlaps(F.col("long"), F.col("base")), lambda s: F.struct(
+                *[s["span"][f].alias(f) for f in ("start", "kind", "end", "value")], s["hit"].alias("secret")))))
 
 
 def character_evidence(found: DataFrame) -> list[float]:
@@ -90,17 +89,20 @@ def secrets(docs: DataFrame, evidence: float = EVIDENCE) -> DataFrame:
 
     Spans hold start, kind (index into KINDS) and end in code points, end exclusive.
     Null and empty texts have none; repeated rows are reported each; an empty
-    table gives an empty result.
+    table gives an empty result. The strings found are only kept while this runs, where
+    nobody else can read them.
     """
-    found = stored(known_forms(docs), "known-secrets")
-    ratio = character_evidence(found)
-    # Secrets found among the names must not count as names: learn once more without them.
-    names = F.filter("long", lambda s: s["secret"] | (_evidence(s["value"], ratio) < evidence))
-    ratio = character_evidence(found.withColumn("long", names))
-    extra = F.filter("long", lambda s: ~s["secret"] & (_evidence(s["value"], ratio) >= evidence))
-    places = lambda spans: F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return found.select("doc_id", places("base").alias("base"), F.concat(places("base"), places(extra)).alias("spans"))
+    with passing_tables(docs.sparkSession, "secrets") as keep:
+        found = keep(known_forms(docs))
+        ratio = character_evidence(found)
+        # Secrets found among the names must not count as names: learn once more without them.
+        names = F.filter("long", lambda s: s["secret"] | (_evidence(s["value"], ratio) < evidence))
+        ratio = character_evidence(found.withColumn("long", names))
+        extra = F.filter("long", lambda s: ~s["secret"] & (_evidence(s["value"], ratio) >= evidence))
+        places = lambda spans: F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+        return stored(found.select("doc_id", places("base").alias("base"),
+                                   F.concat(places("base"), places(extra)).alias("spans")), "secrets")
 
 
 def secrets_report(docs: DataFrame) -> DataFrame:
