@@ -28,6 +28,8 @@ _LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
 #: Characters of the chains; position 0 stands for any other one and for the beginning.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STATES = len(ALPHABET) + 1
+#: Places are first sifted by hash bucket, so that the broadcast has at most this many rows.
+BUCKETS = 65_536
 #: Natural logarithm of how many times likelier the random chain must be.
 EVIDENCE = 16.0
 #: Sightings after which a character's own successors count as much as the general ones.
@@ -48,20 +50,21 @@ def known_forms(docs: DataFrame) -> DataFrame:
                 *[s["span"][f].alias(f) for f in ("start", "kind", "end", "value")], s["hit"].alias("secret")))))
 
 
-def character_evidence(found: DataFrame) -> list[float]:
+def character_evidence(strings: DataFrame) -> list[float]:
     """Log-ratio of the two chains for each pair of characters, learned from all labelled strings.
 
+    ``strings`` has a row for each different value and label (``secret``), seen ``n`` times.
+
     At most 2 x 68 x 68 counts come back, whatever the size of the corpus. After a
     character seen only a few times a chain goes by how common the next one is in
     general, so the odd unknown secret among the names does not teach it secrets.
     An empty corpus gives no evidence at all.
     """
-    chars = F.split("s.value", "")
+    chars = F.split("value", "")
     pairs = F.zip_with(F.concat(F.array(F.lit("")), chars), chars, lambda a, b: _state(a) * STATES + _state(b))
-    counts = (found.select(F.explode("long").alias("s"))
-              .select(F.col("s.secret").alias("secret"), F.explode(pairs).alias("pair"))
+    counts = (strings.select("secret", "n", F.explode(pairs).alias("pair"))
               .where("pair IS NOT NULL")  # after the last character
-              .groupBy("secret", "pair").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("secret", "pair").agg(F.sum("n").alias("n")))
     seen = {True: [0.0] * STATES ** 2, False: [0.0] * STATES ** 2}
     for row in counts.collect():
         seen[row["secret"]][row["pair"]] = row["n"]
@@ -94,15 +97,22 @@ def secrets(docs: DataFrame, evidence: float = EVIDENCE) -> DataFrame:
     """
     with passing_tables(docs.sparkSession, "secrets") as keep:
         found = keep(known_forms(docs))
-        ratio = character_evidence(found)
+        # Most strings are words that occur again and again; each different one is scored once.
+        strings = keep(found.select(F.explode("long").alias("s")).groupBy("s.value", "s.secret")
+                       .agg(F.count(F.lit(1)).alias("n")).repartition(2 * docs.sparkSession.sparkContext.defaultParallelism))
+        ratio = character_evidence(strings)
         # Secrets found among the names must not count as names: learn once more without them.
-        names = F.filter("long", lambda s: s["secret"] | (_evidence(s["value"], ratio) < evidence))
-        ratio = character_evidence(found.withColumn("long", names))
-        extra = F.filter("long", lambda s: ~s["secret"] & (_evidence(s["value"], ratio) >= evidence))
-        places = lambda spans: F.transform(spans, lambda s: F.struct(
-            s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-        return stored(found.select("doc_id", places("base").alias("base"),
-                                   F.concat(places("base"), places(extra)).alias("spans")), "secrets")
+        ratio = character_evidence(strings.where(F.col("secret") | (_evidence(F.col("value"), ratio) < evidence)))
+        bucket = F.pmod(F.xxhash64("value"), F.lit(BUCKETS)).alias("bucket")
+        random = keep(strings.where(~F.col("secret") & (_evidence(F.col("value"), ratio) >= evidence)).select("value", bucket))
+        places = (found.select("row_id", F.explode(F.filter("long", lambda s: ~s["secret"])).alias("s"))
+                  .select("row_id", "s.start", "s.kind", "s.end", "s.value", F.pmod(F.xxhash64("s.value"), F.lit(BUCKETS)).alias("bucket"))
+                  .join(F.broadcast(random.select("bucket").distinct()), "bucket", "left_semi").join(random.select("value"), "value"))
+        extra = places.groupBy("row_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra"))
+        base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+        spans = F.when(F.col("extra").isNull(), base).otherwise(F.concat(base, "extra"))
+        return stored(found.select("row_id", "doc_id", "base").join(extra, "row_id", "left")
+                      .select("doc_id", base.alias("base"), spans.alias("spans")), "secrets")
 
 
 def secrets_report(docs: DataFrame) -> DataFrame:
