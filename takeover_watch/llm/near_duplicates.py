@@ -15,6 +15,7 @@ similar fingerprints yields a spanning forest of its links, never all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, combinations
 from math import comb, inf
 
@@ -30,6 +31,8 @@ BITS = 64
 SEED = 42
 #: A key written and shuffled costs as much as this many comparisons of two fingerprints.
 KEY_COST = 300
+#: Fingerprints sharing a key that one task compares with each other; larger groups are split first.
+LARGE = 20_000
 
 
 def fingerprint(text: str, shingle: int) -> bytes:
@@ -149,6 +152,29 @@ def _keyed(marks: DataFrame, parts: list[tuple[list[int], int]]) -> DataFrame:
     return marks.select("fingerprint").mapInArrow(run, "part int, key long, fingerprint long")
 
 
+def split_large_groups(keyed: DataFrame, distance: int) -> DataFrame:
+    """The same columns with every group over LARGE divided further, so that many tasks share its comparisons.
+
+    The pigeonhole once more: of ``distance`` + 1 sets of bits, two linked fingerprints
+    agree in at least one, so each member of a large group gets a key for each set. What is
+    still too large is divided again by other sets.
+    """
+    ways = [[range(k, BITS, distance + 1) for k in range(distance + 1)],  # every fifth bit, then neighbouring bits
+            [range(k * BITS // (distance + 1), (k + 1) * BITS // (distance + 1)) for k in range(distance + 1)]]
+    settled = []
+    for way in ways:
+        large = stored(keyed.groupBy("part", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE)
+                       .select("part", "key"), "large-groups")
+        if large.isEmpty():
+            break
+        settled.append(keyed.join(large, ["part", "key"], "left_anti"))
+        masks = np.array([sum(1 << b for b in bits) for bits in way], np.uint64).view(np.int64).tolist()
+        keys = F.array(*[F.xxhash64("key", F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(masks)])
+        keyed = stored(keyed.join(large, ["part", "key"], "left_semi").select("part", F.explode(keys).alias("key"), "fingerprint"),
+                       "split-groups")
+    return reduce(DataFrame.unionByName, settled, keyed)
+
+
 def spanning_links(marks: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links of at most ``distance`` bits that connect whatever such links connect, one fewer than members."""
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -233,7 +259,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     rows = stored(fingerprints(docs, shingle), "fingerprints")
     marks = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     parts = choose_parts(*bit_statistics(marks), distance)
-    roots = components(_links(_keyed(marks, parts), distance))
+    roots = components(_links(split_large_groups(_keyed(marks, parts), distance), distance))
     rooted = marks.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint"))
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

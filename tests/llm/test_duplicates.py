@@ -5,8 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from takeover_watch.llm import near_duplicates as near_duplicates_module
 from takeover_watch.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from takeover_watch.llm.near_duplicates import (choose_parts, components, drop_near_duplicates, near_duplicates,
                                                 spanning_links)
@@ -130,3 +132,21 @@ def test_components_of_a_long_chain(spark):
     chain = [(k, k + 1) for k in range(0, 300)] + [(1000, 1001), (1001, 1000), (5, 5)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {k: 0 for k in range(1, 301)} | {1001: 1000}
+
+
+def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
+    """Fingerprints that agree in their upper half, as from a long template, fall into one group at first."""
+    monkeypatch.setattr(near_duplicates_module, "LARGE", 200)
+    rng = np.random.default_rng(6)
+    centres = rng.integers(0, 2**31, 700)
+    marks = np.unique(np.concatenate([centres, *[centres ^ (1 << rng.integers(0, 31, 700)) ^ (1 << rng.integers(0, 31, 700))
+                                                 for _ in range(3)]])).astype(np.int64) | (5 << 40)
+    keyed = spark.createDataFrame([(0, 5, int(m)) for m in marks], "part int, key long, fingerprint long")
+    groups = near_duplicates_module.split_large_groups(keyed, 4)
+    assert groups.groupBy("part", "key").count().agg(F.max("count")).first()[0] <= 200
+
+    def roots(keyed):
+        links = near_duplicates_module._links(keyed, 4)
+        return {r["node"]: r["root"] for r in components(links).collect()}
+
+    assert roots(groups) == roots(keyed) and len(roots(keyed)) > 1_000
