@@ -115,8 +115,10 @@ def spelling_variants(occurrences: DataFrame, shortest: int = SHORTEST, least: i
     as often, else null; ``root`` is the end of the chain of forms. An empty table gives an
     empty result.
     """
+    # Different words are few bytes but much work: spread them over all cores.
+    spread = 2 * occurrences.sparkSession.sparkContext.defaultParallelism
     words = stored(occurrences.where(F.length("word") >= shortest).groupBy("word")
-                   .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least), "spelling-words")
+                   .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).repartition(spread), "spelling-words")
     nearest = stored(near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.first("n").alias("own_n"),
         F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
