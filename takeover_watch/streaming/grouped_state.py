@@ -40,6 +40,11 @@ class GroupedState:
         paths = [f"{folder}/batch={v}" for folder, v in latest.items() if v is not None]
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest rows of all groups."""
+        groups = {unquote(name.removeprefix("group=")) for name in subfolders(spark, self.path)}
+        return self.before(spark, 2 ** 62, groups)
+
     def replace(self, rows: DataFrame, batch_id: int, group: Column, groups: set[str]) -> DataFrame:
         """Write these whole groups as the version of ``batch_id`` and return them as stored.
 
