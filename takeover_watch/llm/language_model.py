@@ -1,13 +1,16 @@
-"""Log-probabilities of texts under a small neural language model of the corpus.
+"""Log-probabilities of texts under a small log-bilinear language model of the corpus.
 
 Every word seen often enough has vectors of its own, so the model grows with the
 corpus; rare words share those of a class of words with the same ending. The
-vectors of the two words before a word add up and set how strongly each hidden
-unit speaks; each unit has a distribution over all classes, made of their own
-vectors. Noise-contrastive estimation trains the vectors on every text. The units'
-distributions are normalised once, so each context's probabilities add up to one
-at a cost that does not depend on the number of words. Within a class of rare words
-each has its share of the class's occurrences.
+vectors of the two words before a word add up, and their product with the vector of
+a class says how many times likelier than usual that class follows.
+Noise-contrastive estimation trains the vectors on every text.
+
+Probabilities are normalised in two levels, so their cost grows only with the square
+root of the number of classes: classes with similar vectors form a group, a context
+gives each group a probability by the mean and spread of its vectors, and each class
+one within its group. Within a class of rare words each has its share of the class's
+occurrences.
 
 Word counts cover the corpus and are never held in one place: the words with
 vectors and other frequent ones travel to the tasks, the rest are looked up by a join.
@@ -32,11 +35,17 @@ END = ENDINGS
 SHARED = END + 1
 #: Words that every task knows with their counts besides those with vectors, and the longest of them in bytes.
 FREQUENT, LONGEST = 200_000, 64
-#: Hidden units, noise words for each token, tokens that share them, tokens per step, and length of a step.
-WIDTH, NOISE, GROUP, STEP, RATE = 12, 8, 16, 2048, 0.15
+#: Most words with vectors of their own, which every task holds: beyond it, a word must be seen more often to have them.
+MOST = 1_000_000
+#: Length of a vector, noise words for each token, tokens that share them, tokens per step, and length of a step.
+WIDTH, NOISE, GROUP, STEP, RATE = 16, 16, 32, 4096, 0.1
+#: Largest logarithm of a ratio while learning; tokens scored together, and rows of one matrix product.
+STEEPEST, TOGETHER, ROWS = 20, 65_536, 1024
 #: Tokens that one task learns from first, so that all tasks go on from the same vectors; a smaller corpus is
 #: read again until so many tokens have been seen, but at most REPEATS times.
 FIRST, REPEATS = 4_000_000, 40
+#: Tokens that each task learns from after that, if there are more than the cores can share out.
+PER_TASK = 16_000_000
 #: Rows of vectors that travel together.
 BLOCK = 4096
 
@@ -76,6 +85,18 @@ class Vocabulary(dict):
         classes[:-1][~known] = [w[-1] % ENDINGS for w in others]
         return classes, at[known], others
 
+    def read_all(self, texts: list[str]) -> Iterator[list[tuple[np.ndarray, np.ndarray, list[bytes]]]]:
+        """All texts read, in lists of about TOGETHER tokens."""
+        found, tokens = [], 0
+        for text in texts:
+            found.append(self.read(text))
+            tokens += len(found[-1][0])
+            if tokens >= TOGETHER:
+                yield found
+                found, tokens = [], 0
+        if found:
+            yield found
+
 
 def contexts(classes: np.ndarray) -> np.ndarray:
     """Each token's class after the two before it, in three rows; a text begins after two ends."""
@@ -83,23 +104,35 @@ def contexts(classes: np.ndarray) -> np.ndarray:
     return np.stack([padded[:-2], padded[1:-1], padded[2:]])
 
 
+def _log_total(logs: np.ndarray) -> np.ndarray:
+    """Logarithm of each row's sum of exponentials."""
+    with np.errstate(over="ignore"):
+        total = np.exp(logs).sum(1)
+    extreme = ~((total > 1e-30) & (total < 1e30))
+    total[extreme] = 1
+    found = np.log(total)
+    if extreme.any():
+        top = logs[extreme].max(1)
+        found[extreme] = top + np.log(np.exp(logs[extreme] - top[:, None]).sum(1))
+    return found
+
+
 class Network:
-    """Vectors of the classes: two as a word before (one for each place), one as the word that follows."""
+    """Vectors of the classes: two as a word before (one for each place), one as the word that follows.
+
+    The last number of a context is always 1, so that of a class is its own weight in any context.
+    """
 
     def __init__(self, share: np.ndarray) -> None:
         """``share``: how much of the corpus each class makes up."""
         draw = np.random.default_rng(11)
         self.share, self.size = share, len(share)
-        self.vectors = draw.normal(0, 0.3, (3 * self.size, WIDTH)).astype(np.float32)
+        self.vectors = draw.normal(0, 0.1, (3 * self.size, WIDTH)).astype(np.float32)
+        self.vectors[:, -1] = np.repeat([1, 0, 0], self.size)
         self.steps = np.zeros(len(self.vectors), np.float32)  # squared slopes so far
 
-    def _speak(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """How strongly each hidden unit speaks after two classes; adds up to one."""
-        guess = self.vectors[first] + self.vectors[self.size + second]
-        guess -= guess.max(1, keepdims=True)
-        np.exp(guess, out=guess)
-        guess /= guess.sum(1, keepdims=True)
-        return guess
+    def _context(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self.vectors[first] + self.vectors[self.size + second]
 
     def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         order = np.argsort(rows)
@@ -119,29 +152,66 @@ class Network:
             groups = len(target) // GROUP
             noise = 2 * self.size + np.minimum(np.searchsorted(heap, draw.random(groups * NOISE) * heap[-1]), self.size - 1)
             target = 2 * self.size + target
-            units = self._speak(first, second)
-            real, drawn = np.exp(self.vectors[target]), np.exp(self.vectors[noise])
-            # How many times likelier than without context; its slope for corpus and for noise.
-            times = np.einsum("ij,ij->i", units, real)
-            real *= (-NOISE / (times * (times + NOISE)))[:, None]
-            grouped, others = units.reshape(groups, GROUP, WIDTH), drawn.reshape(groups, NOISE, WIDTH)
-            down = 1 / (grouped @ others.transpose(0, 2, 1) + NOISE)
-            pull = real + (down @ others).reshape(-1, WIDTH)
-            pull -= np.einsum("ij,ij->i", units, pull)[:, None]
-            pull *= units
-            pushed = (down.transpose(0, 2, 1) @ grouped).reshape(-1, WIDTH) * drawn
-            self._move(np.concatenate([target, noise]), np.concatenate([real * units, pushed]))
+            context, real = self._context(first, second), self.vectors[target]
+            grouped, drawn = context.reshape(groups, GROUP, WIDTH), self.vectors[noise].reshape(groups, NOISE, WIDTH)
+            # How many times likelier than without context, then how wrong that is for corpus and for noise.
+            times = np.exp(np.clip(np.einsum("ij,ij->i", context, real), -STEEPEST, STEEPEST))
+            up = (-NOISE / (times + NOISE))[:, None]
+            times = np.exp(np.clip(grouped @ drawn.transpose(0, 2, 1), -STEEPEST, STEEPEST))
+            down = times / (times + NOISE)
+            pull = up * real + (down @ drawn).reshape(-1, WIDTH)
+            pull[:, -1] = 0
+            pushed = (down.transpose(0, 2, 1) @ grouped).reshape(-1, WIDTH)
+            self._move(np.concatenate([target, noise]), np.concatenate([up * context, pushed]))
             self._move(np.concatenate([first, self.size + second]), np.concatenate([pull, pull]))
 
     def finish(self) -> None:
-        """Make each hidden unit's distribution over the classes add up to one."""
-        spoken = self.share[:, None] * np.exp(self.vectors[2 * self.size:].astype(float))
-        self.spoken = (spoken / spoken.sum(0)).astype(np.float32)
+        """Form groups of classes with similar vectors, about as many as a group has classes."""
+        vectors = self.vectors[2 * self.size:]
+        groups = [np.arange(self.size)]
+        for _ in range(round(np.log2(self.size) / 2)):
+            halves = []
+            for group in groups:  # cut in the middle of the direction in which its vectors differ most
+                share = self.share[group]
+                apart = vectors[group] - share @ vectors[group] / share.sum()
+                order = np.argsort(apart @ np.linalg.eigh((apart.T * share) @ apart)[1][:, -1], kind="stable")
+                halves += [group[order[:len(order) // 2]], group[order[len(order) // 2:]]]
+            groups = halves
+        self.group = np.empty(self.size, np.int32)
+        self.follow = vectors.copy()
+        self.follow[:, -1] += np.log(self.share)
+        self.within = [self.follow[group] for group in groups]
+        # The mean of exp(context * vector) over a group, as if its vectors were normally distributed.
+        self.groups = np.empty((len(groups), 2 * WIDTH), np.float32)
+        for k, group in enumerate(groups):
+            self.group[group], share = k, self.share[group]
+            mean = share @ vectors[group] / share.sum()
+            self.groups[k] = np.concatenate([mean, share @ (vectors[group] - mean) ** 2 / share.sum() / 2])
+            self.groups[k, WIDTH - 1] += np.log(share.sum())
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """log10 P(class | two classes before) of each token."""
-        first, second, target = tokens
-        return np.log10(np.einsum("ij,ij->i", self._speak(first, second), self.spoken[target]))
+        group = self.group[tokens[2]]
+        order = np.argsort(group, kind="stable")
+        (first, second, target), group = tokens[:, order], group[order]
+        context = self._context(first, second)
+        squares = np.concatenate([context, context * context], 1)
+        found = np.einsum("ij,ij->i", context, self.follow[target]) + np.einsum("ij,ij->i", squares, self.groups[group])
+        for k in range(0, len(found), ROWS):
+            found[k:k + ROWS] -= _log_total(squares[k:k + ROWS] @ self.groups.T)
+        ends = np.searchsorted(group, np.arange(len(self.within)), "right")
+        for vectors, start, end in zip(self.within, [0, *ends], ends):
+            for k in range(start, end, ROWS):
+                found[k:min(end, k + ROWS)] -= _log_total(context[k:min(end, k + ROWS)] @ vectors.T)
+        result = np.empty_like(found)
+        result[order] = found / np.float32(np.log(10))
+        return result
+
+    def text_scores(self, texts: list[np.ndarray]) -> np.ndarray:
+        """log10 P of each text, given as the classes of its tokens; texts share the matrix products."""
+        tokens = np.concatenate([contexts(classes) for classes in texts], 1)
+        each = np.concatenate([self.log_probabilities(tokens[:, k:k + TOGETHER]) for k in range(0, tokens.shape[1], TOGETHER)])
+        return np.add.reduceat(each.astype(float), np.cumsum([0, *map(len, texts[:-1])]))
 
 
 def _learn(docs: DataFrame, vocabulary, network: Network, tasks: int, repeats: int) -> Network:
@@ -151,9 +221,8 @@ def _learn(docs: DataFrame, vocabulary, network: Network, tasks: int, repeats: i
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, draw, kept = deepcopy(start.value), np.random.default_rng(12), []
         for batch in batches:
-            texts = [contexts(vocabulary.value.read(t)[0]) for t in batch.column("text").to_pylist()]
-            if texts:
-                tokens = np.concatenate(texts, 1)
+            for texts in vocabulary.value.read_all(batch.column("text").to_pylist()):
+                tokens = np.concatenate([contexts(classes) for classes, _, _ in texts], 1)
                 own.learn(tokens, draw)
                 if repeats > 1:
                     kept.append(tokens.astype(np.int32))
@@ -186,10 +255,13 @@ def train(docs: DataFrame, vocabulary, share: np.ndarray, tokens: int) -> Networ
     network = Network(share)
     if tokens:
         part = min(1.0, FIRST / tokens)
-        first = docs if part == 1 else docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
+        # Drawn by many tasks before one learns from them.
+        first = docs if part == 1 else stored(
+            docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(2 ** 53)) < int(part * 2 ** 53)), "first-texts")
         network = _learn(first, vocabulary, network, 1, max(1, min(REPEATS, FIRST // tokens)))
         if part < 1:
-            network = _learn(docs, vocabulary, network, docs.sparkSession.sparkContext.defaultParallelism, 1)
+            tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // PER_TASK)
+            network = _learn(docs, vocabulary, network, tasks, 1)
     network.finish()
     return network
 
@@ -212,13 +284,16 @@ def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
     learned = rows.where("NOT held_out")
     counts = stored(_count_words(learned), "word-counts")
     texts = learned.count()
-    own = (F.col("n") >= OFTEN) & (F.octet_length("word") <= LONGEST)
+    short = F.octet_length("word") <= LONGEST
+    levels = [OFTEN << k for k in range(50)]
     totals = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-                        F.count_if(own).alias("own")).first()
+                        F.array(*[F.count_if(short & (F.col("n") >= n)) for n in levels]).alias("own")).first()
+    often, n_own = next((n, found) for n, found in zip(levels, totals["own"]) if found <= MOST)
+    own = short & (F.col("n") >= often)
     tokens, distinct = totals["n"] + texts, totals["words"] + (texts > 0)
     frequent = (counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word")
-                .limit(max(FREQUENT, totals["own"])).toArrow())
-    vocabulary = Vocabulary(frequent.column("word").to_pylist(), frequent.column("n").to_pylist(), totals["own"])
+                .limit(max(FREQUENT, n_own)).toArrow())
+    vocabulary = Vocabulary(frequent.column("word").to_pylist(), frequent.column("n").to_pylist(), n_own)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     # Occurrences and words of each ending, without the words that have classes of their own.
@@ -239,13 +314,12 @@ def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
         log_count = np.log10(words.counts + 0.5)
         for batch in batches:
             found = []
-            for text in batch.column("text").to_pylist():
-                classes, at, others = words.read(text)
-                n, known = len(classes), log_count[at]
-                found.append((n, len(at) + (texts > 0), known.sum() + log_end - n * log_all,
-                              model.log_probabilities(contexts(classes)).sum(dtype=float) - log_size[classes].sum()
-                              + known[at >= words.own].sum(),
-                              [w.decode() for w in others]))
+            for read in words.read_all(batch.column("text").to_pylist()):
+                for (classes, at, others), score in zip(read, model.text_scores([r[0] for r in read])):
+                    n, known = len(classes), log_count[at]
+                    found.append((n, len(at) + (texts > 0), known.sum() + log_end - n * log_all,
+                                  score - log_size[classes].sum() + known[at >= words.own].sum(),
+                                  [w.decode() for w in others]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_id"), batch.column("doc_id"), batch.column("held_out"),
                  *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.float64(),

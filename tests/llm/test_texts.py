@@ -127,7 +127,9 @@ def test_extract_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_language_model_counts_and_gain(spark, monkeypatch):
+@pytest.mark.parametrize("most", [language_model.MOST, 40])  # words with vectors: all frequent ones, or the most frequent
+def test_language_model_counts_and_gain(spark, monkeypatch, most):
+    monkeypatch.setattr(language_model, "MOST", most)
     monkeypatch.setattr(language_model, "FREQUENT", 80)  # so that most words are looked up by the join
     rng = random.Random(8)
     follow = {k: [f"w{(k * 7 + j) % 120}" for j in range(3)] for k in range(120)}
@@ -163,6 +165,11 @@ def test_language_model_is_normalised():
         assert (10.0 ** model.log_probabilities(every)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_sums_of_extreme_ratios_are_exact():
+    logs = np.array([[0, 0], [300, 299], [-500, -500], [1, -900]], np.float32)
+    assert language_model._log_total(logs) == pytest.approx(np.logaddexp(*logs.T.astype(float)), rel=1e-6)
+
+
 @pytest.mark.parametrize("first, least", [
     (language_model.FIRST, 0.8),  # one task learns, many times over
     (10_000, 0.4),  # several tasks go on after it, each reading its texts once
