@@ -39,8 +39,9 @@ FREQUENT, LONGEST = 200_000, 64
 MOST = 1_000_000
 #: Length of a vector, noise words for each token, tokens that share them, tokens per step, and length of a step.
 WIDTH, NOISE, GROUP, STEP, RATE = 16, 16, 32, 4096, 0.1
-#: Largest logarithm of a ratio while learning; tokens scored together, and rows of one matrix product.
-STEEPEST, TOGETHER, ROWS = 20, 65_536, 1024
+#: Largest logarithm of a ratio while learning; tokens scored together; and multiplications in one matrix product,
+#: few enough that the matrix library starts no threads of its own beside the other tasks.
+STEEPEST, TOGETHER, PRODUCT = 20, 65_536, 2 ** 18
 #: Tokens that one task learns from first, so that all tasks go on from the same vectors; a smaller corpus is
 #: read again until so many tokens have been seen, but at most REPEATS times.
 FIRST, REPEATS = 4_000_000, 40
@@ -117,6 +118,12 @@ def _log_total(logs: np.ndarray) -> np.ndarray:
     return found
 
 
+def _log_totals(contexts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each context, the logarithm of the sum of exp(context * vector) over all vectors."""
+    rows = max(1, PRODUCT // vectors.size)
+    return np.concatenate([_log_total(contexts[k:k + rows] @ vectors.T) for k in range(0, len(contexts), rows)])
+
+
 class Network:
     """Vectors of the classes: two as a word before (one for each place), one as the word that follows.
 
@@ -197,12 +204,11 @@ class Network:
         context = self._context(first, second)
         squares = np.concatenate([context, context * context], 1)
         found = np.einsum("ij,ij->i", context, self.follow[target]) + np.einsum("ij,ij->i", squares, self.groups[group])
-        for k in range(0, len(found), ROWS):
-            found[k:k + ROWS] -= _log_total(squares[k:k + ROWS] @ self.groups.T)
+        found -= _log_totals(squares, self.groups)
         ends = np.searchsorted(group, np.arange(len(self.within)), "right")
         for vectors, start, end in zip(self.within, [0, *ends], ends):
-            for k in range(start, end, ROWS):
-                found[k:min(end, k + ROWS)] -= _log_total(context[k:min(end, k + ROWS)] @ vectors.T)
+            if end > start:
+                found[start:end] -= _log_totals(context[start:end], vectors)
         result = np.empty_like(found)
         result[order] = found / np.float32(np.log(10))
         return result
