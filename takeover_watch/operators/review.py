@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, SUCCESS_LABEL, RiskThresholds
+from takeover_watch.functions.epoch import utc_day
 from takeover_watch.operators.alerting import alert_inputs, first_alerts
 from takeover_watch.operators.gold import gold_from_silver
+from takeover_watch.operators.sequences import running_state
 
 REPORT = ("case_id", "uid", "dat_ref", "reported_at")
 
@@ -15,30 +17,33 @@ def account_state_at_report(silver: DataFrame, cases: DataFrame, t: RiskThreshol
     """One row per takeover report: what the account's logins up to that moment had shown.
 
     Logins are first reduced to what can change an answer: a count per second, the second
-    each device was first seen and the second each day first broke a rule. Only these few
-    rows meet the reports of their account.
+    each device was first seen and the second each day first broke a rule. Reports take their
+    place among these, and what was known by then is carried along the account's timeline, so
+    an account with many logins and many reports costs no more than their sum.
     """
     c = F.col
     reports = cases.select(*REPORT).distinct()
     rows = silver.join(reports.select(c("uid").alias("UID")).distinct(), "UID", "left_semi")
-    seconds = rows.groupBy("UID", c("DT_EVENT").alias("at")).agg(
+    seconds = rows.where("DT_EVENT IS NOT NULL").groupBy("UID", c("DT_EVENT").alias("at")).agg(
         F.count(F.lit(1)).alias("logins"), F.min("IMEI").alias("device"),
         F.max(c("ERROR_INF") == SUCCESS_LABEL).alias("success"))
     devices = (rows.where("IMEI IS NOT NULL").groupBy("UID", "IMEI").agg(F.min("DT_EVENT").alias("at"))
-               .groupBy("UID", "at").agg(F.count(F.lit(1)).alias("new_devices")))
+               .groupBy("UID", "at").agg(F.count(F.lit(1)).alias("devices")))
     flags = (first_alerts(alert_inputs(rows), t).groupBy("UID", c("alert_at").alias("at"))
-             .agg(F.count(F.lit(1)).alias("flagged")))
-    facts = seconds.join(devices, ["UID", "at"], "left").join(flags, ["UID", "at"], "left")
-    known = reports.join(facts, (reports["uid"] == facts["UID"]) & (c("at") <= c("reported_at")), "left")
-
-    def total(column: str) -> F.Column:
-        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
-
-    return known.groupBy(*[reports[k] for k in REPORT]).agg(
-        total("logins").alias("logins"), total("new_devices").alias("devices"), F.max("at").alias("last_login_at"),
-        F.max(F.when(c("success"), c("at"))).alias("last_success_at"),
-        F.max_by("device", F.when(c("device").isNotNull(), c("at"))).alias("last_device"),
-        total("flagged").alias("flagged_days"))
+             .agg(F.count(F.lit(1)).alias("flagged_days")))
+    facts = seconds.join(devices, ["UID", "at"], "left").join(flags, ["UID", "at"], "left").select(
+        "UID", "at", "logins", "devices", "flagged_days", c("at").alias("last_login_at"),
+        F.when(c("success"), c("at")).alias("last_success_at"),
+        F.when(c("device").isNotNull(), F.struct("at", "device")).alias("last"), F.lit(False).alias("is_report"))
+    asked = reports.select(c("uid").alias("UID"), c("reported_at").alias("at"), "case_id", "dat_ref",
+                           F.lit(True).alias("is_report"))
+    # A report comes after the logins of its own second.
+    timeline = facts.unionByName(asked, allowMissingColumns=True).withColumn("day", utc_day(c("at")))
+    known = running_state(timeline, ["UID"], ["at", "is_report"], "day", ["logins", "devices", "flagged_days"],
+                          ["last_login_at", "last_success_at", "last"])
+    return known.where("is_report").select(
+        "case_id", c("UID").alias("uid"), "dat_ref", c("at").alias("reported_at"), "logins", "devices", "last_login_at",
+        "last_success_at", c("last.device").alias("last_device"), "flagged_days")
 
 
 def time_to_report(silver: DataFrame, cases: DataFrame, t: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -109,3 +109,25 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order_col: str, value
     offsets = chunk_max.select(*keys, chunk_col, F.max("_chunk_max").over(before).alias("_earlier"))
     joined = local.join(offsets, [*keys, chunk_col], "left")
     return joined.withColumn(out_col, F.greatest(c("_local"), c("_earlier"))).drop("_local", "_earlier")
+
+
+def running_state(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], chunk_col: str,
+                  sums: Sequence[str], peaks: Sequence[str]) -> DataFrame:
+    """``df`` with each column replaced by its state after the row: the key's total so far, or its largest value so far.
+
+    Same chunking as ``running_total``, for several columns at once. Rows are ordered by
+    ``order_cols``, of which ``chunk_col`` must be a non-decreasing function. Keys and chunks
+    that are NULL have no earlier chunks.
+    """
+    keys = list(keys)
+    c = F.col
+    columns = {name: F.sum for name in sums} | {name: F.max for name in peaks}
+    within = Window.partitionBy(*keys, chunk_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = df.groupBy(*keys, chunk_col).agg(*[f(name).alias(name) for name, f in columns.items()])
+    earlier = chunks.select(*keys, chunk_col, *[f(name).over(before).alias(f"_{name}") for name, f in columns.items()])
+    local = df.withColumns({name: f(name).over(within) for name, f in columns.items()})
+    zero = F.lit(0)
+    return local.join(earlier, [*keys, chunk_col], "left").withColumns(
+        {name: F.coalesce(name, zero) + F.coalesce(f"_{name}", zero) for name in sums}
+        | {name: F.greatest(name, f"_{name}") for name in peaks}).drop(*[f"_{name}" for name in columns])

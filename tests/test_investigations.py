@@ -34,6 +34,21 @@ def test_jobs_match_sql(spark, scale, name, request):
     assert_same(got, duck(base), sql)
 
 
+def test_reports_of_a_busy_account_do_not_meet_all_its_logins(spark):
+    n = 3000
+    silver = spark.range(n).selectExpr(
+        "'busy' AS UID", "'2024-11-0' || (1 + id div 1500) AS DAT_REF", "'Oper. com Sucesso' AS ERROR_INF", "'d' || (id % 7) AS IMEI",
+        "false AS TRANSACTION", "'p' AS PASSWORD", "'1' AS LATITUDE", "'2' AS LONGITUDE", "timestamp_seconds(1730419200 + id * 57) AS DT_EVENT")
+    cases = spark.range(n).selectExpr("id AS case_id", "'busy' AS uid", "'2024-11-01' AS dat_ref",
+                                      "timestamp_seconds(1730419200 + id * 57 + id % 2 * 0.5) AS reported_at")
+    states = review.account_state_at_report(silver, cases)
+    joins = [line for line in states._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "<=" in line or ">=" in line]
+    for r in states.collect():
+        assert (r["logins"], r["devices"]) == (r["case_id"] + 1, min(r["case_id"] + 1, 7))
+        assert r["last_device"] == f"d{r['case_id'] % 7}"
+
+
 def _silver(spark, rows):
     return spark.createDataFrame(rows, "UID string, IMEI string, IP string")
 
