@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from takeover_watch.functions.identifiers import packed, unpacked
 from takeover_watch.operators.cases import latest_reports
 from takeover_watch.workspace import passing_tables, stored
 
@@ -35,36 +36,41 @@ def risk_near_cases(silver: DataFrame, cases: DataFrame, restart: float = 0.3, a
     """
     spark = silver.sparkSession
     c = F.col
+    silver = silver.select(*[packed(c(name)).alias(name) for name in ("UID", "IMEI", "IP")])
     with passing_tables(spark, "risk-near-cases") as keep:
         links = keep(account_items(silver))
-        owners = keep(links.groupBy("item").agg(F.count(F.lit(1)).alias("owners")))
-        shared = keep(links.join(owners.where("owners > 1"), "item"))
-        degree = links.groupBy("UID").agg(F.count(F.lit(1)).alias("links"))
-        lone = degree.join(shared.groupBy("UID").agg(F.count(F.lit(1)).alias("n")), "UID", "left").select(
-            "UID", "links", ((c("links") - F.coalesce("n", F.lit(0))) / c("links")).alias("back"))
-        confirmed = latest_reports(cases).where("confirmed = 1").select(c("uid").alias("UID")).distinct()
+        # The passes move numbers in place of accounts and items.
+        items = keep(links.groupBy("item").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
+                     .withColumn("place", F.monotonically_increasing_id()))
+        degree = keep(links.groupBy("UID").agg(F.count(F.lit(1)).alias("links"))
+                      .withColumn("account", F.monotonically_increasing_id()))
+        shared = keep(links.join(items, "item").join(degree, "UID").select("account", "place", "owners"))
+        lone = degree.join(shared.groupBy("account").agg(F.count(F.lit(1)).alias("n")), "account", "left").select(
+            "account", "UID", "links", ((c("links") - F.coalesce("n", F.lit(0))) / c("links")).alias("back"))
+        confirmed = latest_reports(cases).where("confirmed = 1").select(packed(c("uid")).alias("UID")).distinct()
         accounts = keep(lone.join(confirmed.withColumn("is_start", F.lit(True)), "UID", "left")
                         .withColumn("is_start", F.coalesce("is_start", F.lit(False))))
         starts = accounts.where("is_start").count()
         # ``under_way``: the walkers that stand at an account and have not returned to a start since.
-        walk = keep(accounts.where("is_start").select("UID", "links", "back", F.lit(restart / max(starts, 1)).alias("under_way"))
-                    .withColumn("score", c("under_way")))
+        walk = keep(accounts.where("is_start").select(
+            "account", "links", "back", F.lit(restart / max(starts, 1)).alias("under_way")).withColumn("score", c("under_way")))
         stays = (1 - restart) ** 2
         while not walk.where(c("under_way") > c("score") * accuracy / 10).isEmpty():
             moving = walk.where("under_way > 0")
-            at_items = (shared.join(moving.select("UID", (c("under_way") / c("links")).alias("part")), "UID")
-                        .groupBy("item").agg((F.sum("part") / F.first("owners")).alias("part")))
-            arrived = (shared.join(at_items, "item").groupBy("UID").agg(F.sum("part").alias("part"))
-                       .unionByName(moving.select("UID", (c("under_way") * c("back")).alias("part")))
-                       .groupBy("UID").agg((F.sum("part") * stays).alias("under_way")))
-            walk = keep(arrived.join(walk.select("UID", "score"), "UID", "full").join(accounts, "UID").select(
-                "UID", "links", "back", F.coalesce("under_way", F.lit(0.0)).alias("under_way"),
+            at_items = (shared.join(moving.select("account", (c("under_way") / c("links")).alias("part")), "account")
+                        .groupBy("place").agg((F.sum("part") / F.first("owners")).alias("part")))
+            arrived = (shared.join(at_items, "place").groupBy("account").agg(F.sum("part").alias("part"))
+                       .unionByName(moving.select("account", (c("under_way") * c("back")).alias("part")))
+                       .groupBy("account").agg((F.sum("part") * stays).alias("under_way")))
+            walk = keep(arrived.join(walk.select("account", "score"), "account", "full")
+                        .join(accounts.select("account", "links", "back"), "account").select(
+                "account", "links", "back", F.coalesce("under_way", F.lit(0.0)).alias("under_way"),
                 (F.coalesce("score", F.lit(0.0)) + F.coalesce("under_way", F.lit(0.0))).alias("score")))
-        found = walk.join(accounts.select("UID", "is_start"), "UID")
+        found = accounts.select("account", "UID", "is_start").join(walk.select("account", "score"), "account", "left")
         everyone = silver.where("UID IS NOT NULL").select("UID").distinct()
         return stored(everyone.join(found, "UID", "left").select(
-            "UID", F.coalesce("is_start", F.lit(False)).alias("is_start"), F.coalesce("score", F.lit(0.0)).alias("score")),
-            "risk-near-cases")
+            unpacked(c("UID")).alias("UID"), F.coalesce("is_start", F.lit(False)).alias("is_start"),
+            F.coalesce("score", F.lit(0.0)).alias("score")), "risk-near-cases")
 
 
 def overlapping_device_sets(silver: DataFrame, least: float = 0.5) -> DataFrame:

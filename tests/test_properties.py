@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from takeover_watch.functions.epoch import epoch_millis, event_day, event_time
+from takeover_watch.functions.identifiers import packed, unpacked
 from takeover_watch.operators.gold import gold_from_silver
 from takeover_watch.operators.sequences import running_total, trailing_sum
 from takeover_watch.operators.silver import clean_events
@@ -93,3 +94,11 @@ def test_redelivery_and_partitioning_leave_gold_unchanged(spark, medium):
     redelivered = bronze.unionByName(bronze)  # every event delivered twice
     assert spark_rows(gold_from_silver(clean_events(redelivered))) == gold
     assert spark_rows(gold_from_silver(clean_events(bronze.repartition(13)))) == gold
+
+
+def test_packed_text_comes_back(spark):
+    texts = ["ab" * 32, "AB" * 32, "ab" * 31, "ab" * 32 + "\n", "\x01", "", "é", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed(F.col("t")).alias("p"))
+    assert all(r["t"] == r["back"] for r in rows.select("t", unpacked(F.col("p")).alias("back")).collect())
+    assert rows.select("p").distinct().count() == len(texts)
+    assert rows.selectExpr("min(length(p)) FILTER (WHERE length(t) = 64)").first()[0] == 33
