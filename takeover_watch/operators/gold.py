@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, SUCCESS_LABEL, RiskThresholds
+from takeover_watch.functions.identifiers import packed, unpacked
 from takeover_watch.functions.labels import rules_fired
 from takeover_watch.schemas import GOLD_COLUMNS
 
@@ -74,6 +75,35 @@ def gold_from_silver(silver: DataFrame, thresholds: RiskThresholds = DEFAULT_THR
             .select(*GOLD_COLUMNS))
 
 
+def gold_from_stored(silver: DataFrame, thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+                     most: int = 200_000) -> DataFrame:
+    """The rows of ``gold_from_silver`` for a stored table, which is read three times and moved once.
+
+    An account-day of up to ``most`` rows is counted where its rows meet, from its sets of
+    values. Larger ones are spread over many tasks. They are found by a hash of the account
+    and day: should a small one share it, it is counted with them.
+    """
+    c = F.col
+    rows = silver.select(*FEATURE_INPUTS, F.xxhash64(*GROUP_KEYS).alias("key"))
+    large = F.broadcast(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(c("n") > most).select("key"))
+
+    def different(value: Column) -> Column:
+        return F.size(F.collect_set(value)).cast("int")
+
+    place = F.when(c("LATITUDE").isNotNull() & c("LONGITUDE").isNotNull(), F.struct("LATITUDE", "LONGITUDE"))
+    device = packed(c("IMEI"))
+    counted = (rows.join(large, "key", "left_anti").groupBy(packed(c("UID")).alias("account"), "DAT_REF").agg(
+        F.count(F.lit(1)).cast("int").alias("ATTEMPT_ACCESS"),
+        F.count_if(is_success(c("ERROR_INF"))).cast("int").alias("SUCCESS_ACCESS"),
+        different(device).alias("DEVICES"), different(c("NETWORK")).alias("NETWORKS"),
+        different(packed(c("PASSWORD"))).alias("PASSWORDS"),
+        different(transaction_device(c("TRANSACTION"), device)).alias("TRANSACTIONS_DEVICES"),
+        different(c("APP_VERSION")).alias("APP_VERSIONS"), different(place).alias("LOCATIONS"))
+        .withColumn("UID", unpacked(c("account"))).withColumn("RISK_FLAG", risk_flag(gold_rules(thresholds))))
+    return counted.select(*GOLD_COLUMNS).unionByName(
+        gold_from_silver(rows.join(large, "key", "left_semi"), thresholds))
+
+
 def gold_for_day(silver: DataFrame, day: str,
                  thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     return gold_from_silver(silver.where(F.col("DAT_REF") == F.lit(day)), thresholds)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, RiskThresholds
-from takeover_watch.operators.gold import gold_from_silver
+from takeover_watch.operators.gold import gold_from_stored
 from takeover_watch.operators.silver import clean_events
 from takeover_watch.plans import layers as L
 from takeover_watch.workspace import passing_tables
@@ -58,5 +58,5 @@ def repair_layers(spark: SparkSession, bronze: DataFrame, names: L.LayerNames,
     L.create_gold(spark, names)
     with passing_tables(spark, "repair") as keep:
         silver = _repair(spark, names.silver, keep(clean_events(bronze)))
-        gold = _repair(spark, names.gold, keep(gold_from_silver(L.read_layer(spark, names.silver), thresholds)))
+        gold = _repair(spark, names.gold, keep(gold_from_stored(L.read_layer(spark, names.silver), thresholds)))
     return spark.createDataFrame([("silver", *r) for r in silver] + [("gold", *r) for r in gold], REPORT)

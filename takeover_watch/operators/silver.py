@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from takeover_watch.config import API_LABELS, ENDPOINT_LABELS, ERROR_LABELS
 from takeover_watch.functions.epoch import epoch_millis, event_time
+from takeover_watch.functions.identifiers import packed, unpacked
 from takeover_watch.functions.labels import label_error, label_feature, strict_boolean
-from takeover_watch.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from takeover_watch.schemas import BRONZE_COLUMNS, PSEUDONYMIZED_FIELDS, SILVER_COLUMNS
 
 
 def filter_day(df: DataFrame, day: str, column: str = "dat_ref") -> DataFrame:
@@ -51,10 +52,18 @@ def conform_columns(bronze: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(bronze: DataFrame) -> DataFrame:
-    """Silver rows of every dated bronze row; each day cleaned as its own daily run would."""
-    dated = bronze.where(F.col("dat_ref").isNotNull())
-    return conform_columns(dedup_events(filter_present(dated))).select(*SILVER_COLUMNS)
+def clean_events(bronze: DataFrame, by_day: bool = False) -> DataFrame:
+    """Silver rows of every dated bronze row; each day cleaned as its own daily run would.
+
+    Hashes move in half their length. With ``by_day`` the rows are laid out for a table
+    partitioned by day, which then needs no further rebalancing.
+    """
+    dated = filter_present(bronze.where(F.col("dat_ref").isNotNull()))
+    rows = dedup_events(dated.withColumns({name: packed(F.col(name)) for name in PSEUDONYMIZED_FIELDS}))
+    if by_day:
+        rows = rows.hint("rebalance", "dat_ref")
+    events = rows.withColumns({name: unpacked(F.col(name)) for name in PSEUDONYMIZED_FIELDS})
+    return conform_columns(events).select(*SILVER_COLUMNS)
 
 
 def clean_day(bronze: DataFrame, day: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from takeover_watch.functions.epoch import epoch_millis, event_day, event_time
 from takeover_watch.functions.identifiers import packed, unpacked
-from takeover_watch.operators.gold import gold_from_silver
+from takeover_watch.operators.gold import gold_from_silver, gold_from_stored
 from takeover_watch.operators.sequences import running_total, trailing_sum
 from takeover_watch.operators.silver import clean_events
 from takeover_watch.sources.tables import read_table
@@ -96,6 +96,13 @@ def test_redelivery_and_partitioning_leave_gold_unchanged(spark, medium):
     assert spark_rows(gold_from_silver(clean_events(bronze.repartition(13)))) == gold
 
 
+def test_stored_days_are_counted_alike_however_large(spark, medium):
+    silver = read_table(spark, medium, "login_access_silver")
+    want = spark_rows(gold_from_silver(silver))
+    assert spark_rows(gold_from_stored(silver)) == want
+    assert spark_rows(gold_from_stored(silver, most=3)) == want
+
+
 def test_packed_text_comes_back(spark):
     texts = ["ab" * 32, "AB" * 32, "ab" * 31, "ab" * 32 + "\n", "\x01", "", "é", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed(F.col("t")).alias("p"))
