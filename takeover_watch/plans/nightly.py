@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from takeover_watch.config import DEFAULT_THRESHOLDS, RiskThresholds
 from takeover_watch.functions.epoch import utc_day
 from takeover_watch.operators.bronze import bronze_from_messages
-from takeover_watch.operators.gold import gold_from_silver
+from takeover_watch.operators.gold import gold_from_stored
 from takeover_watch.operators.silver import clean_events
 from takeover_watch.plans import layers as L
 from takeover_watch.plans.history import record_states, states
@@ -70,9 +70,9 @@ def run_night(spark: SparkSession, messages: DataFrame, names: L.LayerNames, nig
                 .groupBy(c("dat_ref").alias("DAT_REF")).agg(F.count(F.lit(1)).alias("appended_rows")).collect())
     days = [r["DAT_REF"] for r in appended]  # one entry per day
     if days:
-        L.replace_days(spark, names.silver, clean_events(bronze.where(c("dat_ref").isin(days)).drop("run_day")))
+        L.replace_days(spark, names.silver, clean_events(bronze.where(c("dat_ref").isin(days)), by_day=True), rebalance=False)
         silver = L.read_layer(spark, names.silver).where(c("DAT_REF").isin(days))
-        L.replace_days(spark, names.gold, gold_from_silver(silver, thresholds))
+        L.replace_days(spark, names.gold, gold_from_stored(silver, thresholds))
     rebuilt = L.read_layer(spark, names.gold).where(c("DAT_REF").isin(days)).groupBy("DAT_REF").agg(
         F.sum("ATTEMPT_ACCESS").alias("silver_rows"), F.count(F.lit(1)).alias("accounts"),
         F.sum("RISK_FLAG").alias("flagged"))
