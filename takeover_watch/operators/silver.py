@@ -15,6 +15,7 @@ from takeover_watch.config import API_LABELS, ENDPOINT_LABELS, ERROR_LABELS
 from takeover_watch.functions.epoch import epoch_millis, event_time
 from takeover_watch.functions.identifiers import packed, unpacked
 from takeover_watch.functions.labels import label_error, label_feature, strict_boolean
+from takeover_watch.operators.matching import mark_touched
 from takeover_watch.schemas import BRONZE_COLUMNS, PSEUDONYMIZED_FIELDS, SILVER_COLUMNS
 
 
@@ -52,18 +53,38 @@ def conform_columns(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _dated(bronze: DataFrame) -> DataFrame:
+    """The rows that silver keeps, their hashes in half their length."""
+    dated = filter_present(bronze.where(F.col("dat_ref").isNotNull()))
+    return dated.withColumns({name: packed(F.col(name)) for name in PSEUDONYMIZED_FIELDS})
+
+
+def _conformed(rows: DataFrame, by_day: bool) -> DataFrame:
+    if by_day:
+        rows = rows.hint("rebalance", "dat_ref")
+    events = rows.withColumns({name: unpacked(F.col(name)) for name in PSEUDONYMIZED_FIELDS})
+    return conform_columns(events).select(*SILVER_COLUMNS)
+
+
 def clean_events(bronze: DataFrame, by_day: bool = False) -> DataFrame:
     """Silver rows of every dated bronze row; each day cleaned as its own daily run would.
 
     Hashes move in half their length. With ``by_day`` the rows are laid out for a table
     partitioned by day, which then needs no further rebalancing.
     """
-    dated = filter_present(bronze.where(F.col("dat_ref").isNotNull()))
-    rows = dedup_events(dated.withColumns({name: packed(F.col(name)) for name in PSEUDONYMIZED_FIELDS}))
-    if by_day:
-        rows = rows.hint("rebalance", "dat_ref")
-    events = rows.withColumns({name: unpacked(F.col(name)) for name in PSEUDONYMIZED_FIELDS})
-    return conform_columns(events).select(*SILVER_COLUMNS)
+    return _conformed(dedup_events(_dated(bronze)), by_day)
+
+
+def added_events(bronze: DataFrame, night: str) -> DataFrame:
+    """What ``night`` adds to the silver rows of the nights before it (column ``run_day``), laid out by day.
+
+    Of the earlier rows only those that may equal one of the night's are moved.
+    """
+    new, old = (bronze.where(condition) for condition in (F.col("run_day") == night, F.col("run_day") < night))
+    again = mark_touched(old, new, BRONZE_COLUMNS).where("touched").drop("touched")
+    first = (_dated(new.unionByName(again)).groupBy(*BRONZE_COLUMNS).agg(F.min("run_day").alias("first"))
+             .where(F.col("first") == night).drop("first"))
+    return _conformed(first, by_day=True)
 
 
 def clean_day(bronze: DataFrame, day: str) -> DataFrame:

@@ -1,24 +1,22 @@
 """Every state that the gold rows have had, so that auditors can see what gold said on any date.
 
-A state holds from the run that first gave it to the run that changed it. Only the days
-that a run rebuilt are compared, and only their partitions of the history are rewritten.
+Each run adds the rows it changed, in a partition of its own. A state holds from the run
+that first gave it to the run that gave the next one, so adding a state closes the one before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
+from takeover_watch.functions.identifiers import packed, unpacked
 from takeover_watch.plans import layers as L
 from takeover_watch.schemas import GOLD_COLUMNS, GOLD_SCHEMA
 from takeover_watch.workspace import passing_tables
 
-HISTORY_SCHEMA = T.StructType([*GOLD_SCHEMA.fields, T.StructField("valid_from", T.StringType()),
-                               T.StructField("valid_to", T.StringType())])
+CHANGES_SCHEMA = T.StructType([*GOLD_SCHEMA.fields, T.StructField("valid_from", T.StringType())])
 COUNTS = [c for c in GOLD_COLUMNS if c not in ("UID", "DAT_REF")]
 
 
@@ -27,30 +25,29 @@ def _table(names: L.LayerNames) -> str:
 
 
 def record_states(spark: SparkSession, names: L.LayerNames, days: Sequence[str], run_day: str) -> None:
-    """Compare the given days of gold with their open states: close what changed and add what is new.
+    """Compare the given days of gold with their last states and add what is new; a row that has gone gets NULL counts.
 
-    What this or a later run recorded before is undone first, so a run can be repeated.
+    What this run recorded before is replaced and later runs are not looked at, so a run can be repeated.
     """
-    L.create_table(spark, _table(names), HISTORY_SCHEMA, partition_by="DAT_REF")
+    L.create_table(spark, _table(names), CHANGES_SCHEMA, partition_by="valid_from")
     if not days:
         return
     c = F.col
-    past = L.read_layer(spark, _table(names)).where(c("DAT_REF").isin(list(days)) & (c("valid_from") < run_day))
-    past = past.withColumn("valid_to", F.when(c("valid_to") < run_day, c("valid_to")))
-    closed, still_open = past.where("valid_to IS NOT NULL"), past.where("valid_to IS NULL")
-    gold = L.read_layer(spark, names.gold).where(c("DAT_REF").isin(list(days))).select(*GOLD_COLUMNS)
-    old, new = still_open.alias("old"), gold.alias("new")
-    same_row = c("old.UID").eqNullSafe(c("new.UID")) & (c("old.DAT_REF") == c("new.DAT_REF"))
-    unchanged = reduce(and_, [c(f"old.{k}") == c(f"new.{k}") for k in COUNTS])
-    kept = old.join(new, same_row & unchanged, "left_semi")
-    changed = old.join(new, same_row & unchanged, "left_anti").withColumn("valid_to", F.lit(run_day))
-    added = new.join(old, same_row & unchanged, "left_anti").withColumns(
-        {"valid_from": F.lit(run_day), "valid_to": F.lit(None).cast("string")})
+    past = L.read_layer(spark, _table(names)).where(c("valid_from") < run_day)
+    gold = L.read_layer(spark, names.gold).withColumn("valid_from", F.lit(run_day))
+    rows = past.unionByName(gold).where(c("DAT_REF").isin(list(days)))
+    is_new, counts = c("valid_from") == run_day, F.struct(*COUNTS)
+    none = F.struct(*[F.lit(None).cast("int").alias(k) for k in COUNTS])
+    compared = rows.groupBy(packed(c("UID")).alias("account"), "DAT_REF").agg(
+        F.coalesce(F.max_by(counts, F.when(~is_new, c("valid_from"))), none).alias("old"),
+        F.coalesce(F.max(F.when(is_new, counts)), none).alias("new"))
+    changed = compared.where(~c("old").eqNullSafe(c("new"))).select(unpacked(c("account")).alias("UID"), "DAT_REF", "new.*")
     with passing_tables(spark, "gold-history") as keep:
-        parts = [p.select(*HISTORY_SCHEMA.names) for p in (closed, kept, changed, added)]
-        L.replace_days(spark, _table(names), keep(reduce(DataFrame.unionByName, parts)))
+        L.replace_day(spark, _table(names), keep(changed), run_day, "valid_from")
 
 
 def states(spark: SparkSession, names: L.LayerNames) -> DataFrame:
     """All states; those without ``valid_to`` are gold as it stands."""
-    return L.read_layer(spark, _table(names)).select(*HISTORY_SCHEMA.names)
+    runs = Window.partitionBy("UID", "DAT_REF").orderBy("valid_from")
+    return (L.read_layer(spark, _table(names)).withColumn("valid_to", F.lead("valid_from").over(runs))
+            .where("ATTEMPT_ACCESS IS NOT NULL").select(*GOLD_COLUMNS, "valid_from", "valid_to"))

@@ -1,4 +1,4 @@
-"""The nightly run: new messages into lasting layers, and the days they touch rebuilt.
+"""The nightly run: new messages into lasting layers, and the days they touch brought up to date.
 
 Bronze keeps each night's rows in a partition of their own, so a night that failed
 midway is simply run again and replaces what it had written. The number of messages
@@ -15,14 +15,17 @@ from pyspark.sql import types as T
 
 from takeover_watch.config import DEFAULT_THRESHOLDS, RiskThresholds
 from takeover_watch.functions.epoch import utc_day
+from takeover_watch.functions.identifiers import packed, unpacked
 from takeover_watch.operators.bronze import bronze_from_messages
-from takeover_watch.operators.gold import gold_from_stored
-from takeover_watch.operators.silver import clean_events
+from takeover_watch.operators.gold import GROUP_KEYS, gold_from_stored, gold_rules, risk_flag
+from takeover_watch.operators.matching import mark_touched
+from takeover_watch.operators.silver import added_events, clean_events
+from takeover_watch.operators.upkeep import day_sizes
 from takeover_watch.plans import layers as L
 from takeover_watch.plans.history import record_states, states
-from takeover_watch.schemas import BRONZE_SCHEMA
+from takeover_watch.schemas import BRONZE_SCHEMA, GOLD_COLUMNS
 from takeover_watch.sources.tables import read_table
-from takeover_watch.workspace import new_run_folder
+from takeover_watch.workspace import new_run_folder, passing_tables
 
 NIGHT = T.StructField("run_day", T.StringType())
 LOG_SCHEMA = T.StructType([
@@ -30,8 +33,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("silver_rows", T.LongType()), T.StructField("accounts", T.LongType()),
     T.StructField("flagged", T.LongType()), NIGHT])
 
-
 READ_SCHEMA = T.StructType([T.StructField("messages", T.LongType()), NIGHT])
+#: Silver files of a day, besides those of full size, from which on the day is rebuilt.
+MOST_FILES = 8
 
 
 def _log_table(names: L.LayerNames) -> str:
@@ -52,31 +56,66 @@ def create_nightly_layers(spark: SparkSession, names: L.LayerNames) -> None:
     L.create_table(spark, _read_table(names), READ_SCHEMA, partition_by="run_day")
 
 
+def _days_to_rebuild(spark: SparkSession, names: L.LayerNames, days: list[str]) -> list[str]:
+    """Those of the days that silver or gold lack, or whose additions have piled up in many silver files."""
+    gold = {p["DAT_REF"] for p in L.partitions(spark, names.gold)}
+    sizes = {r["DAT_REF"]: r for r in day_sizes(spark, names.silver).where(F.col("DAT_REF").isin(days)).collect()}  # one row per day
+    return [day for day in days if day not in gold or day not in sizes
+            or sizes[day]["files"] >= MOST_FILES + sizes[day]["bytes"] // L.TARGET_FILE_BYTES]
+
+
+def _refresh_gold(spark: SparkSession, names: L.LayerNames, new: DataFrame, days: list[str], rebuilt: list[str],
+                  thresholds: RiskThresholds) -> None:
+    """Replace the days in gold: accounts of the ``new`` rows and whole ``rebuilt`` days are counted, the others kept."""
+    c = F.col
+    whole = c("DAT_REF").isin(rebuilt)
+    touched = new.select(c("uid").alias("UID"), c("dat_ref").alias("DAT_REF"))
+
+    def rows(table: str) -> DataFrame:
+        return mark_touched(L.read_layer(spark, table).where(c("DAT_REF").isin(days)), touched, GROUP_KEYS)
+
+    counted = gold_from_stored(rows(names.silver).where(whole | c("touched")), thresholds)
+    kept = rows(names.gold).where(~whole & ~c("touched")).withColumn("RISK_FLAG", risk_flag(gold_rules(thresholds)))
+    with passing_tables(spark, "gold-days") as keep:
+        # Accounts move and wait in half their length.
+        gold = keep(counted.unionByName(kept.select(*GOLD_COLUMNS)).withColumn("UID", packed(c("UID")))
+                    .hint("rebalance", "DAT_REF"))
+        L.replace_days(spark, names.gold, gold.withColumn("UID", unpacked(c("UID"))), rebalance=False)
+
+
 def run_night(spark: SparkSession, messages: DataFrame, names: L.LayerNames, night: str, secret: str,
               payload_col: str = "body", thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> list[str]:
-    """One night: append the messages that arrived on ``night`` (UTC), rebuild and log the days they touch.
+    """One night: append the messages that arrived on ``night`` (UTC), bring the days they touch up to date and log them.
 
     Returns those days.
 
-    Rebuilt days are written in files of full size, which leaves nothing to compact.
+    Silver takes in the events it lacks, and gold counts the accounts they belong to. A day
+    is rebuilt from all of bronze, in files of full size, when it is new or its additions
+    have piled up, and whenever this night or a later one was begun before.
     """
     c = F.col
     start = int(dt.datetime.fromisoformat(f"{night}T00:00:00+00:00").timestamp())
     arrived = messages.where((c("enqueued_at") >= F.timestamp_seconds(F.lit(start)))
                              & (c("enqueued_at") < F.timestamp_seconds(F.lit(start + 86_400))))
+    again = any(p["run_day"] >= night for p in L.partitions(spark, names.bronze))
     L.replace_day(spark, names.bronze, bronze_from_messages(arrived, secret, payload_col), night, "run_day", ["dat_ref"])
     bronze = L.read_layer(spark, names.bronze).where(c("run_day") <= night)
     appended = (bronze.where((c("run_day") == night) & c("dat_ref").isNotNull())
                 .groupBy(c("dat_ref").alias("DAT_REF")).agg(F.count(F.lit(1)).alias("appended_rows")).collect())
     days = [r["DAT_REF"] for r in appended]  # one entry per day
     if days:
-        L.replace_days(spark, names.silver, clean_events(bronze.where(c("dat_ref").isin(days)), by_day=True), rebalance=False)
-        silver = L.read_layer(spark, names.silver).where(c("DAT_REF").isin(days))
-        L.replace_days(spark, names.gold, gold_from_stored(silver, thresholds))
-    rebuilt = L.read_layer(spark, names.gold).where(c("DAT_REF").isin(days)).groupBy("DAT_REF").agg(
+        rebuilt = days if again else _days_to_rebuild(spark, names, days)
+        if rebuilt:
+            L.replace_days(spark, names.silver, clean_events(bronze.where(c("dat_ref").isin(rebuilt)), by_day=True),
+                           rebalance=False)
+        others = [day for day in days if day not in rebuilt]
+        if others:
+            L.append_rows(spark, names.silver, added_events(bronze.where(c("dat_ref").isin(others)), night))
+        _refresh_gold(spark, names, bronze.where((c("run_day") == night) & c("dat_ref").isin(days)), days, rebuilt, thresholds)
+    counts = L.read_layer(spark, names.gold).where(c("DAT_REF").isin(days)).groupBy("DAT_REF").agg(
         F.sum("ATTEMPT_ACCESS").alias("silver_rows"), F.count(F.lit(1)).alias("accounts"),
         F.sum("RISK_FLAG").alias("flagged"))
-    log = spark.createDataFrame(appended, "DAT_REF string, appended_rows long").join(F.broadcast(rebuilt), "DAT_REF")
+    log = spark.createDataFrame(appended, "DAT_REF string, appended_rows long").join(F.broadcast(counts), "DAT_REF")
     L.replace_day(spark, _log_table(names), log, night, "run_day")
     return days
 

@@ -119,3 +119,28 @@ def test_history_shows_gold_after_every_night(spark, small):
         then = states.where((F.col("valid_from") <= night) & (F.col("valid_to").isNull() | (F.col("valid_to") > night)))
         so_far = messages.where(F.col("enqueued_at") < F.date_add(F.lit(night).cast("date"), 1).cast("timestamp"))
         assert spark_rows(then.select(*GOLD_COLUMNS)) == spark_rows(core.messages_to_gold_in_memory(so_far, "s"))
+
+
+def test_a_late_event_moves_only_its_account(spark, monkeypatch):
+    """Made-up accounts: what the first night stored in silver stays until additions pile up."""
+    day, body = 1730419200000, '{{"uid":{},"imei":"{}","timestamp":"{}"}}'
+    sent = [("1", '"a"', "d", 0), ("1", '"b"', "d", 0), ("1", "null", "d", 0),
+            ("2", '"a"', "e", 0), ("2", '"b"', "d", 0), ("2", "null", "e", 1), ("3", '"a"', "d", 0), ("3", '"c"', "d", 0)]
+    rows = [(k, 0, "t", None, body.format(uid, imei, day + ms).encode(), f"2024-11-0{night} 05:00:00")
+            for k, (night, uid, imei, ms) in enumerate(sent)]
+    messages = spark.createDataFrame(rows, "msg_offset long, partition_id int, topic string, msg_key binary, body binary, "
+                                           "at string").withColumn("enqueued_at", F.to_timestamp("at"))
+    names = L.unique_layers(new_run_folder(spark, "late"))
+    files = []
+    for night, most in ((1, 8), (2, 8), (3, 2)):
+        monkeypatch.setattr(nightly, "MOST_FILES", most)
+        so_far = messages.where(F.col("enqueued_at") < f"2024-11-0{night} 12:00:00")
+        nightly.run_nights(spark, so_far, names, "s", history=True)
+        files.append({r[0] for r in L.read_layer(spark, names.silver).select(F.input_file_name()).distinct().collect()})
+        assert (spark_rows(L.read_layer(spark, names.gold).select(*GOLD_COLUMNS))
+                == spark_rows(core.messages_to_gold_in_memory(so_far, "s")))
+    assert files[0] < files[1] and not files[1] & files[2]
+    states = spark_rows(nightly.states(spark, names).groupBy("valid_from", "valid_to").count())
+    assert states == spark_rows(spark.createDataFrame(
+        [("2024-11-01", None, 1), ("2024-11-01", "2024-11-02", 2), ("2024-11-02", None, 2), ("2024-11-03", None, 1)],
+        "a string, b string, n long"))
