@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from copy import deepcopy
-from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from takeover_watch.llm.documents import numbered, whole_text
@@ -47,6 +49,8 @@ STEEPEST, TOGETHER, PRODUCT = 20, 65_536, 2 ** 18
 FIRST, REPEATS = 4_000_000, 40
 #: Tokens that each task learns from after that, if there are more than the cores can share out.
 PER_TASK = 16_000_000
+#: Bytes of text read together.
+PORTION = 2 ** 22
 #: Rows of vectors that travel together.
 BLOCK = 4096
 
@@ -67,61 +71,95 @@ def _ending(word: Column) -> Column:
     return last % ENDINGS
 
 
-class Vocabulary(dict):
-    """Frequent words (as bytes) to their places in ``counts``; the first ``own`` have classes of their own."""
-
-    def __init__(self, words: list[str], counts: list[int], own: int) -> None:
-        super().__init__((w.encode(), k) for k, w in enumerate(words))
-        self.counts, self.own = np.array(counts, float), own
-        self.classes = np.array([SHARED + k if k < own else w.encode()[-1] % ENDINGS for k, w in enumerate(words)], np.int64)
-
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Classes of all tokens, the end included; places of the frequent words; the other words."""
-        words = text.encode().lower().split()
-        at = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
-        classes = np.full(len(words) + 1, END)
-        known = at >= 0
-        classes[:-1][known] = self.classes[at[known]]
-        others = [words[k] for k in np.flatnonzero(~known).tolist()]
-        classes[:-1][~known] = [w[-1] % ENDINGS for w in others]
-        return classes, at[known], others
-
-    def read_all(self, texts: list[str]) -> Iterator[list[tuple[np.ndarray, np.ndarray, list[bytes]]]]:
-        """All texts read, in lists of about TOGETHER tokens."""
-        found, tokens = [], 0
-        for text in texts:
-            found.append(self.read(text))
-            tokens += len(found[-1][0])
-            if tokens >= TOGETHER:
-                yield found
-                found, tokens = [], 0
-        if found:
-            yield found
+class Words(NamedTuple):
+    """Words of some texts, one text after the other: the text of each, its place in the vocabulary or -1, and
+    the classes of all tokens, where an end follows the words of each text."""
+
+    words: pa.Array
+    text: np.ndarray
+    at: np.ndarray
+    classes: np.ndarray
+
+
+class Vocabulary:
+    """Frequent words with their ``counts``; the first ``own`` have classes of their own."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray, own: int) -> None:
+        self.words, self.counts, self.own = words, counts.astype(float), own
+        self.classes = np.arange(SHARED, SHARED + len(words))
+        self.classes[own:] = _last_bytes(words[own:]) % ENDINGS
+
+    def read(self, texts: pa.Array) -> Words:
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy())
+        words = parts.flatten()
+        real = pc.not_equal(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty part
+        words, text = words.filter(real), text[real.to_numpy(zero_copy_only=False)]
+        at = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        found = self.classes[at] if len(self.words) else np.empty(len(at), np.int64)
+        found[at < 0] = _last_bytes(words.filter(pa.array(at < 0))) % ENDINGS
+        classes = np.full(len(words) + len(texts), END)
+        classes[np.arange(len(words)) + text] = found
+        return Words(words, text, at, classes)
+
+
+def _last_bytes(words: pa.Array) -> np.ndarray:
+    """The last byte of each word; none is empty."""
+    last = pc.binary_slice(words.cast(pa.binary()), -1)
+    return np.frombuffer(b"".join(last.to_pylist()), np.uint8).astype(np.int64)
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in portions of about PORTION bytes of text."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // PORTION, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(ends)]):
+        yield batch.slice(start, end - start)
+
+
+def _lessons(classes: np.ndarray) -> Iterator[np.ndarray]:
+    """The classes of whole texts, about TOGETHER at a time."""
+    ends, start = np.flatnonzero(classes == END) + 1, 0
+    while start < len(classes):
+        end = ends[min(np.searchsorted(ends, start + TOGETHER), len(ends) - 1)]
+        yield classes[start:end]
+        start = end
 
 
 def contexts(classes: np.ndarray) -> np.ndarray:
     """Each token's class after the two before it, in three rows; a text begins after two ends."""
     padded = np.concatenate([[END, END], classes])
-    return np.stack([padded[:-2], padded[1:-1], padded[2:]])
+    found = np.stack([padded[:-2], padded[1:-1], padded[2:]])
+    found[0, found[1] == END] = END  # not the last word of the text before
+    return found
 
 
 def _log_total(logs: np.ndarray) -> np.ndarray:
-    """Logarithm of each row's sum of exponentials."""
+    """Logarithm of each row's sum of exponentials, however large or small they are."""
+    top = logs.max(1)
+    return top + np.log(np.exp(logs - top[:, None]).sum(1))
+
+
+def _log_totals(contexts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each context, the logarithm of the sum of exp(context * vector) over all vectors."""
+    rows = max(1, PRODUCT // vectors.size)
+    total, ones = np.empty(len(contexts), np.float32), np.ones(len(vectors), np.float32)
+    doublings = np.ascontiguousarray(vectors.T * np.float32(np.log2(np.e)))  # powers of two take less time
     with np.errstate(over="ignore"):
-        total = np.exp(logs).sum(1)
-    extreme = ~((total > 1e-30) & (total < 1e30))
+        for k in range(0, len(contexts), rows):
+            logs = contexts[k:k + rows] @ doublings
+            np.matmul(np.exp2(logs, out=logs), ones, out=total[k:k + rows])
+    extreme = np.flatnonzero(~((total > 1e-30) & (total < 1e30)))
     total[extreme] = 1
     found = np.log(total)
-    if extreme.any():
-        top = logs[extreme].max(1)
-        found[extreme] = top + np.log(np.exp(logs[extreme] - top[:, None]).sum(1))
+    for k in range(0, len(extreme), rows):
+        found[extreme[k:k + rows]] = _log_total(contexts[extreme[k:k + rows]] @ vectors.T)
     return found
 
 
-def _log_totals(contexts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """For each context, the logarithm of the sum of exp(context * vector) over all vectors."""
-    rows = max(1, PRODUCT // vectors.size)
-    return np.concatenate([_log_total(contexts[k:k + rows] @ vectors.T) for k in range(0, len(contexts), rows)])
+def _squares(contexts: np.ndarray) -> np.ndarray:
+    """Contexts followed by the squares of their numbers."""
+    return np.concatenate([contexts, contexts * contexts], 1)
 
 
 class Network:
@@ -197,27 +235,30 @@ class Network:
             self.groups[k, WIDTH - 1] += np.log(share.sum())
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 P(class | two classes before) of each token."""
-        group = self.group[tokens[2]]
-        order = np.argsort(group, kind="stable")
-        (first, second, target), group = tokens[:, order], group[order]
-        context = self._context(first, second)
-        squares = np.concatenate([context, context * context], 1)
-        found = np.einsum("ij,ij->i", context, self.follow[target]) + np.einsum("ij,ij->i", squares, self.groups[group])
-        found -= _log_totals(squares, self.groups)
-        ends = np.searchsorted(group, np.arange(len(self.within)), "right")
-        for vectors, start, end in zip(self.within, [0, *ends], ends):
+        """log10 P(class | two classes before) of each token.
+
+        A context is normalised once however often it occurs, and once within each group that follows it.
+        """
+        first, second, target = tokens
+        pair, context = pd.factorize(first * self.size + second)
+        context = self._context(*np.divmod(context, self.size))
+        total = np.concatenate([_log_totals(_squares(context[k:k + TOGETHER]), self.groups)
+                                for k in range(0, max(1, len(context)), TOGETHER)])
+        place, group = pd.factorize(self.group[target] * np.int64(len(context)) + pair)
+        group, at = np.divmod(group, max(1, len(context)))
+        order = np.argsort(group.astype(np.uint16), kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(self.within)), "right")
+        within = np.empty(len(order), np.float32)  # the group's part in the result and the total of its classes
+        for vectors, weights, start, end in zip(self.within, self.groups, [0, *ends], ends):
             if end > start:
-                found[start:end] -= _log_totals(context[start:end], vectors)
-        result = np.empty_like(found)
-        result[order] = found / np.float32(np.log(10))
-        return result
-
-    def text_scores(self, texts: list[np.ndarray]) -> np.ndarray:
-        """log10 P of each text, given as the classes of its tokens; texts share the matrix products."""
-        tokens = np.concatenate([contexts(classes) for classes in texts], 1)
-        each = np.concatenate([self.log_probabilities(tokens[:, k:k + TOGETHER]) for k in range(0, tokens.shape[1], TOGETHER)])
-        return np.add.reduceat(each.astype(float), np.cumsum([0, *map(len, texts[:-1])]))
+                rows = order[start:end]
+                part = context[at[rows]]
+                within[rows] = np.einsum("ij,j->i", _squares(part), weights) - total[at[rows]] - _log_totals(part, vectors)
+        found = within[place]
+        for k in range(0, len(found), TOGETHER):
+            some = slice(k, k + TOGETHER)
+            found[some] += np.einsum("ij,ij->i", context[pair[some]], self.follow[target[some]])
+        return found / np.float32(np.log(10))
 
 
 def _learn(docs: DataFrame, vocabulary, network: Network, tasks: int, repeats: int) -> Network:
@@ -227,11 +268,12 @@ def _learn(docs: DataFrame, vocabulary, network: Network, tasks: int, repeats: i
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, draw, kept = deepcopy(start.value), np.random.default_rng(12), []
         for batch in batches:
-            for texts in vocabulary.value.read_all(batch.column("text").to_pylist()):
-                tokens = np.concatenate([contexts(classes) for classes, _, _ in texts], 1)
-                own.learn(tokens, draw)
-                if repeats > 1:
-                    kept.append(tokens.astype(np.int32))
+            for portion in _portions(batch):
+                for classes in _lessons(vocabulary.value.read(portion.column("text")).classes):
+                    tokens = contexts(classes)
+                    own.learn(tokens, draw)
+                    if repeats > 1:
+                        kept.append(tokens.astype(np.int32))
         for _ in range(repeats - 1):
             for tokens in kept:
                 own.learn(tokens, draw)
@@ -299,7 +341,7 @@ def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
     tokens, distinct = totals["n"] + texts, totals["words"] + (texts > 0)
     frequent = (counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("n"), "word")
                 .limit(max(FREQUENT, n_own)).toArrow())
-    vocabulary = Vocabulary(frequent.column("word").to_pylist(), frequent.column("n").to_pylist(), n_own)
+    vocabulary = Vocabulary(frequent.column("word").combine_chunks(), frequent.column("n").to_numpy(), n_own)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     # Occurrences and words of each ending, without the words that have classes of their own.
@@ -316,21 +358,29 @@ def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
     log_end = float(np.log10(texts + 0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, model = shared.value, network.value
-        log_count = np.log10(words.counts + 0.5)
+        vocabulary, model = shared.value, network.value
+        log_count = np.log10(vocabulary.counts + 0.5)
         for batch in batches:
-            found = []
-            for read in words.read_all(batch.column("text").to_pylist()):
-                for (classes, at, others), score in zip(read, model.text_scores([r[0] for r in read])):
-                    n, known = len(classes), log_count[at]
-                    found.append((n, len(at) + (texts > 0), known.sum() + log_end - n * log_all,
-                                  score - log_size[classes].sum() + known[at >= words.own].sum(),
-                                  [w.decode() for w in others]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row_id"), batch.column("doc_id"), batch.column("held_out"),
-                 *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                                                                pa.list_(pa.string()))))],
-                ["row_id", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "others"])
+            for portion in _portions(batch):
+                words, text, at, classes = vocabulary.read(portion.column("text"))
+                known = at >= 0
+                ends = np.flatnonzero(classes == END)
+                n = np.diff(ends, prepend=-1)
+
+                def each(which: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+                    """How many of these words a text has, or the sum of their values."""
+                    return np.bincount(text[which], values, len(n))
+
+                scores = model.log_probabilities(contexts(classes)) - log_size[classes]
+                own = known & (at >= vocabulary.own)  # their share of a class
+                others = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *each(~known)]), pa.int32()), words.filter(pa.array(~known)))
+                yield pa.RecordBatch.from_arrays(
+                    [portion.column("row_id"), portion.column("doc_id"), portion.column("held_out"), pa.array(n),
+                     pa.array(each(known) + (texts > 0)),
+                     pa.array(each(known, log_count[at[known]]) + log_end - n * log_all),
+                     pa.array(np.add.reduceat(scores, ends - n + 1) + each(own, log_count[at[own]])), others],
+                    ["row_id", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "others"])
 
     to_score = numbered(rows, *[F.col(c) for c in ("doc_id", "held_out", "text")])
     kind = to_score.schema["doc_id"].dataType.simpleString()

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -165,6 +166,49 @@ def test_language_model_is_normalised():
         assert (10.0 ** model.log_probabilities(every)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_repeated_contexts_are_normalised_once(monkeypatch):
+    draw, n = np.random.default_rng(2), language_model.SHARED + 50
+    model = language_model.Network(draw.dirichlet(np.ones(n)))
+    model.learn(draw.integers(0, n, (3, 20_000)), draw)
+    model.finish()
+    tokens, totals, summed = draw.integers(0, n, (3, 40)), language_model._log_totals, []
+    monkeypatch.setattr(language_model, "_log_totals", lambda c, v: summed.append(len(c)) or totals(c, v))
+    once = model.log_probabilities(tokens)
+    assert sum(summed) <= 2 * 40
+    summed.clear()
+    assert model.log_probabilities(np.tile(tokens, 500)) == pytest.approx(np.tile(once, 500), abs=1e-5)
+    assert sum(summed) <= 2 * 40
+
+
+def test_totals_of_extreme_contexts():
+    contexts, vectors = np.array([[1], [200], [-200]], np.float32), np.array([[1], [2], [1.5]], np.float32)
+    logs = (contexts @ vectors.T).astype(float)
+    assert language_model._log_totals(contexts, vectors) == pytest.approx(np.logaddexp.reduce(logs, axis=1), rel=1e-6)
+
+
+def test_lessons_hold_whole_texts(monkeypatch):
+    monkeypatch.setattr(language_model, "TOGETHER", 5)
+    end = language_model.END
+    classes = np.array([1, end, 2, 3, end, 4, end, end, *range(9), end, 5, end])
+    got = [lesson.tolist() for lesson in language_model._lessons(classes)]
+    assert got == [[1, end, 2, 3, end], [4, end, end, *range(9), end], [5, end]]
+
+
+def test_vocabulary_reads_words_between_white_space():
+    texts = ["", " the  cat ", "The\x0bDOG\x1cÉ\n", "\t\n", "cat\xa0cat a", "the"]
+    known = ["the", "cat", "a"]
+    vocabulary = language_model.Vocabulary(pa.array(known), np.array([9, 5, 2]), 1)
+    got = vocabulary.read(pa.array(texts))
+    words = [[w.decode() for w in t.encode().lower().split()] for t in texts]
+    assert got.words.to_pylist() == [w for ws in words for w in ws]
+    assert got.text.tolist() == [k for k, ws in enumerate(words) for _ in ws]
+    assert got.at.tolist() == [known.index(w) if w in known else -1 for ws in words for w in ws]
+    assert got.classes.tolist() == [c for ws in words for c in [
+        language_model.SHARED if w == "the" else w.encode()[-1] % language_model.ENDINGS for w in ws] + [language_model.END]]
+    begins = np.flatnonzero(np.concatenate([[True], got.classes[:-1] == language_model.END]))
+    assert (language_model.contexts(got.classes)[:2, begins] == language_model.END).all()
+
+
 def test_sums_of_extreme_ratios_are_exact():
     logs = np.array([[0, 0], [300, 299], [-500, -500], [1, -900]], np.float32)
     assert language_model._log_total(logs) == pytest.approx(np.logaddexp(*logs.T.astype(float)), rel=1e-6)
